@@ -8,6 +8,8 @@ partitioned table lists its partition column last.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +22,25 @@ SALES_TABLE = "financial_transactions_sales"
 PURCHASES_TABLE = "financial_transactions_purchases"
 
 
+@contextmanager
+def overwrite_mode(spark: SparkSession, mode: str) -> Iterator[None]:
+    """Set ``spark.sql.sources.partitionOverwriteMode`` for the writes inside the block.
+
+    ``insertInto`` ignores the per-write option, so the session setting decides whether an
+    overwrite replaces the whole table (static) or only the partitions written (dynamic).
+    """
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, mode)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+
+
 @dataclass(frozen=True)
 class LayerCatalog:
     """The bronze, silver and gold databases of one deployment.
@@ -74,16 +95,29 @@ class LayerCatalog:
         self.create_databases()
         return self.create_table("bronze", BRONZE_TABLE, BRONZE_SCHEMA)
 
-    def _insert(self, df: DataFrame, name: str, overwrite: bool) -> None:
+    def _insert(self, df: DataFrame, name: str, overwrite: bool, mode: str = "static") -> None:
         order = self.spark.table(name).columns
-        (df.select(*order).write
-         .option("partitionOverwriteMode", "static")
-         .insertInto(name, overwrite=overwrite))
+        with overwrite_mode(self.spark, mode):
+            df.select(*order).write.insertInto(name, overwrite=overwrite)
 
     def overwrite(self, df: DataFrame, name: str) -> None:
         """Replace the whole content of a table (static overwrite)."""
         self._insert(df, name, overwrite=True)
 
+    def overwrite_partitions(self, df: DataFrame, name: str) -> None:
+        """Replace only the partitions that ``df`` has rows for (dynamic overwrite)."""
+        self._insert(df, name, overwrite=True, mode="dynamic")
+
+    def empty_partition(self, name: str, value: str) -> None:
+        """Remove every row of one partition, deleting its files."""
+        other = [f for f in self.spark.table(name).schema.fields if f.name != self.partition_column]
+        literal = "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in other)
+        self.spark.sql(
+            f"INSERT OVERWRITE TABLE {name} PARTITION (`{self.partition_column}` = {literal}) "
+            f"SELECT {nulls} WHERE false"
+        )
+
     def append(self, df: DataFrame, name: str) -> None:
         """Add rows to a table; existing rows stay."""
         self._insert(df, name, overwrite=False)

@@ -25,12 +25,6 @@ from tradelake.schema import BRONZE_SCHEMA, SIDES
 from tradelake.session import new_work_dir
 
 
-def _partition_literal(value: str | None) -> str:
-    if value is None:
-        return "NULL"
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def apply_changes(spark: SparkSession, catalog: LayerCatalog, silver: SilverTables,
                   changed: DataFrame) -> None:
     """Apply one run's changed bronze rows (folded kept rows) to both silver tables."""
@@ -46,19 +40,27 @@ def apply_changes(spark: SparkSession, catalog: LayerCatalog, silver: SilverTabl
                    losers.select("exchange").union(gains.select("exchange")).distinct().collect()]
         if not touched:
             continue
-        in_touched = F.col("exchange").isin([t for t in touched if t is not None])
-        if None in touched:
-            in_touched = in_touched | F.col("exchange").isNull()
-        content = old.where(in_touched).join(keys, "operation_id", "left_anti").unionByName(gains)
+        # A static partition spec cannot name NULL, so a NULL partition that empties is
+        # handled by rewriting the whole side; every other case rewrites touched partitions.
+        full = None in touched and not gains.where(F.col("exchange").isNull()).take(1) and \
+            not old.where(F.col("exchange").isNull()).join(keys, "operation_id", "left_anti").take(1)
+        scope = old
+        if not full:
+            in_touched = F.col("exchange").isin([t for t in touched if t is not None])
+            if None in touched:
+                in_touched = in_touched | F.col("exchange").isNull()
+            scope = old.where(in_touched)
+        content = scope.join(keys, "operation_id", "left_anti").unionByName(gains)
         staging = new_work_dir(spark, "silver_staging")
         content.write.partitionBy(catalog.partition_column).parquet(staging)
         staged = spark.read.schema(BRONZE_SCHEMA).parquet(staging).select(*BRONZE_SCHEMA.fieldNames())
-        kept_partitions = {r["exchange"] for r in staged.select("exchange").distinct().collect()}
-        staged.select(*spark.table(table).columns).write.option(
-            "partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
-        for emptied in set(touched) - kept_partitions:
-            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION "
-                      f"(`{catalog.partition_column}` = {_partition_literal(emptied)})")
+        if full:
+            catalog.overwrite(staged, table)
+        else:
+            kept_partitions = {r["exchange"] for r in staged.select("exchange").distinct().collect()}
+            catalog.overwrite_partitions(staged, table)
+            for emptied in set(touched) - kept_partitions:
+                catalog.empty_partition(table, emptied)
         spark.catalog.refreshTable(table)
     changed.unpersist()
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -62,11 +61,11 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
-    """A new, unique folder under the shared root for one run of one job."""
-    path = f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A new, unique folder path under the shared root for one run of one job.
+
+    The folder is not created: the first write creates it.
+    """
+    return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def new_name(label: str) -> str:
