@@ -33,9 +33,18 @@ def _as_stored(versions: DataFrame) -> DataFrame:
     return versions.withColumn("exchange", F.nullif(F.col("exchange"), F.lit("")))
 
 
+def base_representatives(base: DataFrame) -> DataFrame:
+    """One base version per non-null key: the highest under arrival order when the base holds
+    several rows for a key (an update replaces all of them with the same new row)."""
+    row = F.struct(*[F.col(c) for c in VERSION_COLUMNS])
+    return (base_versions(base).where(F.col("operation_id").isNotNull())
+            .groupBy("operation_id").agg(F.max_by(row, precedence_order(ARRIVAL)).alias("w"))
+            .select("w.*"))
+
+
 def _steps(base: DataFrame, kept: DataFrame) -> DataFrame:
     """Non-null-key versions in batch order with the previous version's values alongside."""
-    versions = _as_stored(base_versions(base).where(F.col("operation_id").isNotNull()).unionByName(
+    versions = _as_stored(base_representatives(base).unionByName(
         kept.where(F.col("operation_id").isNotNull())
     ))
     w = Window.partitionBy("operation_id").orderBy("batch_id")
@@ -183,40 +192,65 @@ def null_key_rows(state: DataFrame) -> DataFrame:
     )
 
 
+def _side(c: str) -> Column:
+    return (F.when(F.col(c) == "sale", F.lit(0)).when(F.col(c) == "purchase", F.lit(1))
+            .otherwise(F.lit(2)))
+
+
+_SIDE_TOTALS = ("n_sales", "n_purchases", "n_unrouted")
+
+
 def side_totals_by_batch(base: DataFrame, kept: DataFrame) -> DataFrame:
     """Routed and unrouted bronze rows after every batch with non-corrupt messages.
 
-    Each kept row changes the side counts by +1 for its new value and -1 for the value it
-    replaced, so the totals are running sums of per-batch deltas: one shuffle by key for the
-    previous version and a running sum over the small per-batch table.
+    Totals are running sums of per-batch deltas. The base adds each of its rows at batch -1.
+    A key's first kept row replaces all of its base rows (at least one copy results); each
+    later kept row replaces those copies again. Per-key base side counts ride along in the
+    same window partition as the key's kept rows, so this costs one shuffle by key plus a
+    running sum over the small per-batch table.
     """
-    steps = _steps(base, kept)
-    null_keys = base_versions(base).where(F.col("operation_id").isNull()).unionByName(
-        kept.where(F.col("operation_id").isNull()))
-    nulls = null_keys.select(
-        "batch_id", "operation", F.lit(None).cast("string").alias("prev_operation"),
-        F.lit(None).cast("long").alias("prev_batch_id"))
-    moves = steps.select("batch_id", "operation", "prev_operation", "prev_batch_id").unionByName(nulls)
-
-    def side_of(c: str) -> Column:
-        return F.when(F.col(c) == "sale", F.lit(0)).when(F.col(c) == "purchase", F.lit(1)).otherwise(F.lit(2))
-
-    had_prev = F.col("prev_batch_id").isNotNull()
-    deltas = []
-    for i, name in enumerate(("n_sales", "n_purchases", "n_unrouted")):
-        gain = F.when(side_of("operation") == i, 1).otherwise(0)
-        loss = F.when(had_prev & (side_of("prev_operation") == i), 1).otherwise(0)
-        deltas.append(F.sum(gain - loss).alias(name))
-    per_batch = moves.groupBy("batch_id").agg(*deltas)
+    has_key = F.col("operation_id").isNotNull()
+    base_rows = base.select("operation_id", "operation")
+    summary = base_rows.where(has_key).groupBy("operation_id").agg(
+        *[F.count_if(_side("operation") == i).alias(f"b{i}") for i in range(3)],
+        F.count(F.lit(1)).alias("n_base"),
+    ).select("operation_id", F.lit(BASE_BATCH).cast("long").alias("batch_id"),
+             F.lit(None).cast("string").alias("operation"), "b0", "b1", "b2", "n_base")
+    changes = kept.where(has_key).select(
+        "operation_id", "batch_id", "operation",
+        *[F.lit(None).cast("long").alias(c) for c in ("b0", "b1", "b2", "n_base")])
+    w_key = Window.partitionBy("operation_id")
+    w_order = w_key.orderBy("batch_id")
+    steps = summary.unionByName(changes).select(
+        "batch_id", "operation",
+        *[F.coalesce(F.max(f"b{i}").over(w_key), F.lit(0)).alias(f"b{i}") for i in range(3)],
+        F.greatest(F.coalesce(F.max("n_base").over(w_key), F.lit(0)), F.lit(1)).alias("copies"),
+        F.lag("operation").over(w_order).alias("prev_operation"),
+        F.lag("batch_id").over(w_order).alias("prev_batch_id"),
+    ).where(F.col("batch_id") != BASE_BATCH)
+    first = F.col("prev_batch_id").isNull() | (F.col("prev_batch_id") == BASE_BATCH)
+    change_deltas = steps.select("batch_id", *[
+        (F.when(_side("operation") == i, F.col("copies")).otherwise(0)
+         - F.when(first, F.col(f"b{i}"))
+         .otherwise(F.when(_side("prev_operation") == i, F.col("copies")).otherwise(0)))
+        .alias(name) for i, name in enumerate(_SIDE_TOTALS)])
+    plain = base_rows.select(F.lit(BASE_BATCH).cast("long").alias("batch_id"), "operation").unionByName(
+        kept.where(~has_key).select("batch_id", "operation"))
+    plain_deltas = plain.select("batch_id", *[
+        F.when(_side("operation") == i, 1).otherwise(0).alias(name)
+        for i, name in enumerate(_SIDE_TOTALS)])
+    per_batch = change_deltas.unionByName(plain_deltas).groupBy("batch_id").agg(
+        *[F.sum(n).alias(n) for n in _SIDE_TOTALS])
+    # One row per batch: the running sum runs over a table bounded by the number of batches.
     running = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
-    names = ("n_sales", "n_purchases", "n_unrouted")
     return per_batch.select(
-        "batch_id", *[F.sum(n).over(running).cast("long").alias(n) for n in names]
+        "batch_id", *[F.sum(n).over(running).cast("long").alias(n) for n in _SIDE_TOTALS]
     ).where(F.col("batch_id") != BASE_BATCH)
 
 
 __all__ = [
     "SIDES",
+    "base_representatives",
     "bronze_change_feed",
     "exchange_moves",
     "kept_versions",

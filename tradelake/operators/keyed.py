@@ -14,6 +14,11 @@ A NULL ``operation_id`` never matches an existing row, so NULL-key versions are
 batch: each batch with NULL-key messages contributes one row, and the base's NULL-key rows
 all stay.
 
+The base may hold several rows with one key. An upsert replaces every row it matches, so under
+arrival precedence a key that any message touched ends with as many copies of its winning
+version as the base had rows for it (at least one), and a key no message touched keeps its base
+rows unchanged. Nothing is ever deleted, so bronze's row count only grows by inserts.
+
 The fold is a ``max_by`` aggregate, so Spark runs a partial aggregation before the shuffle and
 a hot key (many versions of one trade, or many NULL-key messages in one batch) is collapsed
 map-side instead of landing whole in one task.
@@ -43,12 +48,18 @@ def _seq() -> Column:
     return F.coalesce(F.col("seq"), F.lit(-1).cast("long"))
 
 
+# Final tie-break between versions equal on the precedence order (only possible among
+# duplicate base rows), so that the winner never depends on partitioning.
+_CONTENT = ("price", "exchange", "operation", "person_name", "symbol", "currency")
+
+
 def precedence_order(precedence: str = ARRIVAL) -> Column:
     """Ordering struct of a version; the highest wins."""
+    content = [F.col(c) for c in _CONTENT]
     if precedence == ARRIVAL:
-        return F.struct(F.col("batch_id"), _time_known(), F.col("timestamp"), _seq())
+        return F.struct(F.col("batch_id"), _time_known(), F.col("timestamp"), _seq(), *content)
     if precedence == EVENT_TIME:
-        return F.struct(_time_known(), F.col("timestamp"), F.col("batch_id"), _seq())
+        return F.struct(_time_known(), F.col("timestamp"), F.col("batch_id"), _seq(), *content)
     raise ValueError(f"precedence must be one of {PRECEDENCES}, not {precedence!r}")
 
 
@@ -66,6 +77,16 @@ def base_versions(base: DataFrame) -> DataFrame:
     )
 
 
+def as_base(versions: DataFrame) -> DataFrame:
+    """Mark versions as rows of the starting table (``in_base``)."""
+    return versions.select(*VERSION_COLUMNS, F.lit(True).alias("in_base"))
+
+
+def as_changes(versions: DataFrame) -> DataFrame:
+    """Mark versions as changes applied on top of the starting table."""
+    return versions.select(*VERSION_COLUMNS, F.lit(False).alias("in_base"))
+
+
 def message_versions(messages: DataFrame, as_of: int | None = None) -> DataFrame:
     """Non-corrupt decoded messages as versions, optionally only batches up to ``as_of``."""
     if as_of is not None:
@@ -88,21 +109,45 @@ def latest_per_key_in_batch(versions: DataFrame) -> DataFrame:
 
 
 def fold_versions(versions: DataFrame, precedence: str = ARRIVAL) -> DataFrame:
-    """Keyed state after applying every version: one row per key, plus the NULL-key rows.
+    """Keyed state after applying every version: the rows of bronze, with version columns.
 
-    Keeps the version columns (``batch_id`` and ``seq`` say where each row came from), so the
-    result can itself serve as a base for a later fold.
+    ``versions`` may carry ``in_base`` (rows of the starting table); without it, rows of batch
+    -1 are taken as the base. The result keeps ``batch_id`` and ``seq``, so it can itself
+    serve as a base for a later fold.
     """
+    if "in_base" not in versions.columns:
+        versions = versions.withColumn("in_base", F.col("batch_id") == BASE_BATCH)
     order = precedence_order(precedence)
-    base_null = versions.where(F.col("operation_id").isNull() & (F.col("batch_id") == BASE_BATCH))
-    keyed = versions.where(F.col("operation_id").isNotNull() | (F.col("batch_id") != BASE_BATCH))
-    null_batch = F.when(F.col("operation_id").isNull(), F.col("batch_id"))
-    winners = (
-        keyed.groupBy(F.col("operation_id"), null_batch.alias("_null_batch"))
-        .agg(F.max_by(F.struct(*[F.col(c) for c in VERSION_COLUMNS]), order).alias("w"))
-        .select(*[F.col(f"w.{c}").alias(c) for c in VERSION_COLUMNS])
+    row = F.struct(*[F.col(c) for c in VERSION_COLUMNS])
+    has_key = F.col("operation_id").isNotNull()
+    in_base = F.col("in_base")
+
+    base_null = versions.where(~has_key & in_base).select(*VERSION_COLUMNS)
+    null_winners = (
+        versions.where(~has_key & ~in_base)
+        .groupBy("batch_id")
+        .agg(F.max_by(row, order).alias("w"))
+        .select("w.*")
+    )
+    per_key = versions.where(has_key).groupBy("operation_id").agg(
+        F.max_by(row, order).alias("w"),
+        F.count_if(in_base).alias("n_base"),
+        F.count_if(~in_base).alias("n_changes"),
+    )
+    if precedence == EVENT_TIME:
+        return per_key.select("w.*").unionByName(null_winners).unionByName(base_null)
+    # Arrival: the upsert replaces every matched base row with the winner.
+    copies = F.greatest(F.col("n_base"), F.lit(1)).cast("int")
+    updated = (
+        per_key.where((F.col("n_changes") > 0) | (F.col("n_base") <= 1))
+        .select(F.explode(F.array_repeat(F.col("w"), copies)).alias("w"))
+        .select("w.*")
     )
-    return winners.unionByName(base_null)
+    untouched_keys = per_key.where((F.col("n_changes") == 0) & (F.col("n_base") > 1)).select(
+        "operation_id")
+    untouched = (versions.where(has_key & in_base).join(untouched_keys, "operation_id", "left_semi")
+                 .select(*VERSION_COLUMNS))
+    return updated.unionByName(untouched).unionByName(null_winners).unionByName(base_null)
 
 
 def bronze_rows(state: DataFrame) -> DataFrame:
@@ -120,9 +165,9 @@ def bronze_rows(state: DataFrame) -> DataFrame:
 def bronze_state(messages: DataFrame, base: DataFrame, precedence: str = ARRIVAL,
                  as_of: int | None = None) -> DataFrame:
     """Folded bronze with version columns, from raw messages and the starting table."""
-    if as_of is not None and as_of < 0:
-        return base_versions(base)
-    versions = base_versions(base).unionByName(message_versions(messages, as_of))
+    versions = as_base(base_versions(base))
+    if as_of is None or as_of >= 0:
+        versions = versions.unionByName(as_changes(message_versions(messages, as_of)))
     return fold_versions(versions, precedence)
 
 

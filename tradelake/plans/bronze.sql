@@ -1,15 +1,4 @@
-SELECT operation_id, person_name, symbol, timestamp, NULLIF(exchange, '') AS exchange, currency,
-       price, operation, batch_id, seq
-FROM (
-  SELECT *, row_number() OVER (
-    PARTITION BY operation_id, CASE WHEN operation_id IS NULL THEN batch_id END
-    ORDER BY batch_id DESC, timestamp IS NOT NULL DESC, timestamp DESC, seq DESC) AS rn
-  FROM versions
-  WHERE NOT (operation_id IS NULL AND batch_id = -1)
-) ranked
-WHERE rn = 1
-UNION ALL
-SELECT operation_id, person_name, symbol, timestamp, NULLIF(exchange, ''), currency, price,
-       operation, batch_id, seq
-FROM versions
-WHERE operation_id IS NULL AND batch_id = -1
+SELECT operation_id, person_name, symbol, timestamp, exchange, currency, price, operation,
+       batch_id, seq
+FROM snapshots
+WHERE cut = 2147483647

@@ -1,10 +1,3 @@
-SELECT operation_id, person_name, symbol, timestamp, NULLIF(exchange, '') AS exchange, currency,
-       price, operation
-FROM (
-  SELECT *, row_number() OVER (
-    PARTITION BY operation_id, CASE WHEN operation_id IS NULL THEN batch_id END
-    ORDER BY batch_id DESC, timestamp IS NOT NULL DESC, timestamp DESC, seq DESC) AS rn
-  FROM versions
-  WHERE batch_id <= 863
-) ranked
-WHERE rn = 1 OR (operation_id IS NULL AND batch_id = -1)
+SELECT operation_id, person_name, symbol, timestamp, exchange, currency, price, operation
+FROM snapshots
+WHERE cut = 863

@@ -9,7 +9,13 @@ WITH kept AS (
 vers AS (
   SELECT operation_id, -1 AS batch_id, CAST(NULL AS BIGINT) AS seq, CAST(timestamp AS TIMESTAMP) AS timestamp,
          NULLIF(exchange, '') AS exchange, price, operation
-  FROM trade_base WHERE operation_id IS NOT NULL
+  FROM (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY operation_id
+      ORDER BY timestamp IS NOT NULL DESC, timestamp DESC, price DESC, exchange DESC, operation DESC, person_name DESC, symbol DESC, currency DESC) AS brn
+    FROM trade_base WHERE operation_id IS NOT NULL) b
+  WHERE brn = 1
+  ) base_rep
   UNION ALL
   SELECT operation_id, batch_id, seq, timestamp, NULLIF(exchange, ''), price, operation
   FROM kept WHERE operation_id IS NOT NULL

@@ -1,17 +1,13 @@
-WITH snap AS (
-  SELECT cut, operation_id, person_name, symbol, timestamp, NULLIF(exchange, '') AS exchange,
-         currency, price, operation
-  FROM (
-    SELECT c.cut, v.*, row_number() OVER (
-      PARTITION BY c.cut, v.operation_id
-      ORDER BY v.batch_id DESC, v.timestamp IS NOT NULL DESC, v.timestamp DESC, v.seq DESC) AS rn
-    FROM versions v JOIN (VALUES (863), (1727)) AS c(cut) ON v.batch_id <= c.cut
-    WHERE v.operation_id IS NOT NULL
+WITH one AS (
+  SELECT * FROM (
+    SELECT v.*, row_number() OVER (PARTITION BY v.cut, v.operation_id ORDER BY v.batch_id DESC, v.timestamp IS NOT NULL DESC, v.timestamp DESC, v.seq DESC NULLS LAST, v.price DESC, v.exchange DESC, v.operation DESC, v.person_name DESC, v.symbol DESC, v.currency DESC) AS rn
+    FROM snapshots v
+    WHERE v.cut IN (863, 1727) AND v.operation_id IS NOT NULL
   ) r
   WHERE rn = 1
 ),
-old AS (SELECT * FROM snap WHERE cut = 863),
-new AS (SELECT * FROM snap WHERE cut = 1727)
+old AS (SELECT * FROM one WHERE cut = 863),
+new AS (SELECT * FROM one WHERE cut = 1727)
 SELECT n.exchange,
        CASE WHEN o.operation_id IS NULL THEN 'added'
             WHEN n.person_name IS NOT DISTINCT FROM o.person_name

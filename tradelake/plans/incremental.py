@@ -26,11 +26,18 @@ from tradelake.session import new_work_dir
 
 
 def apply_changes(spark: SparkSession, catalog: LayerCatalog, silver: SilverTables,
-                  changed: DataFrame) -> None:
-    """Apply one run's changed bronze rows (folded kept rows) to both silver tables."""
+                  changed: DataFrame, base_copies: DataFrame) -> None:
+    """Apply one run's changed bronze rows (folded kept rows) to both silver tables.
+
+    ``base_copies`` lists keys the starting table holds more than once, with their count: an
+    update replaces every copy, so such a key's new row is added that many times.
+    """
     changed = changed.persist()
     keys = changed.where(F.col("operation_id").isNotNull()).select("operation_id")
-    rows = keyed.bronze_rows(changed)
+    copies = F.coalesce(F.col("copies"), F.lit(1)).cast("int")
+    rows = (keyed.bronze_rows(changed).join(base_copies, "operation_id", "left")
+            .select(F.explode(F.array_repeat(F.struct(*BRONZE_SCHEMA.fieldNames()), copies)).alias("r"))
+            .select("r.*"))
     for side, table in zip(SIDES, (silver.sales, silver.purchases)):
         old = catalog.read(table, BRONZE_SCHEMA)
         gains = layers.side_rows(rows, side)
@@ -72,11 +79,13 @@ def incremental_refresh(spark: SparkSession, tables_dir: str, catalog: LayerCata
         raise ValueError("runs must list at least one batch")
     t = _tables(spark, tables_dir)
     versions = keyed.message_versions(t.messages())
+    base_copies = (t.base().where(F.col("operation_id").isNotNull()).groupBy("operation_id")
+                   .agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1))
     first, *later = sorted(runs)
     silver = refresh_silver(catalog, keyed.bronze(t.messages(), t.base(), as_of=first))
     previous = first
     for run in later:
         window = versions.where((F.col("batch_id") > previous) & (F.col("batch_id") <= run))
-        apply_changes(spark, catalog, silver, keyed.fold_versions(window))
+        apply_changes(spark, catalog, silver, keyed.fold_versions(window), base_copies)
         previous = run
     return refresh_gold(catalog, silver)

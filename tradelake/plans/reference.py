@@ -2,7 +2,7 @@
 
 Each ``<query>.sql`` file beside this module computes one query's result from views named
 after the tables (``trade_messages``, ``trade_base``, ``exchange_regions``). The shared blocks
-``decoded``, ``versions``, ``bronze`` and ``routed`` are prepended as common table
+``decoded``, ``versions``, ``snapshots``, ``bronze`` and ``routed`` are prepended as common table
 expressions; a file that needs its own starts with ``WITH`` as usual.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-BLOCKS = ("decoded", "versions", "bronze", "routed")
+BLOCKS = ("decoded", "versions", "snapshots", "bronze", "routed")
 
 
 def _read(name: str) -> str:

@@ -1,15 +1,3 @@
-WITH snap AS (
-  SELECT operation_id, person_name, symbol, timestamp, NULLIF(exchange, '') AS exchange,
-         currency, price, operation
-  FROM (
-    SELECT c.cut, v.*, row_number() OVER (
-      PARTITION BY c.cut, v.operation_id, CASE WHEN v.operation_id IS NULL THEN v.batch_id END
-      ORDER BY v.batch_id DESC, v.timestamp IS NOT NULL DESC, v.timestamp DESC, v.seq DESC) AS rn
-    FROM versions v JOIN (VALUES (575), (1151), (1727)) AS c(cut) ON v.batch_id <= c.cut
-  ) r
-  WHERE rn = 1 OR (operation_id IS NULL AND batch_id = -1)
-)
-SELECT operation AS side, operation_id, person_name, symbol, timestamp, exchange, currency, price,
-       operation
-FROM snap
-WHERE operation IN ('sale', 'purchase')
+SELECT operation AS side, operation_id, person_name, symbol, timestamp, exchange, currency, price, operation
+FROM snapshots
+WHERE cut IN (575, 1151, 1727) AND operation IN ('sale', 'purchase')

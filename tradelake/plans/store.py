@@ -87,7 +87,7 @@ class BronzeStore:
             if as_of < self.folded_through:
                 raise ValueError(f"history before batch {self.folded_through} was compacted away")
             changes = changes.where(F.col("batch_id") <= F.lit(as_of))
-        return self.base().unionByName(changes.select(*keyed.VERSION_COLUMNS))
+        return keyed.as_base(self.base()).unionByName(keyed.as_changes(changes))
 
     def state(self, precedence: str = keyed.ARRIVAL, as_of: int | None = None) -> DataFrame:
         """Folded bronze with version columns."""

@@ -1,40 +1,25 @@
-WITH kept AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (
-      PARTITION BY batch_id, operation_id
-      ORDER BY timestamp IS NOT NULL DESC, timestamp DESC, seq DESC) AS rn
-    FROM decoded WHERE NOT is_corrupt) t
-  WHERE rn = 1
+WITH cuts AS (SELECT DISTINCT batch_id AS cut FROM decoded WHERE NOT is_corrupt),
+ranked AS (
+  SELECT c.cut, v.*,
+    row_number() OVER (
+      PARTITION BY c.cut, v.operation_id, CASE WHEN v.operation_id IS NULL THEN v.batch_id END
+      ORDER BY v.batch_id DESC, v.timestamp IS NOT NULL DESC, v.timestamp DESC, v.seq DESC NULLS LAST, v.price DESC, v.exchange DESC, v.operation DESC, v.person_name DESC, v.symbol DESC, v.currency DESC) AS rn,
+    count(*) FILTER (WHERE v.batch_id = -1) OVER (PARTITION BY c.cut, v.operation_id) AS n_base,
+    count(*) FILTER (WHERE v.batch_id >= 0) OVER (PARTITION BY c.cut, v.operation_id) AS n_changes
+  FROM versions v JOIN cuts c ON v.batch_id <= c.cut
 ),
-vers AS (
-  SELECT operation_id, -1 AS batch_id, operation FROM trade_base
-  UNION ALL
-  SELECT operation_id, batch_id, operation FROM kept
-),
-steps AS (
-  SELECT batch_id, operation,
-         CASE WHEN operation_id IS NULL THEN NULL
-              ELSE lag(operation) OVER (PARTITION BY operation_id ORDER BY batch_id) END AS prev_op,
-         CASE WHEN operation_id IS NULL THEN NULL
-              ELSE lag(batch_id) OVER (PARTITION BY operation_id ORDER BY batch_id) END AS prev_b
-  FROM vers
-),
-deltas AS (
-  SELECT batch_id,
-    sum(CASE WHEN operation = 'sale' THEN 1 ELSE 0 END
-        - CASE WHEN prev_b IS NOT NULL AND prev_op = 'sale' THEN 1 ELSE 0 END) AS d_sales,
-    sum(CASE WHEN operation = 'purchase' THEN 1 ELSE 0 END
-        - CASE WHEN prev_b IS NOT NULL AND prev_op = 'purchase' THEN 1 ELSE 0 END) AS d_purchases,
-    sum(CASE WHEN operation IS NULL OR operation NOT IN ('sale', 'purchase') THEN 1 ELSE 0 END
-        - CASE WHEN prev_b IS NOT NULL AND (prev_op IS NULL OR prev_op NOT IN ('sale', 'purchase'))
-               THEN 1 ELSE 0 END) AS d_unrouted
-  FROM steps
-  GROUP BY batch_id
+alive AS (
+  SELECT cut, operation,
+         CASE WHEN operation_id IS NOT NULL AND n_changes > 0 THEN greatest(n_base, 1) ELSE 1 END AS w
+  FROM ranked
+  WHERE (operation_id IS NOT NULL AND n_changes > 0 AND rn = 1)
+   OR (operation_id IS NOT NULL AND n_changes = 0)
+   OR (operation_id IS NULL AND batch_id >= 0 AND rn = 1)
+   OR (operation_id IS NULL AND batch_id = -1)
 )
-SELECT batch_id,
-       CAST(sum(d_sales) OVER w AS BIGINT) AS n_sales,
-       CAST(sum(d_purchases) OVER w AS BIGINT) AS n_purchases,
-       CAST(sum(d_unrouted) OVER w AS BIGINT) AS n_unrouted
-FROM deltas
-WINDOW w AS (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
-QUALIFY batch_id >= 0
+SELECT cut AS batch_id,
+       CAST(coalesce(sum(w) FILTER (WHERE operation = 'sale'), 0) AS BIGINT) AS n_sales,
+       CAST(coalesce(sum(w) FILTER (WHERE operation = 'purchase'), 0) AS BIGINT) AS n_purchases,
+       CAST(coalesce(sum(w) FILTER (WHERE operation IS NULL OR operation NOT IN ('sale', 'purchase')), 0) AS BIGINT) AS n_unrouted
+FROM alive
+GROUP BY cut
