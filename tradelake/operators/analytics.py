@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradelake.functions.wire import utc_day, utc_hour
+from tradelake.functions.wire import utc_day, utc_hour, utc_window_start
 from tradelake.schema import BRONZE_COLUMNS, PURCHASE, SALE
 
 # Largest table broadcast to every executor without a shuffle.
@@ -144,31 +144,78 @@ def top_traders(routed: DataFrame, k: int = 10) -> DataFrame:
                       "n_symbols", "total_price")
 
 
+def ordinal_positions(rows: DataFrame, key: str, order: list[Column], chunk: Column) -> DataFrame:
+    """Number each key's rows 0, 1, 2, ... in ``order`` without a window over the whole key.
+
+    ``chunk`` must be monotone in ``order`` (for example the minute of the time ordered on).
+    Rows are numbered inside each (key, chunk); each chunk's offset is the running count of the
+    key's earlier chunks, taken over the small per-(key, chunk) count table. A hot key is thus
+    spread over its chunks instead of landing in one task.
+    """
+    with_chunk = rows.withColumn("_chunk", chunk)
+    counts = with_chunk.groupBy(key, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(key, "_chunk", F.coalesce(F.sum("_n").over(earlier), F.lit(0))
+                            .alias("_offset"))
+    within = Window.partitionBy(key, "_chunk").orderBy(*order)
+    numbered = with_chunk.withColumn("_rn", F.row_number().over(within) - 1)
+    return (numbered.join(offsets, [key, "_chunk"])
+            .withColumn("_pos", F.col("_offset") + F.col("_rn"))
+            .drop("_chunk", "_rn", "_offset"))
+
+
 def price_moving_average(routed: DataFrame, n: int = 20) -> DataFrame:
     """Per trade: mean of the non-NULL prices of this trade and the ``n - 1`` before it in
-    its symbol's order (time, operation_id NULL last, price NULL last)."""
-    rows = routed.where(F.col("symbol").isNotNull() & F.col("timestamp").isNotNull())
-    w = (Window.partitionBy("symbol")
-         .orderBy(F.col("timestamp"), F.col("operation_id").asc_nulls_last(),
-                  F.col("price").asc_nulls_last())
-         .rowsBetween(-(n - 1), 0))
-    return rows.select("operation_id", "symbol", "timestamp", "price",
-                       F.avg("price").over(w).alias("moving_avg"))
+    its symbol's order (time, operation_id NULL last, price NULL last).
+
+    Trades are numbered per symbol (:func:`ordinal_positions`) and cut into blocks of ``n``;
+    each trade is also copied into the next block, so a block holds every trade its own rows'
+    windows need. The moving window then runs per (symbol, block), at most ``2n`` rows, which
+    keeps a hot ticker from becoming one task while giving exactly the per-symbol result.
+    """
+    rows = routed.where(F.col("symbol").isNotNull() & F.col("timestamp").isNotNull()).select(
+        "operation_id", "symbol", "timestamp", "price")
+    order = [F.col("timestamp"), F.col("operation_id").asc_nulls_last(),
+             F.col("price").asc_nulls_last()]
+    numbered = ordinal_positions(rows, "symbol", order, utc_window_start("timestamp", 60))
+    block = F.floor(F.col("_pos") / n)
+    copies = numbered.select("*", F.explode(F.array(block, block + 1)).alias("_block"))
+    w = Window.partitionBy("symbol", "_block").orderBy("_pos").rowsBetween(-(n - 1), 0)
+    return (copies.withColumn("moving_avg", F.avg("price").over(w))
+            .where(F.col("_block") == F.floor(F.col("_pos") / n))
+            .select("operation_id", "symbol", "timestamp", "price", "moving_avg"))
 
 
 def trader_sessions(routed: DataFrame, gap_seconds: int = 1_800) -> DataFrame:
-    """Sessions per trader: a new session starts after more than ``gap_seconds`` of quiet."""
-    rows = routed.where(F.col("person_name").isNotNull() & F.col("timestamp").isNotNull())
-    by_time = Window.partitionBy("person_name").orderBy("timestamp")
-    prev = F.lag("timestamp").over(by_time)
-    starts = rows.select(
-        "person_name", "timestamp", "symbol",
-        F.when(prev.isNull() | ((F.unix_micros("timestamp") - F.unix_micros(prev))
-                                > F.lit(gap_seconds * 1_000_000)), 1).otherwise(0).alias("starts"),
-    )
-    numbered = starts.withColumn(
-        "session", F.sum("starts").over(by_time.rowsBetween(Window.unboundedPreceding, 0)))
-    return numbered.groupBy("person_name", "session").agg(
+    """Sessions per trader: a new session starts after more than ``gap_seconds`` of quiet.
+
+    Trades are numbered per trader (:func:`ordinal_positions`); each trade meets its
+    predecessor through an equi-join on (trader, position - 1), whose keys are unique, so a
+    very active trader does not become one task. Session numbers are running counts of session
+    starts, summed per (trader, minute) and then across minutes, and the sessions themselves
+    are a partially aggregated group-by.
+    """
+    rows = routed.where(F.col("person_name").isNotNull() & F.col("timestamp").isNotNull()).select(
+        "person_name", "timestamp", "symbol")
+    chunk = utc_window_start("timestamp", 60)
+    numbered = ordinal_positions(rows, "person_name", [F.col("timestamp")], chunk)
+    previous = numbered.select("person_name", (F.col("_pos") + 1).alias("_pos"),
+                               F.col("timestamp").alias("_prev"))
+    flagged = numbered.join(previous, ["person_name", "_pos"], "left").withColumn(
+        "_starts",
+        F.when(F.col("_prev").isNull() | ((F.unix_micros("timestamp") - F.unix_micros("_prev"))
+                                          > F.lit(gap_seconds * 1_000_000)), 1).otherwise(0),
+    ).withColumn("_chunk", chunk)
+    per_chunk = flagged.groupBy("person_name", "_chunk").agg(F.sum("_starts").alias("_s"))
+    earlier = Window.partitionBy("person_name").orderBy("_chunk").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = per_chunk.select("person_name", "_chunk",
+                               F.coalesce(F.sum("_s").over(earlier), F.lit(0)).alias("_base"))
+    within = Window.partitionBy("person_name", "_chunk").orderBy("_pos").rowsBetween(
+        Window.unboundedPreceding, 0)
+    sessions = flagged.join(offsets, ["person_name", "_chunk"]).withColumn(
+        "session", F.col("_base") + F.sum("_starts").over(within))
+    return sessions.groupBy("person_name", "session").agg(
         F.min("timestamp").alias("session_start"), F.max("timestamp").alias("session_end"),
         F.count(F.lit(1)).alias("n_trades"), F.count_distinct("symbol").alias("n_symbols"),
     ).drop("session")
