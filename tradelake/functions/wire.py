@@ -65,8 +65,17 @@ def parse_price(text: Column | str) -> Column:
 
 
 def decode_wire(value: Column | str) -> tuple[Column, list[Column]]:
-    """Decode a message body into ``(is_corrupt, [eight typed trade columns])``."""
-    fields = wire_fields(value)
+    """Decode a message body into ``(is_corrupt, [eight typed trade columns])``.
+
+    Every output column repeats the parse; to parse each body once, project
+    :func:`wire_fields` into a column first and use :func:`typed_fields` on it, as
+    :func:`decode_frame` does.
+    """
+    return typed_fields(wire_fields(value))
+
+
+def typed_fields(fields: Column) -> tuple[Column, list[Column]]:
+    """``(is_corrupt, [eight typed columns])`` from the struct of :func:`wire_fields`."""
     is_corrupt = fields.isNull()
     cols = []
     for name in WIRE_FIELDS:
@@ -80,6 +89,17 @@ def decode_wire(value: Column | str) -> tuple[Column, list[Column]]:
     return is_corrupt.alias("is_corrupt"), cols
 
 
+def decode_frame(df, keep: tuple[str, ...] = (), value: str = "value"):
+    """``df``'s ``keep`` columns, ``is_corrupt`` and the eight typed fields, parsing once.
+
+    The parse is projected into its own column first; Catalyst does not merge an expensive
+    expression into several uses, so each body is parsed a single time.
+    """
+    staged = df.select(*[F.col(c) for c in keep], wire_fields(value).alias("_wire"))
+    is_corrupt, cols = typed_fields(F.col("_wire"))
+    return staged.select(*[F.col(c) for c in keep], is_corrupt, *cols)
+
+
 def encode_wire_json(
     operation_id: Column | str = "operation_id",
     person_name: Column | str = "person_name",

@@ -9,7 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradelake.functions.wire import decode_wire, lag_seconds, parsed_json, text_norm
+from tradelake.functions.wire import (
+    decode_wire,
+    lag_seconds,
+    parsed_json,
+    text_norm,
+    typed_fields,
+    wire_fields,
+)
 from tradelake.schema import BRONZE_COLUMNS, SIDES, WIRE_FIELDS
 
 REJECT_REASONS = ("corrupt", "null_key", "null_time", "bad_price", "unknown_operation")
@@ -88,8 +95,9 @@ def schema_drift(messages: DataFrame) -> DataFrame:
 
 def field_quality_profile(messages: DataFrame) -> DataFrame:
     """Per wire field over non-corrupt messages: absent, null, invalid, valid and distinct counts."""
-    is_corrupt, fields = decode_wire("value")
-    obj = _object_map()
+    staged = messages.select(wire_fields("value").alias("_wire"), _object_map().alias("_obj"))
+    is_corrupt, fields = typed_fields(F.col("_wire"))
+    obj = F.col("_obj")
     per_field = []
     for name, decoded in zip(WIRE_FIELDS, fields):
         present = F.map_contains_key(obj, F.lit(name))
@@ -98,7 +106,7 @@ def field_quality_profile(messages: DataFrame) -> DataFrame:
                   .when(decoded.isNull(), F.lit("invalid")).otherwise(F.lit("valid")))
         per_field.append(F.struct(F.lit(name).alias("field"), status.alias("status"),
                                   decoded.cast("string").alias("value")))
-    exploded = messages.where(~is_corrupt).select(F.explode(F.array(*per_field)).alias("f")).select("f.*")
+    exploded = staged.where(~is_corrupt).select(F.explode(F.array(*per_field)).alias("f")).select("f.*")
     return exploded.groupBy("field").agg(
         *[F.count_if(F.col("status") == s).alias(f"n_{s}") for s in ("absent", "null", "invalid", "valid")],
         F.count_distinct("value").alias("n_distinct"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelake.functions.wire import decode_wire, is_one_object, parsed_json
+from tradelake.functions.wire import decode_frame, is_one_object, parsed_json
 from tradelake.schema import WIRE_FIELDS
 
 DECODED_COLUMNS: tuple[str, ...] = ("seq", "batch_id", "is_corrupt") + WIRE_FIELDS
@@ -17,8 +17,7 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("seq", "batch_
     A message is corrupt unless its body is one JSON object; then all trade fields are NULL.
     Decoding is a projection, so it runs inside the scan's code-generated stage.
     """
-    is_corrupt, fields = decode_wire(F.col("value"))
-    return messages.select(*[F.col(c) for c in keep], is_corrupt, *fields)
+    return decode_frame(messages, keep)
 
 
 def feed_fields(messages: DataFrame, keep: tuple[str, ...] = ("seq",)) -> DataFrame:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradelake.functions.wire import decode_wire
+from tradelake.functions.wire import decode_frame
 from tradelake.operators.analytics import money_sum
 from tradelake.plans.store import path_exists
 from tradelake.schema import MESSAGE_SCHEMA, WIRE_FIELDS
@@ -21,8 +21,7 @@ from tradelake.streaming.source import read_message_stream
 
 
 def _decoded_stream(stream: DataFrame, keep: tuple[str, ...]) -> DataFrame:
-    is_corrupt, fields = decode_wire(F.col("value"))
-    return stream.select(*keep, is_corrupt, *fields)
+    return decode_frame(stream, keep)
 
 
 def _latest_epoch(df: DataFrame, keys: list[str]) -> DataFrame:
