@@ -115,7 +115,7 @@ def test_event_time_windows_follow_the_watermark(spark):
     job.start(available_now=True).awaitTermination()
     got = {(r.window_start.hour, r.window_start.minute): (r.n_messages, r.total_price)
            for r in job.table().collect()}
-    # The row after the watermark (10:20:00) is kept. Spark judges lateness by the window's end,
+    # The row after the watermark (10:20:00) is kept. Spark decides lateness by the window's end,
     # so the 10:19:59 row, whose window [10:15, 10:20) is not yet evicted, is kept as well; the
     # batch replay in tradelake.plans.feed drops it by its own time.
     assert got == {(10, 0): (1, 1.0), (10, 30): (1, 2.0), (10, 20): (1, 8.0), (10, 15): (1, 4.0)}
