@@ -17,6 +17,8 @@ BLOCK_BYTES = 1 << 20
 _BYTES = np.arange(256)
 WHITE_SPACE = (_BYTES == 0x20) | ((_BYTES >= 0x09) & (_BYTES <= 0x0D))
 """Bytes that separate words: space, tab, line feed, vertical tab, form feed, carriage return."""
+NOT_WORD = (_BYTES < 128) & ~np.array([chr(b).isalnum() for b in _BYTES])
+"""All ASCII bytes but letters and digits: separators that also strip punctuation."""
 LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)
 """Lower-cases A-Z and leaves every other byte as it is."""
 
@@ -59,8 +61,8 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def slices(batches: Iterator[pa.RecordBatch], text_col: str,
-           max_bytes: int = 4 * BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], text_col: str, max_bytes: int = 4 * BLOCK_BYTES,
+           max_rows: int = 4096) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows with at most ``max_bytes`` of text, or one longer row."""
     for batch in batches:
         lengths = pc.fill_null(pc.binary_length(batch.column(text_col)), 0).to_numpy(False)
@@ -69,6 +71,7 @@ def slices(batches: Iterator[pa.RecordBatch], text_col: str,
         while start < batch.num_rows:
             before = ends[start - 1] if start else 0
             stop = max(start + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
+            stop = min(stop, start + max_rows)
             yield batch.slice(start, stop - start)
             start = stop
 
@@ -103,9 +106,9 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mix(out)
 
 
-def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(column: pa.Array, separators: np.ndarray = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of a text column (A-Z lower-cased), and each row's offset in them."""
     data, offsets = text_bytes(column)
     data = LOWER[data]
-    starts, ends = word_spans(data, offsets)
+    starts, ends = word_spans(data, offsets, separators)
     return hash_spans(data, starts, ends), np.searchsorted(starts, offsets)
