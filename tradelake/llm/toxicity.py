@@ -1,7 +1,7 @@
 """Toxic passages as maximum-scoring segments.
 
 Each word has a score: its log-odds between toxic and clean texts, with a Dirichlet prior taken from
-the words' overall frequencies. A linear scan finds every maximal segment whose total is positive.
+the words' overall frequencies. Inflected and compound forms also count under their first bytes. A linear scan finds every maximal segment whose total is positive.
 Extreme-value statistics say how likely a clean text of that length holds such a segment by chance,
 and the significant segments together give the document's score.
 """
@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 
 from tradelake.llm.language import held_out
 from tradelake.llm.storage import read_table, staged
-from tradelake.llm.words import NOT_WORD, slices, word_hashes
+from tradelake.llm.words import LOWER, NOT_WORD, hash_spans, slices, text_bytes, word_spans
 
 WORD_BINS = 1 << 18
+STEM_BYTES = 6
+"""Forms that share so many first bytes also share a score; the higher of word and stem holds."""
 PRIOR_WORDS = 500.0
 """Weight of the prior, in words."""
 CONFIDENCE = 2.5
@@ -74,9 +76,12 @@ class ToxicityModel:
     slope: float = 1.0
     offset: float = 0.0
 
+    def word_scores(self, bins: np.ndarray) -> np.ndarray:
+        return self.scores[bins].max(axis=1)
+
     def passages(self, bins: np.ndarray) -> tuple[list[tuple[int, int, float]], float]:
         """Significant segments of a text's words, and the sum of their excesses over chance."""
-        scores = self.scores[bins]
+        scores = self.word_scores(bins)
         least = (np.log(max(len(bins), 1)) + self.log_scale + MIN_EXCESS) / self.rate
         found = [s for s in maximal_segments(scores) if s[2] > least]
         return found, sum(self.rate * (s[2] - least) for s in found)
@@ -86,8 +91,12 @@ class ToxicityModel:
 
 
 def _bins(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    hashes, offsets = word_hashes(batch.column("text"), NOT_WORD)
-    return (hashes % np.uint64(WORD_BINS)).astype(np.int64), offsets
+    """Bins of each word and of its stem (n, 2), and each row's offset in them."""
+    data, offsets = text_bytes(batch.column("text"))
+    data = LOWER[data]
+    starts, ends = word_spans(data, offsets, NOT_WORD)
+    forms = [hash_spans(data, starts, ends), hash_spans(data, starts, np.minimum(ends, starts + STEM_BYTES))]
+    return (np.stack(forms, 1) % np.uint64(WORD_BINS)).astype(np.int64), np.searchsorted(starts, offsets)
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,7 +104,7 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         bins, offsets = _bins(batch)
         rows = np.repeat(np.arange(batch.num_rows), np.diff(offsets))
-        held = np.unique(rows * WORD_BINS + bins)
+        held = np.unique(rows[:, None] * WORD_BINS + bins)
         toxic = batch.column("toxic").to_numpy(False)[held // WORD_BINS]
         keys, counts = np.unique(held % WORD_BINS * 2 + toxic, return_counts=True)
         yield pa.RecordBatch.from_arrays(
@@ -139,7 +148,7 @@ def train(labelled: DataFrame, calibration_rows: int = CALIBRATION_ROWS) -> Toxi
     def highest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             bins, offsets = _bins(batch)
-            tops = [[s[2] for s in maximal_segments(model.scores[bins[a:b]])] for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+            tops = [[s[2] for s in maximal_segments(model.word_scores(bins[a:b]))] for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("toxic"), pa.array(np.diff(offsets)), pa.array(tops, pa.list_(pa.float64()))],
                 ["toxic", "words", "tops"])
