@@ -30,10 +30,13 @@ EDGE = CODES
 AROUND = (-2, -1, 1, 2)
 EMBEDDING, HIDDEN = 16, 32
 PASSES = 2
-MASKED_SHARE = 8
+MASKED_SHARE = 12
 """One word in so many is masked, and so trained on, in each pass."""
 TRAIN_ROWS = 1024
-STEP = 0.5
+SCORE_ROWS = 1024
+STEP = 2.0
+CONTEXT_STEP = 100
+"""A word is in few contexts of a batch, so its vector takes larger steps."""
 
 SHAPES = {
     "context": (CODES + 1, EMBEDDING), "inner": (EMBEDDING * len(AROUND), HIDDEN), "inner_bias": (HIDDEN,),
@@ -102,9 +105,14 @@ class WindowNetwork:
         return x, hidden, shifted, by_class, by_member
 
     def log_probability(self, context: np.ndarray, target: np.ndarray) -> np.ndarray:
-        *_, by_class, by_member = self._forward(context, target)
-        row = np.arange(len(target))
-        return np.log(by_class[row, target // SIDE] * by_member[row, target % SIDE] + 1e-30)
+        p, row, group = self.p, np.arange(len(target)), target // SIDE
+        hidden = np.tanh(p["context"][context].reshape(len(context), -1) @ p["inner"] + p["inner_bias"])
+        by_class = hidden @ p["classes"] + p["class_bias"]
+        hidden += p["class_shift"][group]
+        by_member = hidden @ p["members"] + p["member_bias"][group]
+        chosen = by_class[row, group] + by_member[row, target % SIDE]
+        # Scores are sums of a few small terms, so exponentials cannot overflow.
+        return chosen - np.log(np.exp(by_class, out=by_class).sum(1)) - np.log(np.exp(by_member, out=by_member).sum(1))
 
     def train(self, context: np.ndarray, target: np.ndarray, step: float = STEP) -> None:
         """One step of gradient descent on a batch."""
@@ -124,8 +132,7 @@ class WindowNetwork:
         np.subtract.at(p["class_shift"], group, rate * to_shifted)
         p["inner"] -= rate * (x.T @ to_inner)
         p["inner_bias"] -= rate * to_inner.sum(0)
-        # A word is in few contexts of a batch, so its vector takes larger steps.
-        np.subtract.at(p["context"], context, 20 * rate * to_context)
+        np.subtract.at(p["context"], context, CONTEXT_STEP * rate * to_context)
 
     def flat(self) -> np.ndarray:
         return np.concatenate([self.p[k].ravel() for k in SHAPES])
@@ -218,8 +225,8 @@ def score_documents(docs: DataFrame, vocabulary: Vocabulary, network: WindowNetw
             words, offsets = word_hashes(batch.column("text"), NOT_WORD)
             codes = vocabulary.encode(words)
             each = np.zeros(len(words) + 1)
-            for first in range(0, len(words), 4096):
-                at = np.arange(first, min(first + 4096, len(words)))
+            for first in range(0, len(words), SCORE_ROWS):
+                at = np.arange(first, min(first + SCORE_ROWS, len(words)))
                 each[at + 1] = network.log_probability(_windows(codes, offsets, at), codes[at]) - penalty[codes[at]]
             sums = np.cumsum(each)
             yield pa.RecordBatch.from_arrays(

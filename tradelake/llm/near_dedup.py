@@ -245,3 +245,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near-duplicate components over all documents."""
     return near_duplicates(read_table(spark, sf_dir, "documents"))
+
+
+def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the first document of each group of near duplicates; texts without words all stay.
+
+    Rows with the same id stay or go together, and rows without an id stay.
+    """
+    found = near_duplicates(docs)
+    gone = staged(found.where(~F.col("kept")).select(F.col("doc_id").alias("gone")).distinct(), "near-copies")
+    return docs.join(gone, docs["doc_id"] == gone["gone"], "left_anti")
