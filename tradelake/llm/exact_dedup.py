@@ -1,6 +1,6 @@
 """Exact deduplication by most-significant-digit radix partitioning.
 
-Documents are split by successive runs of bytes: first by their first 64 bytes, then each group
+Documents are split by successive digits: first by their length and first 64 bytes, then each group
 that still holds several documents by the following run, and so on until every group is a single
 document or its text has ended. Texts are compared as bytes throughout; no digest decides equality.
 Each digit is longer than the last, so a text of n bytes takes O(log n) levels.
@@ -33,22 +33,21 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Other columns of ``docs`` are ignored.
 
     Only counts per digit are aggregated, after a partial sum in each task, and the join back to
-    the documents can be split, so a group holding much of the input does not land in one task.
+    the documents is a merge join, whose partitions can be split, so a group holding much of the input does not land in one task.
     """
     raw = F.encode(normalised(F.col(text_col)), "UTF-8")
-    rows = docs.select(F.col(id_col).alias("id"), F.lit(0).cast("long").alias("part"), raw.alias("rest"))
-    rows = rows.withColumn("sha", F.sha2("rest", 256))
+    rows = docs.select(F.col(id_col).alias("id"), raw.alias("rest"))
+    rows = rows.select("*", F.octet_length("rest").cast("long").alias("part"), F.sha2("rest", 256).alias("sha"))
     width, done = FIRST_DIGIT_BYTES, []
     while True:
         keyed = rows.select(
             "id", "part", "sha", F.expr(f"substring(rest, 1, {width})").alias("digit"),
             F.expr(f"CASE WHEN octet_length(rest) > {width} THEN substring(rest, {width + 1}) END").alias("rest"))
-        keyed = keyed.withColumn("ended", F.col("rest").isNull())
         shared = staged(
-            keyed.groupBy("part", "digit", "ended").agg(F.count("*").alias("size"), F.max("id").alias("keep"))
+            keyed.groupBy("part", "digit").agg(F.count("*").alias("size"), F.max("id").alias("keep"))
             .where("size > 1").withColumn("next_part", F.monotonically_increasing_id()), "radix-parts")
         split = staged(
-            keyed.join(shared, ["part", "digit", "ended"], "left").select(
+            keyed.join(shared.hint("merge"), ["part", "digit"], "left").select(
                 "id", "sha", F.col("next_part").alias("part"),
                 F.when(F.col("size").isNull(), F.col("id")).otherwise(F.col("keep")).alias("keep"),
                 F.coalesce("size", F.lit(1).cast("long")).alias("size"),
