@@ -12,7 +12,7 @@ Jaccard similarity is at least 0.75, and linked documents form components. The s
 3. Buckets that still hold several components are compared in blocks: what lies outside the bucket's
    main component against the whole bucket. A joint likelihood estimate over all
    registers discards pairs that are clearly below the threshold.
-4. Every remaining pair is confirmed on the full shingle sets; no estimate ever makes a link.
+4. Every link is confirmed on the full shingle sets; no estimate ever makes one.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,6 +39,7 @@ BASE = 1.001
 RATE = 20.0
 MAX_REGISTER = 65535
 BLOCK_ROWS = 512
+BLOCK_SHINGLES = 2_000_000
 ESTIMATE_MARGIN = 0.2
 """Five standard errors of the similarity estimate from 128 registers at 0.75."""
 
@@ -70,7 +72,7 @@ def registers(shingles: np.ndarray) -> np.ndarray:
                    0, MAX_REGISTER).astype(np.uint16)
 
 
-def estimated_similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
+def estimated_similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: int) -> np.ndarray:
     """Most likely Jaccard similarity of sets, given their registers and sizes.
 
     With u and v the shares of the union found only in a and only in b, a register of a exceeds
@@ -150,51 +152,56 @@ def _confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return joined.select("a", "b", "set_a", "set_b").mapInArrow(_confirmed, "a long, b long")
 
 
-def _block_pairs(keys: tuple, table: pa.Table) -> pa.Table:
-    """Pairs of one block that lie in different components and may reach the threshold."""
+def _block_links(keys: tuple, table: pa.Table) -> pa.Table:
+    """Links of one block between rows of different components.
+
+    The estimate leaves out rows that are clearly too different. For the others, an index of the
+    block's shingles gives the exact size of every intersection.
+    """
+    def columns(part: pa.Table) -> tuple[np.ndarray, ...]:
+        regs = np.frombuffer(b"".join(part.column("registers").to_pylist()), np.uint16).reshape(-1, REGISTERS)
+        return part.column("node").to_numpy(), part.column("component").to_numpy(), part.column("n_shingles").to_numpy(), regs
+
     asks = table.filter(table.column("asks"))
-    held = table.filter(pa.compute.invert(table.column("asks")))
-    if not asks.num_rows or not held.num_rows:
-        return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
-
-    def columns(t: pa.Table) -> tuple[np.ndarray, ...]:
-        regs = np.frombuffer(b"".join(t.column("registers").to_pylist()), np.uint16).reshape(-1, REGISTERS)
-        return (t.column("node").to_numpy(), t.column("component").to_numpy(),
-                t.column("n_shingles").to_numpy().astype(float), regs)
-
-    node, component, size, regs = columns(held)
-    a, b = [], []
-    for n, c, s, r in zip(*columns(asks), strict=True):
-        may = (component != c) & (100 * np.minimum(size, s) >= MIN_SIMILARITY_PERCENT * np.maximum(size, s))
-        may = np.flatnonzero(may)
-        if len(may):
-            likely = estimated_similarity(regs[may], r, size[may], np.full(len(may), s))
-            may = may[likely >= MIN_SIMILARITY_PERCENT / 100 - ESTIMATE_MARGIN]
-            a.append(np.maximum(node[may], n))
-            b.append(np.minimum(node[may], n))
-    return pa.table({"a": np.concatenate(a) if a else np.zeros(0, np.int64),
-                     "b": np.concatenate(b) if b else np.zeros(0, np.int64)})
-
-
-def _open_pairs(members: DataFrame, labels: DataFrame, classes: DataFrame) -> DataFrame:
-    """Candidate pairs between different components that share a bucket."""
-    named = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    parts = named.groupBy("bucket", "component").agg(F.count("*").alias("rows"))
-    whole = parts.groupBy("bucket").agg(
-        F.count("*").alias("parts"), F.sum("rows").alias("rows"),
-        F.max_by("component", F.struct("rows", "component")).alias("main")).where("parts > 1")
-    whole = staged(whole, "open-buckets")
-    rows = named.join(whole.select("bucket", "main", "rows"), "bucket").join(
-        classes.select("node", "n_shingles", "registers"), "node")
-    blocks = F.ceil(F.col("rows") / BLOCK_ROWS).cast("int")
-    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    held = rows.select("bucket", own.alias("block"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("asking"),
-                       "node", "component", "n_shingles", "registers", F.lit(False).alias("asks"))
+    held = table.filter(pc.invert(table.column("asks")))
+    links: list[tuple[int, int]] = []
+    if asks.num_rows and held.num_rows:
+        node, component, size, regs = columns(held)
+        shingles = np.frombuffer(b"".join(held.column("shingles").to_pylist()), np.uint64)
+        order = np.argsort(shingles)
+        shingles, owner = shingles[order], np.repeat(np.arange(len(node)), size)[order]
+        for n, c, s, r, own in zip(*columns(asks), asks.column("shingles").to_pylist(), strict=True):
+            may = (component != c) & (100 * np.minimum(size, s) >= MIN_SIMILARITY_PERCENT * np.maximum(size, s))
+            may[may] = estimated_similarity(regs[may], r, size[may], s) >= MIN_SIMILARITY_PERCENT / 100 - ESTIMATE_MARGIN
+            if not may.any():
+                continue
+            own = np.frombuffer(own, np.uint64)
+            first = np.searchsorted(shingles, own)
+            count = np.searchsorted(shingles, own, side="right") - first
+            hits = np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
+            common = np.bincount(owner[hits], minlength=len(node))
+            may &= 100 * common >= MIN_SIMILARITY_PERCENT * (size + s - common)
+            links += [(int(n), int(other)) for other in node[may]]
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+
+def _open_links(members: DataFrame, labels: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between different components that share a bucket."""
+    named = (members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+             .join(classes.select("node", "n_shingles"), "node"))
+    parts = named.groupBy("bucket", "component").agg(F.count("*").alias("rows"), F.sum("n_shingles").alias("shingles"))
+    whole = staged(parts.groupBy("bucket").agg(
+        F.count("*").alias("parts"), F.max_by("component", F.struct("rows", "component")).alias("main"),
+        F.ceil(F.greatest(F.sum("rows") / BLOCK_ROWS, F.sum("shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+        .where("parts > 1").drop("parts"), "open-buckets")
+    rows = (named.join(whole, "bucket").withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+            .join(classes.select("node", "registers"), "node").join(sets, "node"))
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    data = ["node", "component", "n_shingles", "registers", "shingles"]
+    held = rows.select("bucket", F.col("own").alias("block"), every.alias("asking"), *data, F.lit(False).alias("asks"))
     asks = rows.where("component != main").select(
-        "bucket", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), own.alias("asking"),
-        "node", "component", "n_shingles", "registers", F.lit(True).alias("asks"))
-    return (held.unionAll(asks).groupBy("bucket", "block", "asking")
-            .applyInArrow(_block_pairs, "a long, b long").distinct())
+        "bucket", every.alias("block"), F.col("own").alias("asking"), *data, F.lit(True).alias("asks"))
+    return held.unionAll(asks).groupBy("bucket", "block", "asking").applyInArrow(_block_links, "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -231,7 +238,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                   .mapInArrow(_sets, "node long, shingles binary"), "shingle-sets")
     links = staged(_confirm(first, sets), "links")
     labels = connected_components(links)
-    more = staged(_confirm(_open_pairs(members.select("node", "bucket"), labels, classes), sets), "more-links")
+    more = staged(_open_links(members.select("node", "bucket"), labels, classes, sets), "more-links")
     if not more.isEmpty():
         labels = connected_components(links.unionAll(more))
     grouped = classes.join(labels, "node", "left").select(
