@@ -30,7 +30,10 @@ VARIANTS = 2
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 CACHED_WORDS = 500_000
+SHORT_WORD = 64
+PREPARED_WORDS = 50_000
 _MASK = (1 << 64) - 1
+_MIX = (0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53)
 
 
 class SubwordCodec:
@@ -60,6 +63,21 @@ class SubwordCodec:
         across = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.pieces)
         self.words = re.compile(r"(?s:.+)" if across else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
         self.cache: dict[tuple[int, str], list[int]] = {}
+        self._index_pairs()
+
+    def _index_pairs(self) -> None:
+        """Sorted tables of all single characters, and of all pairs of pieces that join into a piece."""
+        number = {piece: n for piece, (_, n) in self.pieces.items()}
+        single = sorted((ord(piece), n) for piece, n in number.items() if len(piece) == 1)
+        self._chars, self._char_ids = (np.array(x, np.int64) for x in zip(*single, strict=True))
+        joins = sorted((number[piece[:k]] << 32 | number[piece[k:]], n) for piece, n in number.items()
+                       for k in range(1, len(piece)) if piece[:k] in number and piece[k:] in number)
+        self._pairs, self._joined = (np.array(x, np.int64) for x in zip(*joins, strict=True))
+        scores = np.full(len(self.surface), np.inf)
+        for score, n in self.pieces.values():
+            scores[n] = score
+        self._rank = np.unique(scores, return_inverse=True)[1].astype(np.int64)
+        self.by_pairs = {c for piece in number for c in piece} <= number.keys()
 
     def encode(self, text: str, variant: int = 0) -> list[int]:
         """Piece ids of a text, as the model itself gives them if there is no dropout.
@@ -77,16 +95,94 @@ class SubwordCodec:
                 found = cache.get((variant, word))
                 if found is None:
                     found = self._merge(word, variant)
-                    if len(word) <= 64:
+                    if len(word) <= SHORT_WORD:
                         if len(cache) >= CACHED_WORDS:
                             cache.clear()
                         cache[variant, word] = found
                 ids += found
         return ids
 
+    def prepare(self, texts: list[str], variant: int = 0) -> None:
+        """Encode the new short words of many texts at once, which is several times faster than one by one.
+
+        Every turn merges the best candidate of each word, just as its own agenda would.
+        """
+        if not self.by_pairs:
+            return
+        new = {w for text in texts for w in self.words.findall(SPACE + text.replace(" ", SPACE)) if len(w) <= SHORT_WORD}
+        words = [w for w in new if (variant, w) not in self.cache]
+        if len(self.cache) + len(words) > CACHED_WORDS:
+            self.cache.clear()
+        for first in range(0, len(words), PREPARED_WORDS):
+            part = words[first:first + PREPARED_WORDS]
+            for word, ids in zip(part, self._merge_all(part, variant), strict=True):
+                self.cache[variant, word] = ids
+
+    def _merge_all(self, words: list[str], variant: int) -> list[list[int]]:
+        sizes = np.array([len(w) for w in words])
+        chars = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64)
+        slot = np.minimum(np.searchsorted(self._chars, chars), len(self._chars) - 1)
+        piece = np.where(self._chars[slot] == chars, self._char_ids[slot], -1)
+        word = np.repeat(np.arange(len(words)), sizes)
+        left = np.arange(len(chars)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        right = left + 1
+        keys = np.array([self._key(w, variant) for w in words], np.uint64)
+        never = np.iinfo(np.int64).max
+
+        def candidates(at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """The piece that the symbols at and after each place join into, and its place in the agenda."""
+            after = np.minimum(at + 1, len(piece) - 1)
+            pair = piece[at] << 32 | piece[after]
+            found = np.minimum(np.searchsorted(self._pairs, pair), len(self._pairs) - 1)
+            valid = (self._pairs[found] == pair) & (after > at) & (word[at] == word[after]) & (piece[at] >= 0) & (piece[after] >= 0)
+            if self.dropout:
+                place = (left[at] << 32) ^ (right[at] << 16) ^ right[after]
+                h = (keys[word[at]] ^ place.astype(np.uint64)) * np.uint64(_MIX[0])
+                h = (h ^ (h >> np.uint64(33))) * np.uint64(_MIX[1])
+                valid &= h >> np.uint64(32) >= self.dropout
+            joined = self._joined[found]
+            return joined, np.where(valid, self._rank[joined] << 16 | left[at], never)
+
+        joined, order = candidates(np.arange(len(piece)))
+        done: list[tuple[np.ndarray, ...]] = []
+        while len(piece):
+            starts = np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1]]))
+            best = np.minimum.reduceat(order, starts)
+            spans = np.diff(np.append(starts, len(word)))
+            best = np.repeat(best, spans)
+            merged = np.flatnonzero((order == best) & (best != never))
+            piece[merged], right[merged] = joined[merged], right[merged + 1]
+            stays = best != never
+            done.append((word[~stays], left[~stays], right[~stays], piece[~stays]))
+            stays[merged + 1] = False
+            now = np.cumsum(stays)[merged] - 1
+            piece, word, left, right, joined, order = (x[stays] for x in (piece, word, left, right, joined, order))
+            if len(piece):
+                touched = np.unique(np.concatenate([now, np.maximum(now - 1, 0)]))
+                joined[touched], order[touched] = candidates(touched)
+        word, left, right, piece = (np.concatenate(x) for x in zip(*done, strict=True))
+        sort = np.argsort(word, kind="stable")
+        bounds = np.searchsorted(word[sort], np.arange(len(words) + 1)).tolist()
+        ids = piece[sort].tolist()
+        out = [ids[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+        for n in set(word[piece < 0].tolist()):  # characters without a piece
+            out[n] = [i for c, i in zip(self._symbols(words[n], out[n]), out[n], strict=True)
+                      for i in ([i] if i >= 0 else [self.bytes[b] for b in c.encode()])]
+        return out
+
+    def _symbols(self, word: str, ids: list[int]) -> Iterator[str]:
+        at = 0
+        for n in ids:
+            size = len(self.surface[n].decode()) if n >= 0 else 1
+            yield word[at:at + size]
+            at += size
+
+    def _key(self, word: str, variant: int) -> int:
+        return ((zlib.crc32(word.encode()) << 20) ^ (self.seed * 0x9E3779B97F4A7C15) ^ (variant * 0xC2B2AE3D27D4EB4F)) & _MASK
+
     def _merge(self, word: str, variant: int) -> list[int]:
         pieces, dropout = self.pieces, self.dropout
-        key = (zlib.crc32(word.encode()) << 20) ^ (self.seed * 0x9E3779B97F4A7C15) ^ (variant * 0xC2B2AE3D27D4EB4F)
+        key = self._key(word, variant)
         end = list(range(1, len(word) + 1))  # where the symbol that starts here ends; 0 once merged away
         start = [-1, *range(len(word))]  # where the symbol that ends here starts
         agenda = []
@@ -99,8 +195,8 @@ class SubwordCodec:
             if end[left] != middle or middle >= len(word) or end[middle] != right:
                 continue
             if dropout:
-                h = ((key ^ (left << 32) ^ (middle << 16) ^ right) * 0xFF51AFD7ED558CCD) & _MASK
-                h = ((h ^ (h >> 33)) * 0xC4CEB9FE1A85EC53) & _MASK
+                h = ((key ^ (left << 32) ^ (middle << 16) ^ right) * _MIX[0]) & _MASK
+                h = ((h ^ (h >> 33)) * _MIX[1]) & _MASK
                 if h >> 32 < dropout:
                     continue
             end[left], end[middle], start[right] = right, 0, left
@@ -147,8 +243,12 @@ def encode_texts(docs: DataFrame, model_file: str | None = None, dropout: float
         codec = _codec(name, dropout, seed)
         for batch in slices(batches, "text"):
             ids, sizes, same = [], [], []
-            for key, text in zip(batch.column("id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                found = codec.encode(text or "", zlib.crc32(str(key).encode()) % VARIANTS)
+            texts = batch.column("text").to_pylist()
+            variants = [zlib.crc32(str(key).encode()) % VARIANTS for key in batch.column("id").to_pylist()]
+            for variant in set(variants):
+                codec.prepare([t for t, v in zip(texts, variants, strict=True) if t and v == variant], variant)
+            for text, variant in zip(texts, variants, strict=True):
+                found = codec.encode(text or "", variant)
                 ids.append(np.array(found, np.int32))
                 sizes.append(len(found))
                 same.append(codec.decode(found) == (text or ""))
