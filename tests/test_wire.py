@@ -22,10 +22,10 @@ def test_times_parse_strictly_and_never_fail(spark):
 
 
 def test_prices_accept_numbers_and_plain_decimal_text(spark):
-    texts = ["12", "12.5", "-3.25", "1e5", "x", "", "12,50", "NaN", " 12.5", None]
+    texts = ["12", "12.5", "-3.25", "1e5", "12.5\n", "x", "", "12,50", "NaN", " 12.5", None]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r.v for r in df.select(parse_price("t").alias("v")).collect()]
-    assert got == [12.0, 12.5, -3.25, 100000.0, None, None, None, None, None, None]
+    assert got == [12.0, 12.5, -3.25] + [None] * 8
 
 
 def test_corrupt_bodies_are_flagged_and_fields_read_exactly(spark):
@@ -34,9 +34,9 @@ def test_corrupt_bodies_are_flagged_and_fields_read_exactly(spark):
     extra = json.dumps({**json.loads(good), "note": "x" * 50, "Operation_id": "other"})
     missing = json.dumps({k: v for k, v in json.loads(good).items() if k != "price"})
     bodies = [good, escaped, extra, missing, "", "null", "[" + good + "]", good[:30],
-              "<html>503</html>", good + " trailing"]
+              "<html>503</html>", good + " trailing", good + good, good + " }", good + "," + good]
     rows = _decode(spark, bodies)
-    assert [rows[i].is_corrupt for i in range(len(bodies))] == [False] * 4 + [True] * 6
+    assert [rows[i].is_corrupt for i in range(len(bodies))] == [False] * 4 + [True] * 9
     assert rows[0].price == 12.5 and rows[0].operation == "Sale"
     assert rows[0].person_name == rows[1].person_name == "Zelé"
     assert rows[2].operation_id == "a"
@@ -44,6 +44,17 @@ def test_corrupt_bodies_are_flagged_and_fields_read_exactly(spark):
     assert all(rows[i].operation_id is None for i in range(4, len(bodies)))
 
 
+def test_only_json_numbers_may_have_an_exponent(spark):
+    rows = _decode(spark, ['{"price": 1e5}', '{"price": "1e5"}', '{"price": "12.5"}', '{"price": true}', '{"price": null}'])
+    assert [rows[i].price for i in range(5)] == [100000.0, None, 12.5, None, None]
+
+
+def test_filtered_decoding_parses_each_body_once(spark):
+    df = decode_messages(messages(spark, [(0, 0, "{}")])).where("NOT is_corrupt AND price > 1")
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") + plan.count("parse_json") == 1, plan
+
+
 def test_encoding_round_trips_through_decoding(spark):
     base = spark.createDataFrame(
         [("a", "Né", "X^Y", datetime(2024, 1, 1, 10, 0, 0), "NRDX", "USD", 12.5, "sale"),
@@ -60,6 +71,7 @@ def test_encoding_round_trips_through_decoding(spark):
                     "operation"):
             assert getattr(src, col) == getattr(back, col)
     assert [r.price for r in decoded] == [12.5, None, 2.68]
+    assert json.loads(encoded.collect()[1].value)["timestamp"] is None
     assert json.loads(encoded.first().value)["timestamp"] == "2024-01-01 10:00:00"
     assert list(json.loads(encoded.collect()[1].value)) == [
         "operation_id", "person_name", "symbol", "timestamp", "exchange", "currency", "price",

@@ -15,10 +15,12 @@ from tradelake.schema import WIRE_FIELDS
 # Wire time format, whole seconds and no zone; the text is read as UTC.
 WIRE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
-# A plain decimal number, as a JSON number or inside a JSON string.
-_PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+# A plain decimal number inside a JSON string.
+_PLAIN_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
-_WIRE_STRUCT = "struct<" + ",".join(f"`{f}`:string" for f in WIRE_FIELDS) + ">"
+# The price keeps its JSON type: a number may have an exponent, a text may not.
+_WIRE_STRUCT = "struct<" + ",".join(
+    f"`{f}`:{'variant' if f == 'price' else 'string'}" for f in WIRE_FIELDS) + ">"
 
 _MICROS_PER_SECOND = 1_000_000
 _MICROS_PER_HOUR = 3_600 * _MICROS_PER_SECOND
@@ -36,9 +38,14 @@ def parsed_json(value: Column | str) -> Column:
 
 def is_one_object(value: Column | str) -> Column:
     """True when the body is exactly one JSON object (no array, scalar, null or trailing text)."""
-    v = _col(value)
-    obj = F.try_variant_get(parsed_json(v), "$", "map<string,variant>")
-    return obj.isNotNull() & v.rlike(r"\}\s*$")
+    objects = _as_list(value, "map<string,variant>")
+    return F.coalesce((F.size(objects) == 1) & objects[0].isNotNull(), F.lit(False))
+
+
+def _as_list(value: Column | str, element: str) -> Column:
+    """The body as a list of JSON values, read in brackets: two objects in one body are then two."""
+    body = F.concat(F.lit("["), _col(value), F.lit("]"))
+    return F.try_variant_get(F.try_parse_json(body), "$", f"array<{element}>")
 
 
 def wire_fields(value: Column | str) -> Column:
@@ -47,9 +54,11 @@ def wire_fields(value: Column | str) -> Column:
     Fields are looked up by exact, case-sensitive name. Absent fields and JSON nulls give
     NULL; numbers give their text; extra fields are ignored.
     """
-    v = _col(value)
-    fields = F.try_variant_get(parsed_json(v), "$", _WIRE_STRUCT)
-    return F.when(v.rlike(r"\}\s*$"), fields)
+    return _only(_as_list(value, _WIRE_STRUCT))
+
+
+def _only(values: Column) -> Column:
+    return F.when(F.size(values) == 1, values[0])
 
 
 def parse_event_time(text: Column | str) -> Column:
@@ -59,11 +68,18 @@ def parse_event_time(text: Column | str) -> Column:
 
 
 def parse_price(text: Column | str) -> Column:
-    """A plain decimal number as DOUBLE; other text ('x', '', '12,50', 'NaN') gives NULL."""
+    """A plain decimal number as DOUBLE; other text ('x', '', '12,50', '1e5', 'NaN') gives NULL."""
     t = _col(text)
     return F.when(t.rlike(_PLAIN_NUMBER), t.try_cast("double"))
 
 
+def price_value(price: Column) -> Column:
+    """A JSON price as DOUBLE: any number, or text that is a plain decimal number."""
+    is_number = F.schema_of_variant(price).rlike("^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)")
+    return F.when(is_number, F.try_variant_get(price, "$", "double")).otherwise(
+        F.when(F.schema_of_variant(price) == "STRING", parse_price(F.try_variant_get(price, "$", "string"))))
+
+
 def decode_wire(value: Column | str) -> tuple[Column, list[Column]]:
     """Decode a message body into ``(is_corrupt, [eight typed trade columns])``.
 
@@ -83,7 +99,7 @@ def typed_fields(fields: Column) -> tuple[Column, list[Column]]:
         if name == "timestamp":
             cols.append(parse_event_time(raw).alias(name))
         elif name == "price":
-            cols.append(parse_price(raw).alias(name))
+            cols.append(price_value(raw).alias(name))
         else:
             cols.append(raw.alias(name))
     return is_corrupt.alias("is_corrupt"), cols
@@ -92,11 +108,12 @@ def typed_fields(fields: Column) -> tuple[Column, list[Column]]:
 def decode_frame(df, keep: tuple[str, ...] = (), value: str = "value"):
     """``df``'s ``keep`` columns, ``is_corrupt`` and the eight typed fields, parsing once.
 
-    The parse is projected into its own column first; Catalyst does not merge an expensive
-    expression into several uses, so each body is parsed a single time.
+    The parsed body passes through a one-element ``explode``. Catalyst neither copies the parse into
+    later uses nor pushes filters on its fields below it, so each body is parsed a single time.
     """
-    staged = df.select(*[F.col(c) for c in keep], wire_fields(value).alias("_wire"))
-    is_corrupt, cols = typed_fields(F.col("_wire"))
+    parsed = F.explode_outer(F.array(_as_list(value, _WIRE_STRUCT))).alias("_wire")
+    staged = df.select(*[F.col(c) for c in keep], parsed)
+    is_corrupt, cols = typed_fields(_only(F.col("_wire")))
     return staged.select(*[F.col(c) for c in keep], is_corrupt, *cols)
 
 
@@ -129,17 +146,17 @@ def encode_wire_json(
 
 
 def utc_text(ts: Column | str) -> Column:
-    """Render an instant as ``yyyy-MM-dd HH:mm:ss`` in UTC, whatever the session time zone."""
+    """An instant as ``yyyy-MM-dd HH:mm:ss`` in UTC, whatever the session time zone; NULL stays NULL."""
     micros = F.unix_micros(_col(ts))
     day = F.floor(micros / _MICROS_PER_DAY)
     second_of_day = F.floor((micros - day * _MICROS_PER_DAY) / _MICROS_PER_SECOND).cast("int")
-    return F.format_string(
+    return F.when(micros.isNotNull(), F.format_string(
         "%s %02d:%02d:%02d",
         F.date_from_unix_date(day.cast("int")).cast("string"),
         F.floor(second_of_day / 3_600).cast("int"),
         F.floor((second_of_day % 3_600) / 60).cast("int"),
         (second_of_day % 60).cast("int"),
-    )
+    ))
 
 
 def utc_day(ts: Column | str) -> Column:

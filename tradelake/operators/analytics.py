@@ -1,10 +1,9 @@
 """Trends, patterns and anomalies over routed trades (silver sales plus purchases).
 
 Aggregations run with partial (map-side) aggregation, so hot groups such as the busiest
-exchange or ticker are reduced before the shuffle. Money is summed as DECIMAL, which makes
-totals exact and independent of partitioning. Small dimension and statistics tables are
-broadcast only after their row count has been checked; above the limit the join is shuffled
-and adaptive execution splits skewed partitions.
+exchange or ticker are reduced before the shuffle. Prices are summed as DOUBLE, their type in
+bronze, so extreme values neither fail nor vanish. Dimension and statistics tables are plain joins:
+adaptive execution broadcasts them when their real size allows and splits skewed partitions.
 """
 
 from __future__ import annotations
@@ -15,26 +14,6 @@ from pyspark.sql import functions as F
 from tradelake.functions.wire import utc_day, utc_hour, utc_window_start
 from tradelake.schema import BRONZE_COLUMNS, PURCHASE, SALE
 
-# Largest table broadcast to every executor without a shuffle.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def money_sum(c: Column | str) -> Column:
-    """Exact sum of prices, returned as DOUBLE; NULL when there is no non-NULL price."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.sum(col.cast("decimal(30,6)")).cast("double")
-
-
-def money_mean(c: Column | str) -> Column:
-    col = F.col(c) if isinstance(c, str) else c
-    return F.avg(col.cast("decimal(30,6)")).cast("double")
-
 
 def daily_trend(routed: DataFrame) -> DataFrame:
     """Per exchange, side and UTC day: count, total and mean price, and the mean daily count
@@ -42,8 +21,8 @@ def daily_trend(routed: DataFrame) -> DataFrame:
     daily = (
         routed.where(F.col("timestamp").isNotNull())
         .groupBy("exchange", F.col("operation").alias("side"), utc_day("timestamp").alias("day"))
-        .agg(F.count(F.lit(1)).alias("n_trades"), money_sum("price").alias("total_price"),
-             money_mean("price").alias("mean_price"))
+        .agg(F.count(F.lit(1)).alias("n_trades"), F.sum("price").alias("total_price"),
+             F.avg("price").alias("mean_price"))
     )
     trailing = (Window.partitionBy("exchange", "side")
                 .orderBy(F.unix_date("day")).rangeBetween(-6, 0))
@@ -79,7 +58,7 @@ def price_outliers(routed: DataFrame, z: float = 3.0) -> DataFrame:
     """Trades more than ``z`` sample standard deviations from their symbol's mean price."""
     stats = symbol_price_stats(routed).where(F.col("stddev_price") > 0)
     trades = routed.where(F.col("symbol").isNotNull() & F.col("price").isNotNull())
-    joined = trades.join(sized_broadcast(stats), "symbol")
+    joined = trades.join(stats, "symbol")
     return joined.where(
         F.abs(F.col("price") - F.col("mean_price")) > F.lit(z) * F.col("stddev_price")
     ).select(
@@ -136,7 +115,7 @@ def top_traders(routed: DataFrame, k: int = 10) -> DataFrame:
         routed.where(F.col("person_name").isNotNull())
         .groupBy("person_name")
         .agg(F.count(F.lit(1)).alias("n_trades"), F.count_distinct("symbol").alias("n_symbols"),
-             F.coalesce(money_sum("price"), F.lit(0.0)).alias("total_price"))
+             F.coalesce(F.sum("price"), F.lit(0.0)).alias("total_price"))
     )
     top = per_trader.orderBy(F.desc("n_trades"), F.asc("person_name")).limit(k)
     w = Window.orderBy(F.desc("n_trades"), F.asc("person_name"))
@@ -224,14 +203,14 @@ def trader_sessions(routed: DataFrame, gap_seconds: int = 1_800) -> DataFrame:
 def enrich(trades: DataFrame, regions: DataFrame) -> DataFrame:
     """Trades with region, country and time zone of their exchange; unmatched rows are kept."""
     dim = regions.select("exchange", "region", "country_code", "time_zone")
-    return trades.join(sized_broadcast(dim), "exchange", "left").select(
+    return trades.join(dim, "exchange", "left").select(
         *BRONZE_COLUMNS, "region", "country_code", "time_zone")
 
 
 def exchange_local_hours(routed: DataFrame, regions: DataFrame) -> DataFrame:
     """Trades per exchange and hour of day in the exchange's own time zone."""
     dim = regions.select("exchange", "time_zone")
-    joined = routed.where(F.col("timestamp").isNotNull()).join(sized_broadcast(dim), "exchange")
+    joined = routed.where(F.col("timestamp").isNotNull()).join(dim, "exchange")
     local = F.hour(F.from_utc_timestamp(F.col("timestamp"), F.col("time_zone")))
     return joined.groupBy("exchange", local.cast("int").alias("local_hour")).agg(
         F.count(F.lit(1)).alias("n_trades"))
@@ -332,7 +311,7 @@ def price_profile(history: DataFrame, accuracy: int = 10_000) -> DataFrame:
     med = rows.groupBy("symbol").agg(
         F.percentile_approx("price", 0.5, accuracy).alias("median_price"),
         F.count(F.lit(1)).alias("n_history"))
-    dev = rows.join(sized_broadcast(med), "symbol").groupBy("symbol").agg(
+    dev = rows.join(med, "symbol").groupBy("symbol").agg(
         F.percentile_approx(F.abs(F.col("price") - F.col("median_price")), 0.5, accuracy)
         .alias("mad"))
     return med.join(dev, "symbol")
@@ -345,7 +324,7 @@ def score_price_anomalies(trades: DataFrame, profile: DataFrame, threshold: floa
     Unlike the mean/standard-deviation rule this is not masked by the outliers themselves.
     Symbols with no history or zero deviation get no score.
     """
-    scored = trades.join(sized_broadcast(profile), "symbol", "left")
+    scored = trades.join(profile, "symbol", "left")
     z = F.when(F.col("mad") > 0,
                F.lit(0.6745) * (F.col("price") - F.col("median_price")) / F.col("mad"))
     return scored.select(*trades.columns, "median_price", "mad", "n_history",

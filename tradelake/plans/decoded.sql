@@ -11,7 +11,8 @@ SELECT
        THEN try_strptime(j ->> 'timestamp', '%Y-%m-%d %H:%M:%S') END AS timestamp,
   j ->> 'exchange' AS exchange,
   j ->> 'currency' AS currency,
-  CASE WHEN regexp_full_match(j ->> 'price', '-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+  CASE WHEN json_type(j -> 'price') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')
+         OR json_type(j -> 'price') = 'VARCHAR' AND regexp_full_match(j ->> 'price', '-?[0-9]+(\.[0-9]+)?')
        THEN TRY_CAST(j ->> 'price' AS DOUBLE) END AS price,
   j ->> 'operation' AS operation
 FROM (

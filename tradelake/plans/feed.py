@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tradelake.functions.wire import lag_seconds, utc_window_start
 from tradelake.operators import analytics, quality
-from tradelake.operators.analytics import money_sum, sized_broadcast
 from tradelake.operators.keyed import latest_per_key_in_batch as keep_latest
 from tradelake.operators.keyed import message_versions
 from tradelake.session import use_utc
@@ -132,7 +131,7 @@ def watermarked(rows: DataFrame, delay_seconds: int = 600) -> DataFrame:
 
     The watermark of batch b is the largest event time of all earlier batches minus the
     delay; a row at or before it is late. Per-batch maxima form a table bounded by the number
-    of batches, so the running maximum is cheap and the join back is a broadcast.
+    of batches, so the running maximum is cheap.
     """
     per_batch = rows.groupBy("batch_id").agg(F.max("timestamp").alias("batch_max"))
     earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
@@ -140,7 +139,7 @@ def watermarked(rows: DataFrame, delay_seconds: int = 600) -> DataFrame:
         "batch_id",
         (F.max("batch_max").over(earlier) - F.make_interval(secs=F.lit(delay_seconds)))
         .alias("watermark"))
-    joined = rows.join(sized_broadcast(marks), "batch_id")
+    joined = rows.join(marks, "batch_id")
     late = F.col("watermark").isNotNull() & (F.col("timestamp") <= F.col("watermark"))
     return joined.withColumn("late", late)
 
@@ -151,7 +150,7 @@ def stream_event_time_windows(spark: SparkSession, tables_dir: str, window_secon
     watermark, as the stream computes them with one micro-batch per delivery batch."""
     rows = watermarked(_timed(spark, tables_dir), delay_seconds).where(~F.col("late"))
     return rows.groupBy("exchange", utc_window_start("timestamp", window_seconds).alias("window_start")).agg(
-        F.count(F.lit(1)).alias("n_messages"), money_sum("price").alias("total_price"))
+        F.count(F.lit(1)).alias("n_messages"), F.sum("price").alias("total_price"))
 
 
 def late_drops_per_batch(spark: SparkSession, tables_dir: str, delay_seconds: int = 600) -> DataFrame:

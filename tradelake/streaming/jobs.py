@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradelake.functions.wire import decode_frame
-from tradelake.operators.analytics import money_sum
 from tradelake.plans.store import path_exists
 from tradelake.schema import MESSAGE_SCHEMA, WIRE_FIELDS
 from tradelake.streaming.source import read_message_stream
@@ -87,7 +86,7 @@ class RunningCounts(StreamJob):
     def start(self, available_now: bool = True, trigger: str = "100 seconds"):
         d = _decoded_stream(self.stream(), ("batch_id",)).where(~F.col("is_corrupt"))
         agg = d.groupBy("exchange", "operation").agg(
-            F.count(F.lit(1)).alias("n_messages"), money_sum("price").alias("total_price"))
+            F.count(F.lit(1)).alias("n_messages"), F.sum("price").alias("total_price"))
         return self._start(agg, "update", available_now, trigger)
 
     def table(self) -> DataFrame:
@@ -140,7 +139,7 @@ class EventTimeWindows(StreamJob):
         d = d.where(~F.col("is_corrupt") & F.col("timestamp").isNotNull())
         agg = (d.withWatermark("timestamp", self.delay)
                .groupBy("exchange", F.window("timestamp", self.window).alias("w"))
-               .agg(F.count(F.lit(1)).alias("n_messages"), money_sum("price").alias("total_price"))
+               .agg(F.count(F.lit(1)).alias("n_messages"), F.sum("price").alias("total_price"))
                .select("exchange", F.col("w.start").alias("window_start"), "n_messages",
                        "total_price"))
         return self._start(agg, "update", available_now, trigger)

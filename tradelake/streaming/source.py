@@ -21,14 +21,13 @@ def read_message_stream(spark: SparkSession, landing_dir: str, checkpoint: str |
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the landed messages in file-arrival order.
 
-    ``start_at`` skips messages that arrived before it, on the first start only: once the
-    checkpoint exists, a restart continues from its offsets and the cut-off no longer applies.
+    ``start_at`` skips messages that arrived before it. It holds on every start, so a batch that is
+    replayed after a failure leaves out the same messages.
     """
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.parquet(landing_dir)
-    fresh = checkpoint is None or not has_checkpoint(spark, checkpoint)
-    if start_at is not None and fresh:
+    if start_at is not None:
         stream = stream.where(F.col("arrived_at") >= F.lit(start_at).cast("timestamp"))
     return stream
