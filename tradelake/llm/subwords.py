@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
@@ -29,13 +29,31 @@ VARIANTS = 2
 """Documents are dealt to so many variants of the hash, so equal words differ between them."""
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
-CACHED_WORDS = 500_000
+CACHED_WORDS = 150_000
 SHORT_WORD = 64
 PREPARED_WORDS = 50_000
 _MASK = (1 << 64) - 1
 _MIX = (0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53)
 
 
+def _packed(ids: list[int]) -> bytes:
+    return np.array(ids, np.int32).tobytes()
+
+
+class _Words(dict):
+    """Packed ids of the words seen so far; a missing one is encoded when it is asked for."""
+
+    def __init__(self, encode: Callable[[str], list[int]]):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        ids = _packed(self.encode(word))
+        if len(word) <= SHORT_WORD and len(self) < CACHED_WORDS:
+            self[word] = ids
+        return ids
+
+
 class SubwordCodec:
     """Encodes to and decodes from the piece ids of a SentencePiece BPE model with byte fallback."""
 
@@ -62,7 +80,7 @@ class SubwordCodec:
         # No piece reaches from a word into the next, so words can be encoded one by one.
         across = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.pieces)
         self.words = re.compile(r"(?s:.+)" if across else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-        self.cache: dict[tuple[int, str], list[int]] = {}
+        self.cache: dict[int, _Words] = {}
         self._index_pairs()
 
     def _index_pairs(self) -> None:
@@ -84,23 +102,19 @@ class SubwordCodec:
 
         A literal U+2581 in the text, which stands for a space inside pieces, is written as bytes.
         """
+        return self.encode_packed(text, variant).tolist()
+
+    def encode_packed(self, text: str, variant: int = 0) -> np.ndarray:
+        """As ``encode``, but in one array."""
         if not text:
-            return []
-        ids: list[int] = []
-        cache = self.cache
-        for n, part in enumerate((" " + text).split(SPACE)):
-            if n:
-                ids += [self.bytes[b] for b in SPACE.encode()]
-            for word in self.words.findall(part.replace(" ", SPACE)):
-                found = cache.get((variant, word))
-                if found is None:
-                    found = self._merge(word, variant)
-                    if len(word) <= SHORT_WORD:
-                        if len(cache) >= CACHED_WORDS:
-                            cache.clear()
-                        cache[variant, word] = found
-                ids += found
-        return ids
+            return np.zeros(0, np.int32)
+        known = self._known(variant)
+        parts = [b"".join(map(known.__getitem__, self.words.findall(part.replace(" ", SPACE))))
+                 for part in (" " + text).split(SPACE)]
+        return np.frombuffer(_packed([self.bytes[b] for b in SPACE.encode()]).join(parts), np.int32)
+
+    def _known(self, variant: int) -> _Words:
+        return self.cache.setdefault(variant, _Words(lambda word: self._merge(word, variant)))
 
     def prepare(self, texts: list[str], variant: int = 0) -> None:
         """Encode the new short words of many texts at once, which is several times faster than one by one.
@@ -110,15 +124,17 @@ class SubwordCodec:
         if not self.by_pairs:
             return
         new = {w for text in texts for w in self.words.findall(SPACE + text.replace(" ", SPACE)) if len(w) <= SHORT_WORD}
-        words = [w for w in new if (variant, w) not in self.cache]
-        if len(self.cache) + len(words) > CACHED_WORDS:
-            self.cache.clear()
+        known = self._known(variant)
+        words = [w for w in new if w not in known]
+        if len(known) + len(words) > CACHED_WORDS:
+            known.clear()
+            words = list(new)
         for first in range(0, len(words), PREPARED_WORDS):
             part = words[first:first + PREPARED_WORDS]
             for word, ids in zip(part, self._merge_all(part, variant), strict=True):
-                self.cache[variant, word] = ids
+                known[word] = ids
 
-    def _merge_all(self, words: list[str], variant: int) -> list[list[int]]:
+    def _merge_all(self, words: list[str], variant: int) -> list[bytes]:
         sizes = np.array([len(w) for w in words])
         chars = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64)
         slot = np.minimum(np.searchsorted(self._chars, chars), len(self._chars) - 1)
@@ -162,21 +178,13 @@ class SubwordCodec:
                 joined[touched], order[touched] = candidates(touched)
         word, left, right, piece = (np.concatenate(x) for x in zip(*done, strict=True))
         sort = np.argsort(word, kind="stable")
-        bounds = np.searchsorted(word[sort], np.arange(len(words) + 1)).tolist()
-        ids = piece[sort].tolist()
+        bounds = (4 * np.searchsorted(word[sort], np.arange(len(words) + 1))).tolist()
+        ids = piece[sort].astype(np.int32).tobytes()
         out = [ids[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-        for n in set(word[piece < 0].tolist()):  # characters without a piece
-            out[n] = [i for c, i in zip(self._symbols(words[n], out[n]), out[n], strict=True)
-                      for i in ([i] if i >= 0 else [self.bytes[b] for b in c.encode()])]
+        for n in set(word[piece < 0].tolist()):  # some characters have no piece
+            out[n] = _packed(self._merge(words[n], variant))
         return out
 
-    def _symbols(self, word: str, ids: list[int]) -> Iterator[str]:
-        at = 0
-        for n in ids:
-            size = len(self.surface[n].decode()) if n >= 0 else 1
-            yield word[at:at + size]
-            at += size
-
     def _key(self, word: str, variant: int) -> int:
         return ((zlib.crc32(word.encode()) << 20) ^ (self.seed * 0x9E3779B97F4A7C15) ^ (variant * 0xC2B2AE3D27D4EB4F)) & _MASK
 
@@ -248,10 +256,10 @@ def encode_texts(docs: DataFrame, model_file: str | None = None, dropout: float
             for variant in set(variants):
                 codec.prepare([t for t, v in zip(texts, variants, strict=True) if t and v == variant], variant)
             for text, variant in zip(texts, variants, strict=True):
-                found = codec.encode(text or "", variant)
-                ids.append(np.array(found, np.int32))
+                found = codec.encode_packed(text or "", variant)
+                ids.append(found)
                 sizes.append(len(found))
-                same.append(codec.decode(found) == (text or ""))
+                same.append(codec.decode(found.tolist()) == (text or ""))
             missing = batch.column("text").is_null().to_numpy(False)
             offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), mask=np.append(missing, False))
             yield pa.RecordBatch.from_arrays(
