@@ -44,6 +44,21 @@ def top_symbols(routed: DataFrame, k: int = 5) -> DataFrame:
             .select("exchange", "rank", "symbol", "n_trades", "n_purchases", "n_sales"))
 
 
+def exchange_share(routed: DataFrame) -> DataFrame:
+    """Per exchange: sales, purchases, and their shares of all sales and purchases.
+
+    A share is NULL when there is nothing to share. Totals are one row, summed from the counts.
+    """
+    counts = routed.groupBy("exchange").agg(
+        F.count_if(F.col("operation") == SALE).alias("n_sales"),
+        F.count_if(F.col("operation") == PURCHASE).alias("n_purchases"))
+    totals = counts.agg(F.sum("n_sales").alias("sales"), F.sum("n_purchases").alias("purchases"))
+    return counts.crossJoin(F.broadcast(totals)).select(
+        "exchange", "n_sales", "n_purchases",
+        F.try_divide("n_sales", "sales").alias("sales_share"),
+        F.try_divide("n_purchases", "purchases").alias("purchases_share"))
+
+
 def symbol_price_stats(routed: DataFrame) -> DataFrame:
     """Per symbol: trade count, mean and sample standard deviation of price."""
     return (

@@ -77,6 +77,12 @@ def gold_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.gold_by_region(analytics.enrich(silver, t.regions()))
 
 
+def gold_exchange_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each exchange's share of all sales and of all purchases, to watch how they concentrate."""
+    t = _tables(spark, tables_dir)
+    return analytics.exchange_share(layers.routed(keyed.bronze(t.messages(), t.base())))
+
+
 def trade_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next-day trade count per exchange and side, extrapolated from the daily trend."""
     return analytics.volume_forecast(daily_trend(spark, tables_dir))

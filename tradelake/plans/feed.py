@@ -154,9 +154,10 @@ def stream_event_time_windows(spark: SparkSession, tables_dir: str, window_secon
 
 
 def late_drops_per_batch(spark: SparkSession, tables_dir: str, delay_seconds: int = 600) -> DataFrame:
-    """Per batch: messages the watermark drops as late."""
+    """Per batch with timed messages: its watermark, those messages, and how many it drops as late."""
     rows = watermarked(_timed(spark, tables_dir), delay_seconds)
-    return rows.groupBy("batch_id").agg(F.count_if("late").alias("n_late_dropped"))
+    return rows.groupBy("batch_id").agg(
+        F.first("watermark").alias("watermark"), F.count(F.lit(1)).alias("n_messages"), F.count_if("late").alias("n_dropped"))
 
 
 def stream_symbol_bursts(spark: SparkSession, tables_dir: str, min_trades: int = 20) -> DataFrame:
