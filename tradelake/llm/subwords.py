@@ -31,7 +31,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 CACHED_WORDS = 150_000
 SHORT_WORD = 64
-PREPARED_WORDS = 50_000
+PREPARED_WORDS = 20_000
 _MASK = (1 << 64) - 1
 _MIX = (0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53)
 
