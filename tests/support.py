@@ -25,11 +25,15 @@ def data_dir(name: str) -> str:
 
 
 def duckdb_result(tables_dir: str, name: str) -> pd.DataFrame:
+    return duckdb_rows(tables_dir, reference_sql(name))
+
+
+def duckdb_rows(tables_dir: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
-    return con.execute(reference_sql(name)).df()
+    return con.execute(sql).df()
 
 
 def _cell(v):

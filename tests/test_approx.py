@@ -1,6 +1,7 @@
 """Estimates within their stated error, repeatable samples, and the learned anomaly model."""
 
 import math
+from datetime import date, timedelta
 
 from pyspark.sql import functions as F
 
@@ -94,9 +95,20 @@ def test_anomaly_model_finds_injected_outliers(spark):
     assert scored == truth
 
 
-def test_forecast_is_non_negative_and_one_day_ahead(spark):
-    rows = reports.trade_volume_forecast(spark, data_dir("sf0.01")).collect()
-    assert rows
-    for r in rows:
-        assert r.forecast_count >= 0
-        assert (r.forecast_day - r.last_day).days == 1
+def test_forecast_carries_the_line_on_and_leaves_out_the_running_day(spark):
+    # Made-up counts: 10, 20 .. 140 trades on 14 days, then a running day with a single trade.
+    days = [(date(2025, 3, 1) + timedelta(i), 10 * (i + 1)) for i in range(14)] + [(date(2025, 3, 15), 1)]
+    rows = [("X", "sale", day, n) for day, n in days]
+    rows += [("Y", "sale", date(2025, 3, 14), 14), ("Z", "sale", date(2024, 1, 1), 5)]
+    trend = spark.createDataFrame(rows, "exchange string, side string, day date, n_trades long")
+    got = {r.exchange: r for r in analytics.volume_forecast(trend, F.lit(date(2025, 3, 15))).collect()}
+    assert {r.forecast_day for r in got.values()} == {date(2025, 3, 15)}
+    assert math.isclose(got["X"].forecast_count, 150) and math.isclose(got["X"].trend_slope, 10)
+    assert math.isclose(got["X"].trailing_mean_count, 110)
+    assert math.isclose(got["Y"].trailing_mean_count, 2) and math.isclose(got["Y"].forecast_count, 4)
+    assert got["Z"].forecast_count == 0
+
+
+def test_all_groups_are_forecast_for_the_same_day(spark):
+    rows = reports.trade_volume_forecast(spark, data_dir("sf0.001")).collect()
+    assert rows and len({r.forecast_day for r in rows}) == 1

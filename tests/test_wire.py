@@ -85,3 +85,11 @@ def test_feed_schema_inference(spark):
     got = {r.field: (r.data_type, r.n_present) for r in infer_feed_schema(df).collect()}
     assert got == {"a": ("bigint", 2), "b": ("double", 2), "c": ("string", 2),
                    "d": ("string", 1), "e": ("string", 2)}
+
+
+def test_schema_tells_whole_numbers_by_how_they_are_written(spark):
+    bodies = ['{"a": 1, "b": 100.0, "c": 1e2, "d": 123456789012345678901234567890123456789012, "e": "1", "f": null}',
+              '{"a": -7, "b": 1, "c": 1, "d": 1, "e": 1}']
+    got = infer_feed_schema(messages(spark, [(i, 0, v) for i, v in enumerate(bodies)])).collect()
+    assert {r.field: r.data_type for r in got} == {
+        "a": "bigint", "b": "double", "c": "double", "d": "bigint", "e": "string", "f": "string"}

@@ -265,10 +265,9 @@ def heavy_symbols(decoded: DataFrame, min_share: float = 0.01) -> DataFrame:
     Counting per symbol is a partially aggregated group-by, so the shares are exact and the
     hot ticker is reduced map-side; only symbols at or above the threshold are returned.
     """
-    per_symbol = (decoded.where(~F.col("is_corrupt") & F.col("symbol").isNotNull())
-                  .groupBy("symbol").agg(F.count(F.lit(1)).alias("n")))
-    # One row per symbol: the total runs over a table bounded by the number of symbols.
-    share = F.col("n") / F.sum("n").over(Window.partitionBy())
+    named = decoded.where(~F.col("is_corrupt") & F.col("symbol").isNotNull())
+    per_symbol = named.groupBy("symbol").agg(F.count(F.lit(1)).alias("n"))
+    share = F.col("n") / named.agg(F.count(F.lit(1))).scalar()
     return per_symbol.select("symbol", share.alias("share_est")).where(F.col("share_est") >= min_share)
 
 
@@ -293,30 +292,31 @@ def stratified_sample(bronze: DataFrame, fraction: float = 0.01, seed: int = 42)
     return bronze.where(u < F.lit(fraction)).select(*BRONZE_COLUMNS)
 
 
-def volume_forecast(trend: DataFrame, history_days: int = 14) -> DataFrame:
-    """Next-day trade count per exchange and side from the daily trend.
+def volume_forecast(trend: DataFrame, forecast_day: Column, history_days: int = 14) -> DataFrame:
+    """Trades per exchange and side on ``forecast_day``, from the daily counts before it.
 
-    Fits a least-squares line to the daily counts of the last ``history_days`` active days of
-    each group (``regr_slope`` / ``regr_intercept``) and extrapolates one day past the last
-    day; the forecast is never negative. The seven-day trailing mean is reported alongside.
+    A least-squares line through the last ``history_days`` days is carried on by one day; the
+    forecast is never negative. Days without trades count as 0. ``forecast_day`` and anything after
+    it is left out, since a day that still runs would look like a fall. The mean of the last seven
+    days is reported alongside.
     """
-    ranked = trend.withColumn(
-        "recency", F.row_number().over(Window.partitionBy("exchange", "side").orderBy(F.desc("day"))))
-    recent = ranked.where(F.col("recency") <= history_days)
-    x = F.unix_date("day").cast("double")
-    fit = recent.groupBy("exchange", "side").agg(
-        F.max("day").alias("last_day"),
-        F.max_by("trailing_mean_count", "day").alias("trailing_mean_count"),
-        F.regr_slope(F.col("n_trades").cast("double"), x).alias("slope"),
-        F.regr_intercept(F.col("n_trades").cast("double"), x).alias("intercept"),
-        F.count(F.lit(1)).alias("n_days"),
+    n = history_days
+    place = F.lit(n + 1) - F.datediff("forecast_day", "day")  # 1 for the oldest day, n for the newest
+    dated = trend.withColumn("forecast_day", forecast_day).withColumn("place", place)
+
+    def total(value: Column, since: int) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("place").between(since, n), value)), F.lit(0)).cast("double")
+
+    sums = dated.groupBy("exchange", "side", "forecast_day").agg(
+        total(F.col("n_trades"), 1).alias("trades"),
+        total(F.col("n_trades") * F.col("place"), 1).alias("placed"),
+        (total(F.col("n_trades"), n - 6) / 7).alias("trailing_mean_count"),
     )
-    next_day = F.date_add("last_day", 1)
-    linear = F.col("intercept") + F.col("slope") * F.unix_date(next_day).cast("double")
-    forecast = F.greatest(F.lit(0.0), F.coalesce(linear, F.col("trailing_mean_count")))
-    return fit.select("exchange", "side", "last_day", next_day.alias("forecast_day"), "n_days",
-                      "trailing_mean_count", F.coalesce("slope", F.lit(0.0)).alias("trend_slope"),
-                      forecast.alias("forecast_count"))
+    # Days without trades add nothing to these sums, so the line needs no rows for them.
+    slope = (F.col("placed") - F.col("trades") * (n + 1) / 2) / (n * (n * n - 1) / 12)
+    forecast = F.col("trades") / n + slope * (n + 1) / 2
+    return sums.select("exchange", "side", "forecast_day", "trailing_mean_count", slope.alias("trend_slope"),
+                       F.greatest(F.lit(0.0), forecast).alias("forecast_count"))
 
 
 def price_profile(history: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -6,7 +6,7 @@ says otherwise, and text is compared exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.functions.wire import (
@@ -94,7 +94,10 @@ def schema_drift(messages: DataFrame) -> DataFrame:
 
 
 def field_quality_profile(messages: DataFrame) -> DataFrame:
-    """Per wire field over non-corrupt messages: absent, null, invalid, valid and distinct counts."""
+    """Per wire field over non-corrupt messages: absent, null, invalid, valid and distinct counts.
+
+    All eight fields are listed, also when no message is valid.
+    """
     staged = messages.select(wire_fields("value").alias("_wire"), _object_map().alias("_obj"))
     is_corrupt, fields = typed_fields(F.col("_wire"))
     obj = F.col("_obj")
@@ -107,10 +110,12 @@ def field_quality_profile(messages: DataFrame) -> DataFrame:
         per_field.append(F.struct(F.lit(name).alias("field"), status.alias("status"),
                                   decoded.cast("string").alias("value")))
     exploded = staged.where(~is_corrupt).select(F.explode(F.array(*per_field)).alias("f")).select("f.*")
-    return exploded.groupBy("field").agg(
+    counts = exploded.groupBy("field").agg(
         *[F.count_if(F.col("status") == s).alias(f"n_{s}") for s in ("absent", "null", "invalid", "valid")],
         F.count_distinct("value").alias("n_distinct"),
     )
+    names = messages.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, WIRE_FIELDS))).alias("field"))
+    return names.join(counts, "field", "left").fillna(0)
 
 
 def text_variants(decoded: DataFrame, base: DataFrame) -> DataFrame:
@@ -159,8 +164,7 @@ def message_key_distribution(messages: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("long").alias("total_bytes"),
         F.count_distinct("batch_id").alias("n_batches"),
     )
-    # One row per key: the total runs over a table bounded by the number of keys.
-    total = F.sum("n_messages").over(Window.partitionBy())
+    total = messages.agg(F.count(F.lit(1))).scalar()
     return per_key.select("key", "n_messages", "total_bytes",
                           (F.col("n_messages") / total).alias("share"), "n_batches")
 

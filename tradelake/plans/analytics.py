@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradelake.operators import analytics
-from tradelake.plans.bronze import _tables, final_bronze, routed_trades
+from tradelake.plans.bronze import _tables, routed_trades
 from tradelake.operators import keyed, layers
 
 
@@ -84,19 +85,24 @@ def gold_exchange_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trade_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Next-day trade count per exchange and side, extrapolated from the daily trend."""
-    return analytics.volume_forecast(daily_trend(spark, tables_dir))
+    """Trade count per exchange and side for the day on which the feed's last message arrived.
+
+    That day is not over yet, so it is forecast from the full days before it.
+    """
+    today = _tables(spark, tables_dir).messages().agg(F.max(F.to_date("arrived_at"))).scalar()
+    return analytics.volume_forecast(daily_trend(spark, tables_dir), today)
 
 
 def price_anomaly_model(spark: SparkSession, tables_dir: str, threshold: float = 3.5) -> DataFrame:
-    """Score each bronze trade against its symbol's learned normal price.
+    """Score each trade that the stream brought against its symbol's learned normal price.
 
     The profile (median and median absolute deviation per symbol) is learned from the
-    starting table, the trades as they stood before the stream; the final routed bronze rows
-    are then scored with a robust z-score.
+    starting table, the trades as they stood before the stream. Rows that still come from that
+    table are history, not new trades, and get no score.
     """
     t = _tables(spark, tables_dir)
     profile = analytics.price_profile(t.base())
-    trades = layers.routed(final_bronze(spark, tables_dir)).select(
+    streamed = keyed.bronze_state(t.messages(), t.base()).where(F.col("batch_id") > keyed.BASE_BATCH)
+    trades = layers.routed(keyed.bronze_rows(streamed)).select(
         "operation_id", "symbol", "timestamp", "exchange", "price")
     return analytics.score_price_anomalies(trades, profile, threshold)

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tradelake.schema import BRONZE_SCHEMA, GOLD_SCHEMA, ddl_columns
+from tradelake.schema import BRONZE_SCHEMA, GOLD_SCHEMA, conform, ddl_columns
 
 BRONZE_TABLE = "financial_transactions"
 SALES_TABLE = "financial_transactions_sales"
@@ -46,13 +46,17 @@ class LayerCatalog:
     """The bronze, silver and gold databases of one deployment.
 
     ``prefix`` names the databases (``<prefix>_bronze`` and so on) and ``root`` is the
-    storage folder under which each database keeps its tables.
+    storage folder under which each database keeps its tables. Silver and gold use the same two
+    table names.
     """
 
     spark: SparkSession
     root: str
     prefix: str = "trades"
     partition_column: str = "exchange"
+    bronze_table: str = BRONZE_TABLE
+    sales_table: str = SALES_TABLE
+    purchases_table: str = PURCHASES_TABLE
 
     def database(self, layer: str) -> str:
         return f"{self.prefix}_{layer}"
@@ -83,22 +87,22 @@ class LayerCatalog:
 
     def create_silver_tables(self) -> tuple[str, str]:
         self.create_databases()
-        return (self.create_table("silver", SALES_TABLE, BRONZE_SCHEMA),
-                self.create_table("silver", PURCHASES_TABLE, BRONZE_SCHEMA))
+        return (self.create_table("silver", self.sales_table, BRONZE_SCHEMA),
+                self.create_table("silver", self.purchases_table, BRONZE_SCHEMA))
 
     def create_gold_tables(self) -> tuple[str, str]:
         self.create_databases()
-        return (self.create_table("gold", SALES_TABLE, GOLD_SCHEMA),
-                self.create_table("gold", PURCHASES_TABLE, GOLD_SCHEMA))
+        return (self.create_table("gold", self.sales_table, GOLD_SCHEMA),
+                self.create_table("gold", self.purchases_table, GOLD_SCHEMA))
 
     def create_bronze_table(self) -> str:
         self.create_databases()
-        return self.create_table("bronze", BRONZE_TABLE, BRONZE_SCHEMA)
+        return self.create_table("bronze", self.bronze_table, BRONZE_SCHEMA)
 
     def _insert(self, df: DataFrame, name: str, overwrite: bool, mode: str = "static") -> None:
-        order = self.spark.table(name).columns
+        conformed = conform(df, self.spark.table(name).schema)
         with overwrite_mode(self.spark, mode):
-            df.select(*order).write.insertInto(name, overwrite=overwrite)
+            conformed.write.insertInto(name, overwrite=overwrite)
 
     def overwrite(self, df: DataFrame, name: str) -> None:
         """Replace the whole content of a table (static overwrite)."""

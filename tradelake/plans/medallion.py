@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tradelake.functions.wire import encode_wire_json
 from tradelake.operators import keyed, layers
 from tradelake.plans.bronze import _tables
-from tradelake.plans.catalog import BRONZE_TABLE, PURCHASES_TABLE, SALES_TABLE, LayerCatalog
+from tradelake.plans.catalog import LayerCatalog
 from tradelake.plans.store import BronzeStore
 from tradelake.schema import BRONZE_SCHEMA, GOLD_SCHEMA, PURCHASE, SALE
 from tradelake.session import new_name, new_work_dir
@@ -223,18 +223,18 @@ def publish_keyed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bronze_compaction(spark: SparkSession, tables_dir: str, fold_through: int = 863) -> DataFrame:
     """Bronze read after folding the batches up to ``fold_through`` into a new base.
 
-    The store is filled with one change set per delivery batch range, compacted into a new
-    folder, and read back; the result equals bronze over the whole feed.
+    The store is filled with two change sets, the first is folded into a new base, and bronze is
+    read back from a store opened anew; the result equals bronze over the whole feed.
     """
     t = _tables(spark, tables_dir)
     root = new_work_dir(spark, "compaction")
-    store = BronzeStore(spark, f"{root}/base-0", f"{root}/changes")
+    store = BronzeStore(spark, root)
     store.initialize(t.base())
     kept = keyed.latest_per_key_in_batch(keyed.message_versions(t.messages()))
     store.write_changes(kept.where(F.col("batch_id") <= fold_through), 0)
     store.write_changes(kept.where(F.col("batch_id") > fold_through), 1)
-    compacted = store.compact(fold_through, f"{root}/base-1")
-    return compacted.read()
+    store.compact(0)
+    return BronzeStore(spark, root).read()
 
 
 def silver_incremental(spark: SparkSession, tables_dir: str,
@@ -288,5 +288,3 @@ FROM gold_sales s
 FULL OUTER JOIN gold_purchases p ON s.exchange <=> p.exchange
 LEFT JOIN exchange_regions r ON r.exchange = coalesce(s.exchange, p.exchange)
 """
-
-__all__ = ["BRONZE_TABLE", "PURCHASES_TABLE", "SALES_TABLE"]

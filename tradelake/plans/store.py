@@ -1,26 +1,27 @@
 """Bronze on plain Parquet: a base table plus one change set per micro-batch, folded on read.
 
 Parquet has no ``MERGE``, and overwriting a table while reading it fails (or, for a path,
-deletes the data first). So bronze is kept as ordinary files and queries:
-
-- ``base``: the table as it stood when this store was started or last compacted, as versions
-  (bronze columns plus ``batch_id`` and ``seq``), partitioned by exchange.
-- ``changes``: per streaming micro-batch ``epoch``, the kept row of each delivery batch and
-  key, under ``epoch=<n>/exchange=<x>``. A micro-batch overwrites only its own ``epoch``
-  folder, so replaying it after a failure is idempotent, and a write costs the size of the
-  batch, not of the table.
-- Reading bronze folds base and changes with :func:`tradelake.operators.keyed.fold_versions`.
-  The fold does not depend on how versions are split across micro-batches or on their order.
-- Compaction folds the base and the changes up to a batch into a *new* base folder, never the
-  one being read; later changes stay readable on top of it. History older than the new base
-  is given up.
+deletes the data first). So bronze is kept as ordinary files and queries, under one root folder:
+
+- ``bases/upto.<epoch>.<run>``: bronze as versions (bronze columns plus ``batch_id`` and ``seq``)
+  with every micro-batch up to ``epoch`` folded in; -1 is the table as it stood before the stream.
+  The finished base with the highest epoch is the one that counts, so a store that is opened
+  again continues where it was.
+- ``changes/epoch=<n>``: per micro-batch, the kept row of each delivery batch and key. A
+  micro-batch overwrites only its own folder, so replaying it after a failure is idempotent, and
+  a write costs the size of the batch, not of the table.
+- Reading bronze folds the base and the later change sets with
+  :func:`tradelake.operators.keyed.fold_versions`. Folded change sets are not opened.
+- Compaction writes a new base and never touches the one being read. History older than the new
+  base is given up.
 
 One writer per store is assumed: a concurrent reader can see a partially written change set.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,19 +30,19 @@ from pyspark.sql import types as T
 from tradelake.operators import keyed
 from tradelake.schema import VERSION_SCHEMA
 
+NOTHING_FOLDED = -1
 CHANGE_SCHEMA = T.StructType(list(VERSION_SCHEMA.fields) + [T.StructField("epoch", T.LongType())])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system Spark can reach."""
-    return _exists(spark, path)
+    files, hadoop_path = _file_system(spark, path)
+    return files.exists(hadoop_path)
 
 
 @dataclass(frozen=True)
@@ -49,60 +50,82 @@ class BronzeStore:
     """Bronze kept as a base plus change sets; see the module docstring."""
 
     spark: SparkSession
-    base_path: str
-    changes_path: str
-    folded_through: int = keyed.BASE_BATCH
+    root: str
     partition_column: str = "exchange"
 
+    @property
+    def changes_path(self) -> str:
+        return f"{self.root.rstrip('/')}/changes"
+
+    def _newest_base(self) -> tuple[int, str] | None:
+        """The last folded epoch and the folder of the newest base that was written to its end."""
+        files, bases = _file_system(self.spark, f"{self.root.rstrip('/')}/bases")
+        if not files.exists(bases):
+            return None
+        found = [s.getPath().toString() for s in files.listStatus(bases)]
+        finished = [(int(path.rsplit("/", 1)[1].split(".")[1]), path) for path in found
+                    if path_exists(self.spark, f"{path}/_SUCCESS")]
+        return max(finished, default=None)
+
+    def _write_base(self, versions: DataFrame, epoch: int) -> None:
+        path = f"{self.root.rstrip('/')}/bases/upto.{epoch}.{uuid.uuid4().hex[:8]}"
+        versions.write.partitionBy(self.partition_column).parquet(path)
+
     def initialize(self, base_rows: DataFrame) -> None:
         """Write the starting table as the base unless a base already exists."""
-        if self.has_base():
-            return
-        keyed.base_versions(base_rows).write.mode("errorifexists").partitionBy(
-            self.partition_column).parquet(self.base_path)
+        if not self.has_base():
+            self._write_base(keyed.base_versions(base_rows), NOTHING_FOLDED)
 
     def has_base(self) -> bool:
-        return _exists(self.spark, self.base_path)
+        return self._newest_base() is not None
 
     def has_changes(self) -> bool:
-        return _exists(self.spark, self.changes_path)
+        return path_exists(self.spark, self.changes_path)
+
+    def folded_through(self) -> int:
+        """The last micro-batch that is part of the base, or -1."""
+        newest = self._newest_base()
+        return newest[0] if newest else NOTHING_FOLDED
 
     def write_changes(self, kept: DataFrame, epoch: int) -> None:
         """Replace the change set of micro-batch ``epoch`` (kept rows with version columns)."""
         (kept.select(*keyed.VERSION_COLUMNS).write.mode("overwrite")
          .partitionBy(self.partition_column).parquet(f"{self.changes_path}/epoch={epoch}"))
 
-    def base(self) -> DataFrame:
-        return self.spark.read.schema(VERSION_SCHEMA).parquet(self.base_path).select(
-            *keyed.VERSION_COLUMNS)
-
     def changes(self) -> DataFrame:
         if not self.has_changes():
             return self.spark.createDataFrame([], CHANGE_SCHEMA)
         return self.spark.read.schema(CHANGE_SCHEMA).parquet(self.changes_path)
 
-    def versions(self, as_of: int | None = None) -> DataFrame:
-        changes = self.changes().where(F.col("batch_id") > F.lit(self.folded_through))
+    def _versions(self, through: int | None = None, as_of: int | None = None) -> DataFrame:
+        newest = self._newest_base()
+        if newest is None:
+            raise ValueError(f"{self.root} holds no bronze table yet")
+        folded, path = newest
+        base = self.spark.read.schema(VERSION_SCHEMA).parquet(path)
+        changes = self.changes().where(F.col("epoch") > folded)
+        if through is not None:
+            changes = changes.where(F.col("epoch") <= through)
         if as_of is not None:
-            if as_of < self.folded_through:
-                raise ValueError(f"history before batch {self.folded_through} was compacted away")
-            changes = changes.where(F.col("batch_id") <= F.lit(as_of))
-        return keyed.as_base(self.base()).unionByName(keyed.as_changes(changes))
+            if folded > NOTHING_FOLDED and (base.agg(F.max("batch_id")).first()[0] or 0) > as_of:
+                raise ValueError(f"batches after {as_of} are folded into the base already")
+            changes = changes.where(F.col("batch_id") <= as_of)
+        # A batch adds one row without a key, also when a part of the batch arrives after its folding.
+        open_batch = F.col("operation_id").isNull() & (F.col("batch_id") > keyed.BASE_BATCH)
+        return (keyed.as_base(base).withColumn("in_base", ~open_batch)
+                .unionByName(keyed.as_changes(changes)))
 
     def state(self, precedence: str = keyed.ARRIVAL, as_of: int | None = None) -> DataFrame:
         """Folded bronze with version columns."""
-        return keyed.fold_versions(self.versions(as_of), precedence)
+        if precedence != keyed.ARRIVAL and self.folded_through() > NOTHING_FOLDED:
+            raise ValueError("a compacted store keeps only the versions that won by arrival")
+        return keyed.fold_versions(self._versions(as_of=as_of), precedence)
 
     def read(self, precedence: str = keyed.ARRIVAL, as_of: int | None = None) -> DataFrame:
         """Bronze rows: the eight bronze columns."""
         return keyed.bronze_rows(self.state(precedence, as_of))
 
-    def compact(self, fold_through: int, new_base_path: str) -> BronzeStore:
-        """Fold base and changes up to ``fold_through`` into a new base at ``new_base_path``."""
-        if new_base_path.rstrip("/") == self.base_path.rstrip("/"):
-            raise ValueError("the new base must not overwrite the base being read")
-        if _exists(self.spark, new_base_path):
-            raise ValueError(f"{new_base_path} already exists")
-        folded = self.state(as_of=fold_through)
-        folded.write.mode("errorifexists").partitionBy(self.partition_column).parquet(new_base_path)
-        return replace(self, base_path=new_base_path, folded_through=fold_through)
+    def compact(self, through: int) -> None:
+        """Fold the micro-batches up to ``through`` into a new base, unless they are folded already."""
+        if through > self.folded_through():
+            self._write_base(keyed.fold_versions(self._versions(through)), through)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -67,44 +67,19 @@ class SchemaMismatchError(ValueError):
     """A DataFrame cannot be conformed to a target schema."""
 
 
-def conform(df: DataFrame, schema: T.StructType, strict: bool = True) -> DataFrame:
+def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Return ``df`` with exactly the columns of ``schema``, in its order and types.
 
-    Extra columns are dropped. A missing target column raises ``SchemaMismatchError`` at plan
-    time, before anything is written. With ``strict=True`` a column whose type differs and
-    cannot be cast safely (a string to a number, for instance) also raises; with
-    ``strict=False`` such columns are cast with ``try_cast`` and become NULL where they do
-    not fit.
+    Extra columns are dropped. A column of another type is cast, and values that do not fit become
+    NULL. A missing column raises ``SchemaMismatchError`` before anything is written.
     """
     present = {f.name: f.dataType for f in df.schema.fields}
     missing = [f.name for f in schema.fields if f.name not in present]
     if missing:
         raise SchemaMismatchError(f"missing target columns: {', '.join(missing)}")
-    cols: list[Column] = []
-    for field in schema.fields:
-        source_type = present[field.name]
-        if source_type == field.dataType:
-            cols.append(F.col(field.name))
-        elif strict and not _widens(source_type, field.dataType):
-            raise SchemaMismatchError(
-                f"column {field.name} is {source_type.simpleString()}, "
-                f"target is {field.dataType.simpleString()}"
-            )
-        else:
-            cols.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
-    return df.select(*cols)
-
-
-def _widens(source: T.DataType, target: T.DataType) -> bool:
-    numeric = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
-               T.DecimalType)
-    if isinstance(source, T.NullType):
-        return True
-    if isinstance(source, numeric) and isinstance(target, (T.DoubleType, T.LongType)):
-        return True
-    if isinstance(source, T.TimestampNTZType) and isinstance(target, T.TimestampType):
-        return True
-    return False
+    return df.select(*[
+        F.col(f.name) if present[f.name] == f.dataType else F.col(f.name).try_cast(f.dataType).alias(f.name)
+        for f in schema.fields])
 
 
 def ddl_columns(schema: T.StructType) -> str:

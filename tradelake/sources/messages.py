@@ -24,21 +24,23 @@ def feed_fields(messages: DataFrame, keep: tuple[str, ...] = ("seq",)) -> DataFr
     """One row per top-level field of every message that is one JSON object.
 
     Columns: the ``keep`` columns, ``field`` (exact name), ``is_null`` (present as JSON null)
-    and ``json_type``: 'bigint' for a whole number, 'double' for another number, 'string'
-    for text and other values, 'null' for JSON null.
+    and ``json_type``: 'bigint' for a number written without fraction and exponent, 'double' for
+    another number, 'string' for text and other values, 'null' for JSON null.
     """
     obj = F.try_variant_get(parsed_json("value"), "$", "map<string,variant>")
     exploded = (
         messages.where(is_one_object("value"))
-        .select(*[F.col(c) for c in keep], F.explode(obj).alias("field", "v"))
+        .select(*[F.col(c) for c in keep], F.from_json("value", "map<string,string>").alias("written"),
+                F.explode(obj).alias("field", "v"))
     )
     kind = F.schema_of_variant(F.col("v"))
+    is_number = kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE") | kind.startswith("DECIMAL")
     json_type = (
         F.when(F.is_variant_null(F.col("v")), F.lit("null"))
-        .when(kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT") | kind.rlike(r"^DECIMAL\(\d+,0\)$"),
-              F.lit("bigint"))
-        .when((kind == "DOUBLE") | (kind == "FLOAT") | kind.startswith("DECIMAL"), F.lit("double"))
-        .otherwise(F.lit("string"))
+        .when(~is_number, F.lit("string"))
+        # A variant forgets how a number was written: 100.0 becomes 100.
+        .when(F.try_element_at("written", F.col("field")).rlike(r"\A-?[0-9]+\z"), F.lit("bigint"))
+        .otherwise(F.lit("double"))
     )
     return exploded.select(*[F.col(c) for c in keep], "field",
                            F.is_variant_null(F.col("v")).alias("is_null"),
@@ -71,7 +73,3 @@ def infer_feed_schema(messages: DataFrame) -> DataFrame:
             "n_present",
         )
     )
-
-
-def wire_field_names() -> tuple[str, ...]:
-    return WIRE_FIELDS

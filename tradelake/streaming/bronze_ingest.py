@@ -7,10 +7,15 @@ batch replayed after a failure between write and commit changes nothing. Errors
 out of the batch function, which fails the query; on restart the uncommitted batch is replayed
 from the checkpoint.
 
+With ``cleanse``, only valid trades reach bronze; the rejected messages go to a quarantine table
+with their reason. With ``compact_every``, earlier change sets are folded into a new base after
+every so many micro-batches, so reads stay cheap.
+
 Run it as a module::
 
     python -m tradelake.streaming.bronze_ingest --landing DIR --bronze DIR \
-        --checkpoint DIR [--base-table PATH] [--trigger "100 seconds" | --available-now]
+        --checkpoint DIR [--base-table PATH] [--trigger "100 seconds" | --available-now] \
+        [--cleanse] [--compact-every N]
 """
 
 from __future__ import annotations
@@ -42,17 +47,21 @@ class IngestConfig:
     trigger: str | None = DEFAULT_TRIGGER
     start_at: str | None = None
     max_files_per_trigger: int | None = None
+    cleanse: bool = False
+    compact_every: int | None = None
 
     @property
     def metrics_dir(self) -> str:
         return f"{self.bronze_dir.rstrip('/')}/batch_metrics"
 
+    @property
+    def quarantine_dir(self) -> str:
+        return f"{self.bronze_dir.rstrip('/')}/quarantine"
+
 
 def bronze_store(spark: SparkSession, config: IngestConfig) -> BronzeStore:
-    """The bronze store of a job: ``base`` and ``changes`` under the bronze folder."""
-    root = config.bronze_dir.rstrip("/")
-    return BronzeStore(spark, f"{root}/base", f"{root}/changes",
-                       partition_column=config.partition_key)
+    """The bronze store of a job, in its bronze folder."""
+    return BronzeStore(spark, config.bronze_dir, config.partition_key)
 
 
 class BronzeIngest:
@@ -88,10 +97,17 @@ class BronzeIngest:
             decoded = decode_messages(batch, keep=("seq", "batch_id"))
             metrics = quality.batch_quality_counts(decoded)
             metrics.write.mode("overwrite").parquet(f"{self.config.metrics_dir}/epoch={epoch}")
-            versions = decoded.where(~F.col("is_corrupt")).select(*keyed.VERSION_COLUMNS)
+            accepted = decoded.where(~F.col("is_corrupt"))
+            if self.config.cleanse:
+                accepted, rejected = quality.quarantine(decoded)
+                rejected.write.mode("overwrite").parquet(f"{self.config.quarantine_dir}/epoch={epoch}")
+            versions = accepted.select(*keyed.VERSION_COLUMNS)
             self.store.write_changes(keyed.latest_per_key_in_batch(versions), epoch)
         finally:
             batch.unpersist()
+        # This micro-batch may still be replayed, so only the ones before it are folded.
+        if self.config.compact_every and epoch and epoch % self.config.compact_every == 0:
+            self.store.compact(epoch - 1)
 
     def start(self, available_now: bool = False):
         """Start the stream on the configured trigger, or once over all landed data."""
@@ -116,6 +132,10 @@ class BronzeIngest:
         return m.groupBy("batch_id").agg(*[F.sum(c).cast("long").alias(c) for c in
                                            ("n_messages", "n_corrupt", "n_null_key")])
 
+    def quarantined(self) -> DataFrame:
+        """The rejected messages as decoded, each with its ``reason``."""
+        return self.spark.read.parquet(self.config.quarantine_dir).drop("epoch")
+
     def bronze(self) -> DataFrame:
         return self.store.read()
 
@@ -131,13 +151,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--trigger", default=DEFAULT_TRIGGER)
     parser.add_argument("--available-now", action="store_true")
     parser.add_argument("--start-at")
+    parser.add_argument("--cleanse", action="store_true", help="keep rejected messages out of bronze")
+    parser.add_argument("--compact-every", type=int, help="micro-batches between two compactions")
     args = parser.parse_args(argv)
     from tradelake.session import build_session
 
     spark = build_session("bronze_ingest")
     config = IngestConfig(args.landing, args.bronze, args.checkpoint, args.primary_key,
                           args.partition_key, None if args.available_now else args.trigger,
-                          args.start_at)
+                          args.start_at, cleanse=args.cleanse, compact_every=args.compact_every)
     job = BronzeIngest(spark, config)
     job.prepare(spark.read.parquet(args.base_table) if args.base_table else None)
     job.start().awaitTermination()
