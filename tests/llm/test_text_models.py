@@ -88,3 +88,14 @@ def test_leaks_with_other_numbers_are_found(spark, prose, odd_documents):
     assert got[0, 9] == 0 and got[1, 9] > 0
     assert decontamination.benchmark_leaks(odd_documents, items).count() == 0
     assert decontamination.benchmark_leaks(docs, items.limit(0)).count() == 0
+
+
+def test_labelled_sample_takes_each_text_once_and_keeps_its_bound(spark, prose, odd_documents):
+    docs = spark.createDataFrame([(n, prose(20, n // 2)) for n in range(2000)], "doc_id long, text string")
+    labels = spark.createDataFrame([(n, 0) for n in range(2000)], "doc_id long, toxic int")
+    whole = [r.text for r in toxicity.labelled_sample(docs, labels).collect()]
+    assert len(whole) == len(set(whole)) == 1000
+    assert 50 < toxicity.labelled_sample(docs, labels, 100).count() < 150
+    odd = toxicity.labelled_sample(odd_documents, labels).select("text").distinct().collect()
+    # The empty and the missing text count as one.
+    assert len(odd) == odd_documents.where("doc_id IS NOT NULL").select("text").distinct().count() - 1

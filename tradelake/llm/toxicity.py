@@ -29,6 +29,8 @@ CONFIDENCE = 2.5
 """Standard errors taken off a word's log-odds, so that rare words never score high."""
 DRIFT = 0.5
 """Taken off every word's score, so that clean text drifts down and segments stay short."""
+TRAINING_ROWS = 100_000
+"""About so many labelled texts, at most, are learned from."""
 CALIBRATION_ROWS = 20_000
 MIN_EXCESS = 0.0
 """Excess over the highest chance score, in natural log units, from which a segment is significant."""
@@ -169,6 +171,20 @@ def train(labelled: DataFrame, calibration_rows: int = CALIBRATION_ROWS) -> Toxi
     return model
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
+    """``text`` and ``toxic`` of about ``rows`` different labelled texts picked by hash, or of all if fewer.
+
+    Only ids and hashes are shuffled to find them, never the texts. Rows without an id have no label.
+    """
+    docs = docs.select("doc_id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("mark"))
+    known = staged(docs.select("doc_id", "mark").join(labels.where("toxic IN (0, 1)"), "doc_id")
+                   .groupBy("mark", "toxic").agg(F.min("doc_id").alias("doc_id")), "known-labels")
+    share = rows / max(1, known.count())
+    # Salted, since the calibration draws from these texts by the plain hash.
+    chosen = known.where(F.pmod(F.xxhash64("mark", F.lit(1)), F.lit(1_000_000)) < F.lit(1e6 * share))
+    return docs.join(F.broadcast(chosen), ["doc_id", "mark"]).select("text", "toxic")
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score whole texts: the id, ``score`` (0 to 1) and ``passages`` (first and last word, score).
 
@@ -193,7 +209,7 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity of every document, learned from four of five folds of the labels."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic").where(~held_out(F.col("doc_id"), 5, 0))
-    model = train(docs.join(labels, "doc_id"))
+    model = train(labelled_sample(docs, labels))
     return score_toxicity(docs, model).select(
         "doc_id", held_out(F.col("doc_id"), 5, 0).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"), "passages")
