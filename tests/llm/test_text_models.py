@@ -90,6 +90,19 @@ def test_leaks_with_other_numbers_are_found(spark, prose, odd_documents):
     assert decontamination.benchmark_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_leaks_are_found_beside_variants_of_the_item(spark, prose):
+    variants = [QUESTION.replace("12", n).replace("3 dollars", f"{n}1 euros") for n in ("47", "58")]
+    uneven = QUESTION.replace("12 bags", "99 bags")
+    texts = [f"{QUESTION} {variants[0]}", f"{variants[0]} {prose(40, 1)}. {variants[1]}", f"{uneven} {QUESTION}",
+             f"{QUESTION} He sells 70 crates of apples for 8 dollars each and 5 bags of pears", f"{uneven} {uneven}",
+             QUESTION.replace("each and", f"each {prose(90, 2)} and")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(9, QUESTION)], "item_id long, text string")
+    got = {r.doc_id: r.changed_values for r in decontamination.benchmark_leaks(docs, items).collect()}
+    assert set(got) == {0, 1, 2, 3, 5}
+    assert got[0] == got[2] == got[3] == 0 and got[1] > 0
+
+
 def test_labelled_sample_takes_each_text_once_and_keeps_its_bound(spark, prose, odd_documents):
     docs = spark.createDataFrame([(n, prose(20, n // 2)) for n in range(2000)], "doc_id long, text string")
     labels = spark.createDataFrame([(n, 0) for n in range(2000)], "doc_id long, toxic int")

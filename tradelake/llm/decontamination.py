@@ -1,8 +1,8 @@
 """Benchmark decontamination that also finds questions with other numbers or names.
 
 Numbers, names and units become typed placeholders, on both sides. Windows of five template words are
-joined by hash. A document holds an item if it has at least three quarters of the item's windows and its
-fillings are consistent: where the item repeats a value, the document repeats one, too.
+joined by hash. A document holds an item if one of its passages, or all of it, has at least three quarters
+of the item's windows and consistent fillings: where the item repeats a value, the passage repeats one, too.
 """
 
 from __future__ import annotations
@@ -92,20 +92,31 @@ def template_windows(column: pa.Array) -> tuple[np.ndarray, ...]:
     return row, at - words[row], mix(total[use]), np.where(code[at] <= UNIT, value[at], np.uint64(0))
 
 
-def _window_rows(batches: Iterator[pa.RecordBatch], allowed: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+def _window_rows(batches: Iterator[pa.RecordBatch], allowed: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         row, position, window, filling = template_windows(batch.column("text"))
-        if allowed is not None:
-            for shift in FILTER_SHIFTS:
-                slot = (window >> np.uint64(shift)) & np.uint64((1 << FILTER_BITS) - 1)
-                hit = (allowed[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63))) & np.uint64(1) > 0
-                row, position, window, filling = row[hit], position[hit], window[hit], filling[hit]
+        for shift in FILTER_SHIFTS:
+            slot = (window >> np.uint64(shift)) & np.uint64((1 << FILTER_BITS) - 1)
+            hit = (allowed[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63))) & np.uint64(1) > 0
+            row, position, window, filling = row[hit], position[hit], window[hit], filling[hit]
         yield pa.RecordBatch.from_arrays(
             [batch.column("id").take(pa.array(row)), batch.column("mark").take(pa.array(row)), pa.array(position),
              pa.array(window.view(np.int64)), pa.array(filling.view(np.int64))],
             ["id", "mark", "position", "window", "filling"])
 
 
+def _item_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every window of each item, with the item's number of windows and the words up to the last one's end."""
+    for batch in slices(batches, "text"):
+        row, position, window, filling = template_windows(batch.column("text"))
+        windows, length = np.bincount(row, minlength=batch.num_rows), np.zeros(batch.num_rows, np.int64)
+        length[row] = position + WINDOW_WORDS  # positions ascend, so the last one stays
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("id").take(pa.array(row)), batch.column("mark").take(pa.array(row)), pa.array(position),
+             pa.array(window.view(np.int64)), pa.array(filling.view(np.int64)), pa.array(windows[row]), pa.array(length[row])],
+            ["item", "item_mark", "item_position", "window", "item_filling", "windows", "length"])
+
+
 def _window_filter(windows: DataFrame) -> np.ndarray:
     """A Bloom filter of the windows, always 2 MB: it is built in parallel and only spares the join rows."""
     mask = (1 << FILTER_BITS) - 1
@@ -120,6 +131,8 @@ def _window_filter(windows: DataFrame) -> np.ndarray:
 
 
 WINDOW_SCHEMA = "id long, mark long, position long, window long, filling long"
+ITEM_SCHEMA = ("item long, item_mark long, item_position long, window long, item_filling long, "
+               "windows long, length long")
 
 
 def _marked(table: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -133,19 +146,39 @@ def _mark(text: Column) -> Column:
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, id_col: str, item_col: str, text_col: str) -> DataFrame:
-    items = staged(_marked(benchmark, item_col, text_col).distinct().mapInArrow(_window_rows, WINDOW_SCHEMA)
-                   .select(F.col("id").alias("item"), F.col("mark").alias("item_mark"), "window",
-                           F.col("position").alias("item_position"), F.col("filling").alias("item_filling")), "item-windows")
-    sizes = items.groupBy("item", "item_mark").agg(F.count("*").alias("windows"))
+    items = staged(_marked(benchmark, item_col, text_col).distinct().mapInArrow(_item_rows, ITEM_SCHEMA), "item-windows")
     allowed = _window_filter(items)
     found = _marked(docs, id_col, text_col).mapInArrow(lambda b: _window_rows(b, allowed), WINDOW_SCHEMA)
+    return _consistent(found.join(items, "window"))
+
+
+def _consistent(hits: DataFrame) -> DataFrame:
+    """The items that a passage of a document holds, each with its best passage's figures.
+
+    Hits of one copy start the item at about the same word. Passages are overlapping ranges of such starts, too
+    short for two copies, and the whole text, for items with much text in between. If a window of the item
+    is in a passage more than once, the one in line with most other hits counts.
+    """
+    pair = ["id", "mark", "item", "item_mark"]
+    lines = hits.repartition(*pair).groupBy(
+        *pair, "windows", "length", (F.col("position") - F.col("item_position")).alias("start")).agg(
+        F.collect_set(F.struct("item_position", "item_filling", "filling")).alias("hits"))
+    half = F.greatest(F.floor(F.col("length") / 2), F.lit(1))
+    near = F.floor(F.col("start") / half)
+    weight = F.struct(F.size("hits").alias("hits"), (-F.col("start")).alias("first"))
+    placed = (lines.select("*", weight.alias("weight"), F.explode(F.array(near - 1, near, F.lit(None))).alias("passage"))
+              .select(*pair, "windows", "passage", "weight", F.inline("hits")))
+    chosen = placed.groupBy(*pair, "windows", "passage", "item_position", "item_filling").agg(
+        F.max_by("filling", "weight").alias("filling"))
     filled = F.when(F.col("item_filling") != 0, F.col("item_filling"))
-    pairs = found.join(items, "window").groupBy("id", "mark", "item", "item_mark").agg(
-        F.count_distinct("item_position").alias("hits"), F.count_distinct(filled).alias("values"),
-        F.count_distinct(filled, F.col("filling")).alias("pairs"),
-        F.count_distinct(F.when(F.col("filling") != F.col("item_filling"), filled)).alias("changed_values"))
-    return (pairs.join(sizes, ["item", "item_mark"]).withColumn("coverage", F.col("hits") / F.col("windows"))
-            .where((F.col("coverage") >= MIN_COVERAGE) & (F.col("pairs") * MIN_COVERAGE <= F.col("values"))))
+    both = F.when(F.col("item_filling") != 0, F.struct("item_filling", "filling"))
+    passages = chosen.groupBy(*pair, "windows", "passage").agg(
+        (F.count("*") / F.col("windows")).alias("coverage"), F.size(F.collect_set(filled)).alias("values"),
+        F.size(F.collect_set(both)).alias("pairs"),
+        F.size(F.collect_set(F.when(F.col("filling") != F.col("item_filling"), filled))).alias("changed_values"))
+    return (passages.where((F.col("coverage") >= MIN_COVERAGE) & (F.col("pairs") * MIN_COVERAGE <= F.col("values")))
+            .groupBy(*pair).agg(F.min(F.struct((-F.col("coverage")).alias("missing"), "changed_values")).alias("best"))
+            .select(*pair, (-F.col("best.missing")).alias("coverage"), F.col("best.changed_values").cast("long").alias("changed_values")))
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", item_col: str = "item_id",
