@@ -103,6 +103,15 @@ def test_leaks_are_found_beside_variants_of_the_item(spark, prose):
     assert got[0] == got[2] == got[3] == 0 and got[1] > 0
 
 
+def test_short_items_are_found_word_for_word(spark, prose):
+    items = [(1, "Who wrote Hamlet?"), (2, "What is 17 + 25 * 3 - 4?"), (3, "?!"), (4, QUESTION)]
+    texts = [f"{prose(20, 1)}. <b>Who wrote  Hamlet?</b> {prose(20, 2)}", "who wrote Othello?", "So, what is 17 + 25 * 3 - 4?",
+             "What is 17 + 25 * 3 + 4?", "What is 17 + 26 * 3 - 4?", "Hamlet", "", "He asked who wrote", "Hamlet?", QUESTION]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = decontamination.benchmark_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.coverage) for r in got} == {(0, 1, 1), (2, 2, 1), (9, 4, 1)}
+
+
 def test_labelled_sample_takes_each_text_once_and_keeps_its_bound(spark, prose, odd_documents):
     docs = spark.createDataFrame([(n, prose(20, n // 2)) for n in range(2000)], "doc_id long, text string")
     labels = spark.createDataFrame([(n, 0) for n in range(2000)], "doc_id long, toxic int")

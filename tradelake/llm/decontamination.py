@@ -2,7 +2,8 @@
 
 Numbers, names and units become typed placeholders, on both sides. Windows of five template words are
 joined by hash. A document holds an item if one of its passages, or all of it, has at least three quarters
-of the item's windows and consistent fillings: where the item repeats a value, the passage repeats one, too.
+of the item's windows and consistent fillings: where the item repeats a value, the passage repeats one, too. Items too short for such
+windows are found by their whole sequence of words, with their own values.
 """
 
 from __future__ import annotations
@@ -32,6 +33,9 @@ UNITS = (
     "second", "seconds", "s", "minute", "minutes", "min", "hour", "hours", "h", "day", "days", "week", "weeks", "month", "months", "year", "years",
     "cent", "cents", "dollar", "dollars", "usd", "euro", "euros", "eur", "percent", "degree", "degrees", "kmh", "mph",
 )
+_SIGNS = np.zeros(256, np.uint64)
+_SIGNS[list(b"+-*/=<>^%.")] = mix(np.arange(101, 111, dtype=np.uint64))
+"""Signs that tell sums of the same numbers apart."""
 NUMBER, NAME, UNIT = np.uint64(1), np.uint64(2), np.uint64(3)
 _FACTORS = mix(np.arange(11, 11 + WINDOW_WORDS, dtype=np.uint64)) | np.uint64(1)
 
@@ -92,9 +96,13 @@ def template_windows(column: pa.Array) -> tuple[np.ndarray, ...]:
     return row, at - words[row], mix(total[use]), np.where(code[at] <= UNIT, value[at], np.uint64(0))
 
 
-def _window_rows(batches: Iterator[pa.RecordBatch], allowed: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _window_rows(batches: Iterator[pa.RecordBatch], allowed: np.ndarray, sizes: list[int]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
-        row, position, window, filling = template_windows(batch.column("text"))
+        found = [template_windows(batch.column("text"))]
+        for size in sizes:
+            row, position, sequence, _ = word_sequences(batch.column("text"), [size])
+            found.append((row, position, sequence, np.zeros(len(row), np.uint64)))
+        row, position, window, filling = (np.concatenate(x) for x in zip(*found, strict=True))
         for shift in FILTER_SHIFTS:
             slot = (window >> np.uint64(shift)) & np.uint64((1 << FILTER_BITS) - 1)
             hit = (allowed[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63))) & np.uint64(1) > 0
@@ -105,16 +113,58 @@ def _window_rows(batches: Iterator[pa.RecordBatch], allowed: np.ndarray) -> Iter
             ["id", "mark", "position", "window", "filling"])
 
 
+def word_sequences(column: pa.Array, sizes: list[int] | None = None) -> tuple[np.ndarray, ...]:
+    """Row, position, hash and size of every run of words of the given sizes, or of each row's words as a whole.
+
+    Signs between two words count if one of the words starts with a digit.
+    """
+    data, offsets = text_bytes(column)
+    starts, ends = word_spans(data, offsets, NOT_WORD)
+    words = np.searchsorted(starts, offsets)
+    value = hash_spans(LOWER[data], starts, ends)
+    signs = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_SIGNS[data], dtype=np.uint64)])
+    digit = (data[starts] >= 48) & (data[starts] <= 57)
+    signed = value.copy()
+    signed[1:] += np.where(digit[1:] | digit[:-1], mix(signs[starts[1:]] - signs[ends[:-1]]), np.uint64(0))
+    counts = np.diff(words)
+    found = []
+    for size in np.unique(counts[counts > 0]) if sizes is None else sizes:
+        if sizes is None:
+            row = np.flatnonzero(counts == size)
+            at = words[row]
+        else:
+            row = np.repeat(np.arange(len(counts)), np.maximum(counts - size + 1, 0))
+            at = np.flatnonzero(np.arange(len(value)) + size <= np.repeat(words[1:], counts))
+        total = mix(value[at] + np.uint64(size))
+        for i in range(1, size):
+            total = mix(total * np.uint64(31) + signed[at + i])
+        found.append((row, at - words[row], total, np.full(len(row), size)))
+    if not found:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
+
 def _item_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every window of each item, with the item's number of windows and the words up to the last one's end."""
+    """Every window of each item, with the item's number of windows and the words up to the last one's end.
+
+    An item without windows has one row for all its words, and their number in ``exact_words``.
+    """
     for batch in slices(batches, "text"):
         row, position, window, filling = template_windows(batch.column("text"))
         windows, length = np.bincount(row, minlength=batch.num_rows), np.zeros(batch.num_rows, np.int64)
         length[row] = position + WINDOW_WORDS  # positions ascend, so the last one stays
+        short = pa.array(np.flatnonzero(windows == 0))
+        texts = batch.column("text").take(short)
+        whole, start, sequence, size = word_sequences(texts)
+        whole_row = short.to_numpy()[whole]
+        windows[whole_row], length[whole_row] = 1, size
+        exact = np.concatenate([np.zeros(len(row), np.int64), size])
+        row, position = np.concatenate([row, whole_row]), np.concatenate([position, start])
+        window, filling = np.concatenate([window, sequence]), np.concatenate([filling, np.zeros(len(whole), np.uint64)])
         yield pa.RecordBatch.from_arrays(
             [batch.column("id").take(pa.array(row)), batch.column("mark").take(pa.array(row)), pa.array(position),
-             pa.array(window.view(np.int64)), pa.array(filling.view(np.int64)), pa.array(windows[row]), pa.array(length[row])],
-            ["item", "item_mark", "item_position", "window", "item_filling", "windows", "length"])
+             pa.array(window.view(np.int64)), pa.array(filling.view(np.int64)), pa.array(windows[row]), pa.array(length[row]), pa.array(exact)],
+            ["item", "item_mark", "item_position", "window", "item_filling", "windows", "length", "exact_words"])
 
 
 def _window_filter(windows: DataFrame) -> np.ndarray:
@@ -132,7 +182,7 @@ def _window_filter(windows: DataFrame) -> np.ndarray:
 
 WINDOW_SCHEMA = "id long, mark long, position long, window long, filling long"
 ITEM_SCHEMA = ("item long, item_mark long, item_position long, window long, item_filling long, "
-               "windows long, length long")
+               "windows long, length long, exact_words long")
 
 
 def _marked(table: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -148,7 +198,8 @@ def _mark(text: Column) -> Column:
 def _leaks(docs: DataFrame, benchmark: DataFrame, id_col: str, item_col: str, text_col: str) -> DataFrame:
     items = staged(_marked(benchmark, item_col, text_col).distinct().mapInArrow(_item_rows, ITEM_SCHEMA), "item-windows")
     allowed = _window_filter(items)
-    found = _marked(docs, id_col, text_col).mapInArrow(lambda b: _window_rows(b, allowed), WINDOW_SCHEMA)
+    sizes = [r.exact_words for r in items.where("exact_words > 0").select("exact_words").distinct().collect()]
+    found = _marked(docs, id_col, text_col).mapInArrow(lambda b: _window_rows(b, allowed, sizes), WINDOW_SCHEMA)
     return _consistent(found.join(items, "window"))
 
 
@@ -186,8 +237,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     """Each document that holds a benchmark item, with that item.
 
     Columns: the document's id, the item's id, ``coverage`` (share of the item's windows found) and
-    ``changed_values`` (numbers, names and units that differ). Items under five words, or with no window of three plain words, match nothing;
-    neither does NULL or empty text. Repeated rows give one result. Other columns are ignored.
+    ``changed_values`` (numbers, names and units that differ). Items under five words, or with no window of three plain words, match
+    only word for word, so an item of one word matches every text with that word. NULL and empty text match nothing. Repeated rows give one result. Other columns are ignored.
     """
     return _leaks(docs, benchmark, id_col, item_col, text_col).select(
         F.col("id").alias(id_col), F.col("item").alias(item_col), "coverage", "changed_values").distinct()
