@@ -34,6 +34,35 @@ def test_every_segmentation_decodes_to_the_text():
     assert len(found) > 5
 
 
+def test_each_occurrence_of_a_word_is_segmented_anew():
+    codec = SubwordCodec(MODEL, dropout=0.1)
+    text = " ".join(["understanding"] * 2000)
+    ids = codec.encode(text, 1)
+    assert ids == SubwordCodec(MODEL, dropout=0.1).encode(text, 1) != codec.encode(text, 2)
+    words = codec.decode(ids).split()
+    assert words == ["understanding"] * 2000
+    plain = SubwordCodec(MODEL, dropout=0).encode("understanding")
+    rng = np.random.default_rng(1)
+    expected = np.mean([codec._merge("▁understanding", set(np.flatnonzero(rng.random(50) < 0.1).tolist()))[0] == plain
+                        for _ in range(2000)])
+    found, word = [], []
+    for n in ids:
+        if codec.surface[n].startswith(b" ") and word:
+            found.append(tuple(word))
+            word = []
+        word.append(n)
+    assert len(set(found)) > 20
+    assert abs(found.count(tuple(plain)) / 2000 - expected) < 0.05
+
+
+def test_skipped_merges_are_the_same_one_by_one_and_together():
+    codec = SubwordCodec(MODEL)
+    words = ["▁international", "▁understanding", "▁naïve", "▁a", "▁"] * 3
+    skips = [()] * 5 + [(0, 3)] * 5 + [(1, 2, 6)] * 5
+    together = [(np.frombuffer(ids, np.int32).tolist(), tried) for ids, tried in codec._merge_all(words, skips)]
+    assert together == [codec._merge(w, s) for w, s in zip(words, skips)]
+
+
 def test_encoding_of_odd_rows(spark, odd_documents):
     got = decode_texts(encode_texts(odd_documents)).collect()
     assert all(r.decodes for r in got)

@@ -1,8 +1,8 @@
 """Subword encoding with merge-dropout, and its exact decoding, for SentencePiece BPE models.
 
 Merges are taken from an agenda, best score first. Each candidate may be skipped, as a hash of the
-seed, the text around it and its place decides. So a word gets varied segmentations, always the same
-ones for a seed, and every one decodes to the original text.
+seed, the document and the word's place in it decides. So every occurrence of a word is segmented anew,
+always in the same way for a seed, and every segmentation decodes to the original text.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Container, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
@@ -21,39 +21,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.llm.storage import read_table
-from tradelake.llm.words import slices
+from tradelake.llm.words import BLOCK_BYTES, mix, slices
 
 DROPOUT = 0.1
 SEED = 1
-VARIANTS = 2
-"""Documents are dealt to so many variants of the hash, so equal words differ between them."""
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
-CACHED_WORDS = 150_000
+LITERAL = ""
+"""Takes the place of a U+2581 of the text among the words."""
+CACHED_WORDS = 300_000
+"""Segmentations kept in memory, each with the merges skipped for it."""
 SHORT_WORD = 64
 PREPARED_WORDS = 20_000
 _MASK = (1 << 64) - 1
-_MIX = (0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53)
 
 
 def _packed(ids: list[int]) -> bytes:
     return np.array(ids, np.int32).tobytes()
 
 
-class _Words(dict):
-    """Packed ids of the words seen so far; a missing one is encoded when it is asked for."""
-
-    def __init__(self, encode: Callable[[str], list[int]]):
-        super().__init__()
-        self.encode = encode
-
-    def __missing__(self, word: str) -> bytes:
-        ids = _packed(self.encode(word))
-        if len(word) <= SHORT_WORD and len(self) < CACHED_WORDS:
-            self[word] = ids
-        return ids
-
-
 class SubwordCodec:
     """Encodes to and decodes from the piece ids of a SentencePiece BPE model with byte fallback."""
 
@@ -61,7 +47,7 @@ class SubwordCodec:
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=model_file)
-        self.dropout, self.seed = int(dropout * (1 << 32)), seed
+        self.dropout, self.seed = dropout, seed
         self.pieces: dict[str, tuple[float, int]] = {}
         self.bytes = [0] * 256
         self.surface: list[bytes] = []
@@ -80,7 +66,10 @@ class SubwordCodec:
         # No piece reaches from a word into the next, so words can be encoded one by one.
         across = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.pieces)
         self.words = re.compile(r"(?s:.+)" if across else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-        self.cache: dict[int, _Words] = {}
+        # By word, or by word and the numbers of the skipped merges: packed ids, and how many merges were tried.
+        self.ids: dict[str | tuple, bytes] = {}
+        self.tried: dict[str | tuple, int] = {}
+        self._literal = _packed([self.bytes[b] for b in SPACE.encode()])
         self._index_pairs()
 
     def _index_pairs(self) -> None:
@@ -97,52 +86,90 @@ class SubwordCodec:
         self._rank = np.unique(scores, return_inverse=True)[1].astype(np.int64)
         self.by_pairs = {c for piece in number for c in piece} <= number.keys()
 
-    def encode(self, text: str, variant: int = 0) -> list[int]:
+    def encode(self, text: str, document: int = 0) -> list[int]:
         """Piece ids of a text, as the model itself gives them if there is no dropout.
 
         A literal U+2581 in the text, which stands for a space inside pieces, is written as bytes.
         """
-        return self.encode_packed(text, variant).tolist()
-
-    def encode_packed(self, text: str, variant: int = 0) -> np.ndarray:
-        """As ``encode``, but in one array."""
-        if not text:
-            return np.zeros(0, np.int32)
-        known = self._known(variant)
-        parts = [b"".join(map(known.__getitem__, self.words.findall(part.replace(" ", SPACE))))
-                 for part in (" " + text).split(SPACE)]
-        return np.frombuffer(_packed([self.bytes[b] for b in SPACE.encode()]).join(parts), np.int32)
-
-    def _known(self, variant: int) -> _Words:
-        return self.cache.setdefault(variant, _Words(lambda word: self._merge(word, variant)))
-
-    def prepare(self, texts: list[str], variant: int = 0) -> None:
-        """Encode the new short words of many texts at once, which is several times faster than one by one.
-
-        Every turn merges the best candidate of each word, just as its own agenda would.
+        return self.encode_packed([text], [document])[0].tolist()
+
+    def encode_packed(self, texts: list[str], documents: list[int]) -> list[np.ndarray]:
+        """As ``encode``, for many texts at once and in arrays; ``documents`` tells equal texts apart."""
+        words, sizes = [], []
+        for text in texts:
+            before = len(words)
+            for n, part in enumerate((" " + text).split(SPACE) if text else []):
+                words += [LITERAL] * (n > 0) + self.words.findall(part.replace(" ", SPACE))
+            sizes.append(len(words) - before)
+        ends = np.cumsum(sizes)
+        place = np.arange(len(words)) - np.repeat(ends - sizes, sizes)
+        keys = np.array([(d ^ self.seed * 0x9E3779B97F4A7C15) & _MASK for d in documents], np.uint64)
+        parts = self._segment(words, mix(np.repeat(mix(keys), sizes) + mix(place.astype(np.uint64) + np.uint64(1))))
+        return [np.frombuffer(b"".join(parts[end - size:end]), np.int32) for end, size in zip(ends, sizes, strict=True)]
+
+    def prepare(self, texts: list[str]) -> None:
+        """Segment the words of many texts ahead, without any skipped merge."""
+        self._learn([w for text in texts for w in self.words.findall(SPACE + text.replace(" ", SPACE)) if len(w) <= SHORT_WORD])
+
+    def _segment(self, words: list[str], chance: np.ndarray) -> list[bytes]:
+        """Packed ids of each word; ``chance`` is a hash that decides which of its merges are skipped.
+
+        Cached are only the results of given skips. How many merges pass until the next skip follows from the hash.
         """
+        parts: list[bytes] = [b""] * len(words)
+        short = np.array([len(w) <= SHORT_WORD for w in words], bool)
+        for n in np.flatnonzero(~short).tolist():
+            turns = np.arange(3 * len(words[n]), dtype=np.uint64)
+            skips = np.flatnonzero(mix(chance[n] + mix(turns + np.uint64(1))) < self.dropout * 2.0 ** 64) if self.dropout else []
+            parts[n] = _packed(self._merge(words[n], set(map(int, skips)))[0])
+        at = np.flatnonzero(short)
+        keys: list[str | tuple] = [words[n] for n in at.tolist()]
+        chance, skip = chance[at], np.full(len(at), -1)
+        while len(at):
+            self._learn(keys)
+            for n, ids in zip(at.tolist(), map(self.ids.__getitem__, keys), strict=True):
+                parts[n] = ids
+            if not self.dropout:
+                break
+            tried = np.fromiter(map(self.tried.__getitem__, keys), np.int64, len(keys))
+            share = ((chance >> np.uint64(11)).astype(np.float64) + 0.5) / 2.0 ** 53
+            skip = skip + 1 + np.minimum(np.log(share) / np.log1p(-self.dropout), 1 << 20).astype(np.int64)
+            more = np.flatnonzero(skip < tried)
+            at, chance, skip = at[more], mix(chance[more] + np.uint64(1)), skip[more]
+            keys = [(*k, s) if isinstance(k, tuple) else (k, s)
+                    for k, s in zip(map(keys.__getitem__, more.tolist()), skip.tolist(), strict=True)]
+        return parts
+
+    def _learn(self, keys: list[str | tuple]) -> None:
+        """Segment what is not in the cache; many words at once are several times faster than one by one."""
+        new = list(set(keys) - self.ids.keys() - {LITERAL})
+        if len(self.ids) + len(new) > CACHED_WORDS:
+            self.ids.clear()
+            self.tried.clear()
+            new = list(set(keys) - {LITERAL})
+        self.ids[LITERAL], self.tried[LITERAL] = self._literal, 0
+        for first in range(0, len(new), PREPARED_WORDS):
+            part = new[first:first + PREPARED_WORDS]
+            words = [k[0] if isinstance(k, tuple) else k for k in part]
+            skips = [k[1:] if isinstance(k, tuple) else () for k in part]
+            for key, (ids, tried) in zip(part, self._merge_all(words, skips), strict=True):
+                self.ids[key], self.tried[key] = ids, tried
+
+    def _merge_all(self, words: list[str], skips: list[tuple[int, ...]]) -> list[tuple[bytes, int]]:
+        """As ``_merge`` for each word, packed. Every turn tries the best candidate of each word."""
         if not self.by_pairs:
-            return
-        new = {w for text in texts for w in self.words.findall(SPACE + text.replace(" ", SPACE)) if len(w) <= SHORT_WORD}
-        known = self._known(variant)
-        words = [w for w in new if w not in known]
-        if len(known) + len(words) > CACHED_WORDS:
-            known.clear()
-            words = list(new)
-        for first in range(0, len(words), PREPARED_WORDS):
-            part = words[first:first + PREPARED_WORDS]
-            for word, ids in zip(part, self._merge_all(part, variant), strict=True):
-                known[word] = ids
-
-    def _merge_all(self, words: list[str], variant: int) -> list[bytes]:
+            return [(_packed(ids), tried) for ids, tried in map(self._merge, words, skips)]
         sizes = np.array([len(w) for w in words])
         chars = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64)
         slot = np.minimum(np.searchsorted(self._chars, chars), len(self._chars) - 1)
         piece = np.where(self._chars[slot] == chars, self._char_ids[slot], -1)
         word = np.repeat(np.arange(len(words)), sizes)
         left = np.arange(len(chars)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        right = left + 1
-        keys = np.array([self._key(w, variant) for w in words], np.uint64)
+        skipped: dict[int, list[int]] = {}
+        for n, turns in enumerate(skips):
+            for turn in turns:
+                skipped.setdefault(turn, []).append(n)
+        tried, turn = np.zeros(len(words), np.int64), 0
         never = np.iinfo(np.int64).max
 
         def candidates(at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -151,11 +178,6 @@ class SubwordCodec:
             pair = piece[at] << 32 | piece[after]
             found = np.minimum(np.searchsorted(self._pairs, pair), len(self._pairs) - 1)
             valid = (self._pairs[found] == pair) & (after > at) & (word[at] == word[after]) & (piece[at] >= 0) & (piece[after] >= 0)
-            if self.dropout:
-                place = (left[at] << 32) ^ (right[at] << 16) ^ right[after]
-                h = (keys[word[at]] ^ place.astype(np.uint64)) * np.uint64(_MIX[0])
-                h = (h ^ (h >> np.uint64(33))) * np.uint64(_MIX[1])
-                valid &= h >> np.uint64(32) >= self.dropout
             joined = self._joined[found]
             return joined, np.where(valid, self._rank[joined] << 16 | left[at], never)
 
@@ -167,30 +189,34 @@ class SubwordCodec:
             spans = np.diff(np.append(starts, len(word)))
             best = np.repeat(best, spans)
             merged = np.flatnonzero((order == best) & (best != never))
-            piece[merged], right[merged] = joined[merged], right[merged + 1]
+            tried[word[merged]] += 1
+            if turn in skipped:
+                skip = np.isin(word[merged], skipped[turn])
+                order[merged[skip]] = never
+                merged = merged[~skip]
+            turn += 1
+            piece[merged] = joined[merged]
             stays = best != never
-            done.append((word[~stays], left[~stays], right[~stays], piece[~stays]))
+            done.append((word[~stays], piece[~stays]))
             stays[merged + 1] = False
             now = np.cumsum(stays)[merged] - 1
-            piece, word, left, right, joined, order = (x[stays] for x in (piece, word, left, right, joined, order))
-            if len(piece):
+            piece, word, left, joined, order = (x[stays] for x in (piece, word, left, joined, order))
+            if len(now):
                 touched = np.unique(np.concatenate([now, np.maximum(now - 1, 0)]))
                 joined[touched], order[touched] = candidates(touched)
-        word, left, right, piece = (np.concatenate(x) for x in zip(*done, strict=True))
+        word, piece = (np.concatenate(x) for x in zip(*done, strict=True))
         sort = np.argsort(word, kind="stable")
         bounds = (4 * np.searchsorted(word[sort], np.arange(len(words) + 1))).tolist()
         ids = piece[sort].astype(np.int32).tobytes()
-        out = [ids[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+        out = [(ids[a:b], n) for a, b, n in zip(bounds[:-1], bounds[1:], tried.tolist(), strict=True)]
         for n in set(word[piece < 0].tolist()):  # some characters have no piece
-            out[n] = _packed(self._merge(words[n], variant))
+            found, count = self._merge(words[n], skips[n])
+            out[n] = _packed(found), count
         return out
 
-    def _key(self, word: str, variant: int) -> int:
-        return ((zlib.crc32(word.encode()) << 20) ^ (self.seed * 0x9E3779B97F4A7C15) ^ (variant * 0xC2B2AE3D27D4EB4F)) & _MASK
-
-    def _merge(self, word: str, variant: int) -> list[int]:
-        pieces, dropout = self.pieces, self.dropout
-        key = self._key(word, variant)
+    def _merge(self, word: str, skips: Container[int]) -> tuple[list[int], int]:
+        """Piece ids of a word without the merges of the given numbers, and how many merges were tried."""
+        pieces, tried = self.pieces, 0
         end = list(range(1, len(word) + 1))  # where the symbol that starts here ends; 0 once merged away
         start = [-1, *range(len(word))]  # where the symbol that ends here starts
         agenda = []
@@ -202,11 +228,9 @@ class SubwordCodec:
             _, left, middle, right = heappop(agenda)
             if end[left] != middle or middle >= len(word) or end[middle] != right:
                 continue
-            if dropout:
-                h = ((key ^ (left << 32) ^ (middle << 16) ^ right) * _MIX[0]) & _MASK
-                h = ((h ^ (h >> 33)) * _MIX[1]) & _MASK
-                if h >> 32 < dropout:
-                    continue
+            tried += 1
+            if tried - 1 in skips:
+                continue
             end[left], end[middle], start[right] = right, 0, left
             if left and (entry := pieces.get(word[start[left]:right])):
                 heappush(agenda, (entry[0], start[left], left, right))
@@ -218,7 +242,7 @@ class SubwordCodec:
             entry = pieces.get(piece)
             ids += [entry[1]] if entry else [self.bytes[b] for b in piece.encode()]
             at = end[at]
-        return ids
+        return ids, tried
 
     def decode(self, ids: list[int]) -> str:
         """The text of piece ids; bytes that are no UTF-8 become U+FFFD."""
@@ -249,15 +273,12 @@ def encode_texts(docs: DataFrame, model_file: str | None = None, dropout: float
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(name, dropout, seed)
-        for batch in slices(batches, "text"):
-            ids, sizes, same = [], [], []
+        for batch in slices(batches, "text", BLOCK_BYTES):
+            sizes, same = [], []
             texts = batch.column("text").to_pylist()
-            variants = [zlib.crc32(str(key).encode()) % VARIANTS for key in batch.column("id").to_pylist()]
-            for variant in set(variants):
-                codec.prepare([t for t, v in zip(texts, variants, strict=True) if t and v == variant], variant)
-            for text, variant in zip(texts, variants, strict=True):
-                found = codec.encode_packed(text or "", variant)
-                ids.append(found)
+            ids = codec.encode_packed([text or "" for text in texts],
+                                      [zlib.crc32(str(key).encode()) for key in batch.column("id").to_pylist()])
+            for text, found in zip(texts, ids, strict=True):
                 sizes.append(len(found))
                 same.append(codec.decode(found.tolist()) == (text or ""))
             missing = batch.column("text").is_null().to_numpy(False)
