@@ -94,6 +94,13 @@ def test_recurring_lines_stay_in_the_first_document(spark, prose):
     assert got[5].text == "" and got[5].line == 1
 
 
+def test_rows_of_figures_recur_only_if_all_figures_do(spark):
+    texts = [f"{n} {n * 7} 3.5 {n + 2} 12\n| {n} | {n * 3} | 9 |\n1 2 3 4 5" for n in range(5)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in drop_recurring_lines(docs).collect()}
+    assert got == {n: t if n == 0 else t.removesuffix("\n1 2 3 4 5") for n, t in enumerate(texts)}
+
+
 def test_lines_of_odd_rows(spark, odd_documents):
     got = drop_recurring_lines(odd_documents)
     assert got.columns == [*odd_documents.columns, "lines_dropped"]

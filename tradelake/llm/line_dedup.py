@@ -3,7 +3,8 @@
 Lines are sorted into a tree of fixed depth, as log parsers do: by their number of words, then by their
 first two words. Within a leaf, words with digits are variable fields, and so may be one run of up to a
 quarter of the words. Lines alike in everything else share a template. A template found in several
-documents stays in the first of them only.
+documents stays in the first of them only. Lines with hardly a fixed word, such as rows of figures, must be
+alike in every word.
 """
 
 from __future__ import annotations
@@ -23,23 +24,31 @@ MIN_WORDS = 5
 LEADING_WORDS = 2
 VARIABLE_SHARE = 4
 """One run of words, at most one in so many, may differ between lines of a template."""
+MIN_FIXED_WORDS = 3
+"""Words with letters and no digits that a template needs; else its lines have only their form in common."""
 MIN_DOCUMENTS = 3
 
 _NEWLINE = 10
 _FIELD = np.uint64(0x2545F4914F6CDD1D)
+_BYTES = np.arange(256)
+_DIGIT = (_BYTES >= 48) & (_BYTES <= 57)
+_LETTER = ((_BYTES | 32) >= 97) & ((_BYTES | 32) <= 122) | (_BYTES >= 128)
 
 
 def line_templates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, line number and template hash for every line of at least ``MIN_WORDS`` words.
 
     A line has one hash for each run of words that may vary. Positions weigh into the hash, so a run
-    is left out by subtracting its part from the line's sum.
+    is left out by subtracting its part from the line's sum. Where that leaves too few fixed words, the hash
+    is that of the whole line with its digits.
     """
     starts, ends = word_spans(data, offsets)
     if not len(starts):
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    digits = np.concatenate([[0], np.cumsum((data >= 48) & (data <= 57))])
-    word = np.where(digits[ends] > digits[starts], _FIELD, hash_spans(LOWER[data], starts, ends))
+    digits, letters = (np.concatenate([[0], np.cumsum(kind[data])]) for kind in (_DIGIT, _LETTER))
+    field = digits[ends] > digits[starts]
+    plain = np.concatenate([[0], np.cumsum(~field & (letters[ends] > letters[starts]))])
+    own = hash_spans(LOWER[data], starts, ends)
     breaks = np.concatenate([[0], np.cumsum(data == _NEWLINE)])
     row = np.searchsorted(offsets, starts, side="right") - 1
     line = breaks[starts] - breaks[offsets[row]]
@@ -47,7 +56,9 @@ def line_templates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     first = np.flatnonzero(new)
     count = np.diff(np.append(first, len(starts)))
     place = np.arange(len(starts)) - np.repeat(first, count)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(word + mix(place.astype(np.uint64) + np.uint64(1))), dtype=np.uint64)])
+    place = mix(place.astype(np.uint64) + np.uint64(1))
+    sums, full = (np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(word + place), dtype=np.uint64)])
+                  for word in (np.where(field, _FIELD, own), own))
     keep = count >= MIN_WORDS
     first, count = first[keep], count[keep]
     width = np.maximum(1, count // VARIABLE_SHARE)
@@ -58,6 +69,9 @@ def line_templates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     right = np.minimum(left + width[at], first[at] + count[at])
     fixed = sums[first[at] + count[at]] - sums[first[at]] - (sums[right] - sums[left])
     template = mix(fixed + mix((count[at] * 64 + turn).astype(np.uint64)))
+    whole = mix(full[first + count] - full[first] + mix(~count.astype(np.uint64)))
+    few = plain[first[at] + count[at]] - plain[first[at]] - (plain[right] - plain[left]) < MIN_FIXED_WORDS
+    template = np.where(few, whole[at], template)
     return row[first[at]], line[first[at]], template
 
 
