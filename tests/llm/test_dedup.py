@@ -101,6 +101,14 @@ def test_rows_of_figures_recur_only_if_all_figures_do(spark):
     assert got == {n: t if n == 0 else t.removesuffix("\n1 2 3 4 5") for n, t in enumerate(texts)}
 
 
+def test_long_lines_recur_from_the_second_document_on(spark, prose):
+    long, short = prose(60, 1), prose(20, 2)
+    texts = [f"{long}\n{short}\n{prose(9, 3)}", f"{prose(9, 4)}\n{long}\n{short}", f"{long} end\n{prose(9, 5)}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in drop_recurring_lines(docs).collect()}
+    assert got == {0: texts[0], 1: f"{prose(9, 4)}\n{short}", 2: texts[2]}
+
+
 def test_lines_of_odd_rows(spark, odd_documents):
     got = drop_recurring_lines(odd_documents)
     assert got.columns == [*odd_documents.columns, "lines_dropped"]

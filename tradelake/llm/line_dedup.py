@@ -4,7 +4,7 @@ Lines are sorted into a tree of fixed depth, as log parsers do: by their number
 first two words. Within a leaf, words with digits are variable fields, and so may be one run of up to a
 quarter of the words. Lines alike in everything else share a template. A template found in several
 documents stays in the first of them only. Lines with hardly a fixed word, such as rows of figures, must be
-alike in every word.
+alike in every word. Long lines that are so stay in the first document even if only one other has them.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ VARIABLE_SHARE = 4
 MIN_FIXED_WORDS = 3
 """Words with letters and no digits that a template needs; else its lines have only their form in common."""
 MIN_DOCUMENTS = 3
+LONG_WORDS = 50
+"""Lines of so many words are no coincidence: an equal one in a second document is a copy."""
 
 _NEWLINE = 10
 _FIELD = np.uint64(0x2545F4914F6CDD1D)
@@ -35,16 +37,16 @@ _DIGIT = (_BYTES >= 48) & (_BYTES <= 57)
 _LETTER = ((_BYTES | 32) >= 97) & ((_BYTES | 32) <= 122) | (_BYTES >= 128)
 
 
-def line_templates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, line number and template hash for every line of at least ``MIN_WORDS`` words.
+def line_templates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Row, line number and template hash for every line of at least ``MIN_WORDS`` words, and if it is a long line's own.
 
     A line has one hash for each run of words that may vary. Positions weigh into the hash, so a run
     is left out by subtracting its part from the line's sum. Where that leaves too few fixed words, the hash
-    is that of the whole line with its digits.
+    is that of the whole line with its digits. Long lines have that hash besides the others.
     """
     starts, ends = word_spans(data, offsets)
     if not len(starts):
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, bool)
     digits, letters = (np.concatenate([[0], np.cumsum(kind[data])]) for kind in (_DIGIT, _LETTER))
     field = digits[ends] > digits[starts]
     plain = np.concatenate([[0], np.cumsum(~field & (letters[ends] > letters[starts]))])
@@ -71,22 +73,25 @@ def line_templates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     template = mix(fixed + mix((count[at] * 64 + turn).astype(np.uint64)))
     whole = mix(full[first + count] - full[first] + mix(~count.astype(np.uint64)))
     few = plain[first[at] + count[at]] - plain[first[at]] - (plain[right] - plain[left]) < MIN_FIXED_WORDS
-    template = np.where(few, whole[at], template)
-    return row[first[at]], line[first[at]], template
+    long = np.flatnonzero(count >= LONG_WORDS)
+    template = np.concatenate([np.where(few, whole[at], template), whole[long]])
+    copied = np.concatenate([few & (count[at] >= LONG_WORDS), np.ones(len(long), bool)])
+    at = first[np.concatenate([at, long])]
+    return row[at], line[at], template, copied
 
 
 def _template_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every line's templates; ``counts`` is 1 for the first line of a document that follows one."""
     for batch in slices(batches, "text"):
-        row, line, template = line_templates(*text_bytes(batch.column("text")))
+        row, line, template, copied = line_templates(*text_bytes(batch.column("text")))
         counts = np.zeros(len(row), np.int32)
         order = np.lexsort((template, row))
         t, r = template[order], row[order]
         counts[order[np.concatenate([[True], (t[1:] != t[:-1]) | (r[1:] != r[:-1])])[:len(order)]]] = 1
         yield pa.RecordBatch.from_arrays(
             [batch.column("id").take(pa.array(row)), batch.column("mark").take(pa.array(row)),
-             pa.array(line.astype(np.int32)), pa.array(template.view(np.int64)), pa.array(counts)],
-            ["id", "mark", "line", "template", "counts"])
+             pa.array(line.astype(np.int32)), pa.array(template.view(np.int64)), pa.array(counts), pa.array(copied)],
+            ["id", "mark", "line", "template", "counts", "copied"])
 
 
 def _without_lines(texts: pd.Series, gone: pd.Series) -> pd.Series:
@@ -103,6 +108,8 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
                          min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """Remove lines whose template is in at least ``min_documents`` documents, but for the first document's.
 
+    Lines of at least ``LONG_WORDS`` words that are alike in every word are removed from the second document on.
+
     Returns ``docs`` with the shortened text and a last column ``lines_dropped``. The first document is
     the one with the smallest id; NULL ids come last. Lines are split at line feeds, and lines under
     five words always stay. NULL and empty texts stay as they are. Rows with the same id and text are
@@ -111,10 +118,10 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     mark = F.xxhash64(text_col)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), mark.alias("mark"), F.col(text_col).alias("text"))
     lines = staged(rows.where("text IS NOT NULL").mapInArrow(
-        _template_rows, "id long, mark long, line int, template long, counts int"), "line-templates")
+        _template_rows, "id long, mark long, line int, template long, counts int, copied boolean"), "line-templates")
     place = F.struct(F.coalesce("id", F.lit((1 << 63) - 1)).alias("id"), "mark")
-    common = lines.groupBy("template").agg(F.sum("counts").alias("documents"), F.min(place).alias("first")).where(
-        F.col("documents") >= min_documents)
+    common = lines.groupBy("template").agg(F.sum("counts").alias("documents"), F.min(place).alias("first"), F.max("copied").alias("copied")).where(
+        (F.col("documents") >= min_documents) | (F.col("copied") & (F.col("documents") >= 2)))
     common = staged(common.select("template", "first"), "common-templates")
     gone = (lines.join(common, "template").where(place != F.col("first"))
             .groupBy(F.col("id").alias("_gone_id"), F.col("mark").alias("_gone_mark"))
