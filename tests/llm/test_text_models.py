@@ -3,8 +3,10 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from tradelake.llm import decontamination, language, masked_lm, toxicity
+from tradelake.llm.words import word_hashes
 
 
 def _texts(alphabet, count, seed):
@@ -74,6 +76,18 @@ def test_likelihood_prefers_word_order_of_the_corpus(spark, odd_documents):
     assert {(r.n_words, r.log_prob, r.mean_log_prob) for r in odd if r.doc_id in (1, 2, 3)} == {(0, 0.0, None)}
 
 
+def test_rare_words_of_one_code_keep_their_own_counts(spark):
+    frequent, rare = [f"often{n}" for n in range(masked_lm.OWN_CODES)], [f"rare{n}" for n in range(1100)]
+    codes = masked_lm.shared_code(word_hashes(pa.array(rare))[0]).tolist()
+    first, second = next((a, b) for b in range(len(rare)) for a in range(b) if codes[a] == codes[b])
+    corpus = spark.createDataFrame([(" ".join(frequent * 9 + [rare[first]] * 4 + [rare[second]]),)], "text string")
+    vocabulary = masked_lm.learn_vocabulary(corpus)
+    network = masked_lm.WindowNetwork.fresh(np.ones(masked_lm.CODES))
+    docs = spark.createDataFrame([(n, f"often1 {rare[n]} often2") for n in (first, second)], "doc_id long, text string")
+    got = {r.doc_id: r.log_prob for r in masked_lm.score_documents(docs, vocabulary, network).collect()}
+    assert abs(got[first] - got[second] - np.log(4)) < 1e-4
+
+
 QUESTION = "A farmer sells 12 crates of apples for 3 dollars each and 12 bags of pears, so how much money does the farmer earn?"
 
 

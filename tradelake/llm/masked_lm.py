@@ -5,7 +5,7 @@ of the log-probabilities of all its words. The network is trained here in numpy,
 corpus: each task trains a copy on its own texts, and the copies are averaged between passes.
 
 Words are coded as one of 64 classes and one of 64 members. Frequent words have a code of their own; rare ones
-share codes by hash and are taken as equally likely within one.
+share codes by hash, and each has its own share of its code's count in the corpus.
 """
 
 from __future__ import annotations
@@ -53,12 +53,11 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
 
 
 @dataclass
-class Vocabulary:
-    """Codes of words, and how many different words share each code."""
+class Codes:
+    """Codes of words, and how often the words of each code occur."""
 
     words: np.ndarray
     counts: np.ndarray
-    sharing: np.ndarray
 
     def __post_init__(self):
         size = 1 << 20
@@ -67,6 +66,9 @@ class Vocabulary:
         slot = (self.words % np.uint64(size)).astype(np.int64)[::-1]  # the most frequent word wins a slot
         self._code[slot] = np.arange(len(self.words), dtype=np.int16)[::-1]
         self._word[slot] = self.words[::-1]
+        lost = np.flatnonzero(self.encode(self.words) != np.arange(len(self.words)))
+        np.add.at(self.counts, shared_code(self.words[lost]).astype(np.int64), self.counts[lost])
+        self.counts[lost] = 0
 
     def encode(self, words: np.ndarray) -> np.ndarray:
         slot = (words % np.uint64(len(self._code))).astype(np.int64)
@@ -78,6 +80,14 @@ def shared_code(words: np.ndarray) -> np.ndarray:
     return OWN_CODES + (words >> np.uint64(40)) % np.uint64(CODES - OWN_CODES)
 
 
+@dataclass
+class Vocabulary:
+    """The codes, which every task holds, and the stored table of all words with their counts."""
+
+    codes: Codes
+    times: DataFrame
+
+
 class WindowNetwork:
     def __init__(self, parameters: dict[str, np.ndarray]):
         self.p = parameters
@@ -167,20 +177,21 @@ def learn_vocabulary(texts: DataFrame) -> Vocabulary:
                      .groupBy("word").agg(F.sum("times").alias("times")), "word-counts")
     top = counted.orderBy(F.desc("times"), "word").limit(OWN_CODES).collect()
     words = np.array([r.word for r in top], np.int64).view(np.uint64)
-    counts, sharing = np.zeros(CODES), np.ones(CODES)
+    counts = np.zeros(CODES)
     counts[:len(top)] = [r.times for r in top]
     if len(top) == OWN_CODES:
         last = top[-1]
         code = F.lit(OWN_CODES) + F.pmod(F.shiftrightunsigned("word", 40), F.lit(CODES - OWN_CODES))
         rare = counted.where((F.col("times") < last.times) | ((F.col("times") == last.times) & (F.col("word") > last.word)))
-        for r in rare.groupBy(code.alias("code")).agg(F.sum("times").alias("times"), F.count("*").alias("words")).collect():
-            counts[r.code], sharing[r.code] = r.times, r.words
-    return Vocabulary(words, counts, sharing)
+        for r in rare.groupBy(code.alias("code")).agg(F.sum("times").alias("times")).collect():
+            counts[r.code] = r.times
+    return Vocabulary(Codes(words, counts), counted)
 
 
 def train(texts: DataFrame, vocabulary: Vocabulary, passes: int = PASSES) -> WindowNetwork:
     """Train on every text. Each task's copy weighs as much as the words it was trained on."""
-    network = WindowNetwork.fresh(vocabulary.counts)
+    known = vocabulary.codes
+    network = WindowNetwork.fresh(known.counts)
     for turn in range(passes):
         start = network.flat()
 
@@ -190,7 +201,7 @@ def train(texts: DataFrame, vocabulary: Vocabulary, passes: int = PASSES) -> Win
                 words, offsets = word_hashes(batch.column("text"), NOT_WORD)
                 if not len(words):
                     continue
-                codes = vocabulary.encode(words)
+                codes = known.encode(words)
                 place = np.arange(len(words), dtype=np.uint64)
                 masked = np.flatnonzero(mix(words ^ mix(place + np.uint64(turn << 40))) % np.uint64(MASKED_SHARE) == 0)
                 masked = masked[np.argsort(mix(masked.astype(np.uint64)))]
@@ -216,27 +227,38 @@ def score_documents(docs: DataFrame, vocabulary: Vocabulary, network: WindowNetw
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The id, ``n_words``, ``log_prob`` (sum over all words) and ``mean_log_prob`` of whole texts.
 
-    Texts without words, and NULL ones, have a ``log_prob`` of 0 and no mean. Other columns are ignored.
+    Texts without words, and NULL ones, have a ``log_prob`` of 0 and no mean. A word that the vocabulary
+    lacks counts as seen once. Other columns are ignored.
     """
-    penalty = np.log(vocabulary.sharing)
+    known = vocabulary.codes
+    shared = np.where(np.arange(CODES) < OWN_CODES, 0, np.log(np.maximum(known.counts, 1)))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             words, offsets = word_hashes(batch.column("text"), NOT_WORD)
-            codes = vocabulary.encode(words)
+            codes = known.encode(words)
             each = np.zeros(len(words) + 1)
             for first in range(0, len(words), SCORE_ROWS):
                 at = np.arange(first, min(first + SCORE_ROWS, len(words)))
-                each[at + 1] = network.log_probability(_windows(codes, offsets, at), codes[at]) - penalty[codes[at]]
+                each[at + 1] = network.log_probability(_windows(codes, offsets, at), codes[at]) - shared[codes[at]]
             sums = np.cumsum(each)
+            rare = codes >= OWN_CODES
+            ends = np.concatenate([[0], np.cumsum(rare)])[offsets].astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(np.diff(offsets)), pa.array(sums[offsets[1:]] - sums[offsets[:-1]])],
-                ["id", "n_words", "log_prob"])
-
-    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        scored, "id long, n_words long, log_prob double").select(
-        F.col("id").alias(id_col), "n_words", "log_prob",
-        F.when(F.col("n_words") > 0, F.col("log_prob") / F.col("n_words")).alias("mean_log_prob"))
+                [batch.column("id"), pa.array(np.diff(offsets)), pa.array(sums[offsets[1:]] - sums[offsets[:-1]]),
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(words[rare].view(np.int64)))],
+                ["id", "n_words", "log_prob", "rare"])
+
+    # Stored, so that the row numbers stay the same for both uses.
+    scores = staged(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(
+        scored, "id long, n_words long, log_prob double, rare array<long>").withColumn(
+        "row", F.monotonically_increasing_id()), "document-scores")
+    shares = (scores.select("row", F.explode("rare").alias("word")).join(vocabulary.times, "word", "left")
+              .groupBy("row").agg(F.sum(F.log(F.coalesce("times", F.lit(1)))).alias("share")))
+    log_prob = F.col("log_prob") + F.coalesce("share", F.lit(0.0))
+    return scores.join(shares, "row", "left").select(
+        F.col("id").alias(id_col), "n_words", log_prob.alias("log_prob"),
+        F.when(F.col("n_words") > 0, log_prob / F.col("n_words")).alias("mean_log_prob"))
 
 
 def document_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:
