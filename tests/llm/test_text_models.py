@@ -76,6 +76,12 @@ def test_likelihood_prefers_word_order_of_the_corpus(spark, odd_documents):
     assert {(r.n_words, r.log_prob, r.mean_log_prob) for r in odd if r.doc_id in (1, 2, 3)} == {(0, 0.0, None)}
 
 
+def test_every_word_is_trained_on_once():
+    words = np.arange(1000, dtype=np.uint64) % np.uint64(7)
+    parts = [masked_lm.masked_places(words, turn, masked_lm.PASSES) for turn in range(masked_lm.PASSES)]
+    assert sorted(np.concatenate(parts).tolist()) == list(range(1000))
+
+
 def test_rare_words_of_one_code_keep_their_own_counts(spark):
     frequent, rare = [f"often{n}" for n in range(masked_lm.OWN_CODES)], [f"rare{n}" for n in range(1100)]
     codes = masked_lm.shared_code(word_hashes(pa.array(rare))[0]).tolist()

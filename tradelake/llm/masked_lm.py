@@ -30,8 +30,7 @@ EDGE = CODES
 AROUND = (-2, -1, 1, 2)
 EMBEDDING, HIDDEN = 16, 32
 PASSES = 2
-MASKED_SHARE = 12
-"""One word in so many is masked, and so trained on, in each pass."""
+"""Each pass masks, and so trains on, another part of the words; together they take every word once."""
 TRAIN_ROWS = 1024
 SCORE_ROWS = 1024
 STEP = 2.0
@@ -188,6 +187,12 @@ def learn_vocabulary(texts: DataFrame) -> Vocabulary:
     return Vocabulary(Codes(words, counts), counted)
 
 
+def masked_places(words: np.ndarray, turn: int, passes: int) -> np.ndarray:
+    """Places of the words that a pass trains on."""
+    place = np.arange(len(words), dtype=np.uint64)
+    return np.flatnonzero(mix(words ^ mix(place)) % np.uint64(passes) == turn)
+
+
 def train(texts: DataFrame, vocabulary: Vocabulary, passes: int = PASSES) -> WindowNetwork:
     """Train on every text. Each task's copy weighs as much as the words it was trained on."""
     known = vocabulary.codes
@@ -202,8 +207,7 @@ def train(texts: DataFrame, vocabulary: Vocabulary, passes: int = PASSES) -> Win
                 if not len(words):
                     continue
                 codes = known.encode(words)
-                place = np.arange(len(words), dtype=np.uint64)
-                masked = np.flatnonzero(mix(words ^ mix(place + np.uint64(turn << 40))) % np.uint64(MASKED_SHARE) == 0)
+                masked = masked_places(words, turn, passes)
                 masked = masked[np.argsort(mix(masked.astype(np.uint64)))]
                 for first in range(0, len(masked), TRAIN_ROWS):
                     at = masked[first:first + TRAIN_ROWS]
