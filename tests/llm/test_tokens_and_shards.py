@@ -82,6 +82,16 @@ def test_token_counts_for_any_block_size(spark):
         assert [r.document for r in got] == list(range(len(documents)))
 
 
+def test_token_files_over_two_gigabytes(spark, tmp_path):
+    separators = [5, 700_000_000, 1_100_000_000]
+    with open(tmp_path / "large tokens.bin", "wb") as file:  # the zeros in between take no space
+        for at in separators:
+            file.seek(2 * at)
+            file.write(b"\x02\x00")
+    got = count_tokens(spark, str(tmp_path), 2).orderBy("document").collect()
+    assert [r.n_tokens for r in got] == [5, 700_000_000 - 6, 400_000_000 - 1]
+
+
 def test_shards_are_gapless_and_grow_into_the_new_one(spark, odd_documents):
     docs = spark.range(3000).selectExpr("id AS doc_id", "CAST(id AS STRING) AS text")
     rows = shard_documents(docs, weights=(1, 1, 2, 0)).collect()

@@ -15,11 +15,23 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BLOCK_TOKENS = 1 << 20
-
+TASK_BLOCKS = 64
+"""Blocks a task reads, one after the other, if there are enough for all tasks."""
 
 DOCUMENT = pa.struct([("first_token", pa.int64()), ("n_tokens", pa.int64())])
 
 
+def _read_blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Read each listed block, and nothing else, of files in a folder that all executors share."""
+    for batch in batches:
+        for file, number in zip(batch.column("file").to_pylist(), batch.column("number").to_pylist(), strict=True):
+            with open(file.removeprefix("file:"), "rb") as source:
+                source.seek(number * size)
+                block = source.read(size)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([file]), pa.array([number], pa.int32()), pa.array([block], pa.binary())], ["file", "number", "block"])
+
+
 def _separators(batches: Iterator[pa.RecordBatch], separator: int, kind: np.dtype,
                 block_tokens: int) -> Iterator[pa.RecordBatch]:
     """For each block: its first and last separator, its end, and the documents between its separators."""
@@ -49,15 +61,22 @@ def count_tokens(spark: SparkSession, path: str, separator: int, token_bytes: in
     and ``n_tokens`` without the separator. Ids are little-endian and unsigned. Two separators in a row enclose an
     empty document. Tokens after the last separator are a document, too; an empty file has none.
 
-    A file is read by one task, so files should be of a size that suits a task, at most 2 GB.
+    Files in a shared folder (``file:`` paths) may have any size, as each task reads only its own blocks. In other
+    stores a file is read by one task, so there it should be of a size that suits a task, at most 2 GB.
     """
     kind = np.dtype(f"<u{token_bytes}")
     size = block_tokens * token_bytes
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).where("length > 0")
-    cut = F.transform(F.sequence(F.lit(0), F.floor((F.col("length") - 1) / size).cast("int")),
-                      lambda n: F.substring("content", n * size + 1, F.lit(size)))
-    blocks = files.select(F.col("path").alias("file"), F.posexplode(cut).alias("number", "block")).mapInArrow(
-        lambda b: _separators(b, separator, kind, block_tokens),
+    last = F.floor((F.col("length") - 1) / size).cast("int")
+    listed = files.agg(F.sum(last + 1).alias("blocks"), F.bool_and(F.col("path").startswith("file:")).alias("shared")).first()
+    if listed.shared:
+        tasks = min(listed.blocks, max(spark.sparkContext.defaultParallelism, listed.blocks // TASK_BLOCKS))
+        blocks = files.select(F.col("path").alias("file"), F.explode(F.sequence(F.lit(0), last)).alias("number")).repartition(tasks)
+    else:
+        cut = F.transform(F.sequence(F.lit(0), last), lambda n: F.substring("content", n * size + 1, F.lit(size)))
+        blocks = files.select(F.col("path").alias("file"), F.posexplode(cut).alias("number", "block"))
+    blocks = blocks.mapInArrow(
+        lambda b: _separators(_read_blocks(b, size) if listed.shared else b, separator, kind, block_tokens),
         "file string, number int, first long, last long, end long, inner array<struct<first_token: long, n_tokens: long>>")
     # The scan sees one row a block, so at most a few thousand a file.
     order = Window.partitionBy("file").orderBy("number")
