@@ -78,6 +78,15 @@ def test_start_position_applies_only_to_a_new_checkpoint(spark):
     job.run_available()
     expected = keyed.bronze(msgs.where(F.col("arrived_at") >= F.lit(cut)), empty_base(spark))
     assert _rows(job.bronze()) == _rows(expected)
+    # A restart goes on from its checkpoint, whatever start it is given.
+    later = msgs.select(F.col("seq") + 100, "shard", "arrived_at", F.lit(2).cast("long").alias("batch_id"), "key",
+                        F.replace("value", F.lit('"operation_id": "'), F.lit('"operation_id": "new-'))).toDF(*msgs.columns)
+    later.coalesce(1).write.mode("append").parquet(f"{root}/landing")
+    restarted = _job(spark, root, start_at="2030-01-01 00:00:00")
+    restarted.prepare(empty_base(spark))
+    restarted.run_available()
+    everything = msgs.unionByName(later).where(F.col("arrived_at") >= F.lit(cut))
+    assert _rows(restarted.bronze()) == _rows(keyed.bronze(everything, empty_base(spark)))
 
 
 def test_other_stream_jobs_survive_a_restart(spark):

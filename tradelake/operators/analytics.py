@@ -180,14 +180,15 @@ def price_moving_average(routed: DataFrame, n: int = 20) -> DataFrame:
             .select("operation_id", "symbol", "timestamp", "price", "moving_avg"))
 
 
-def trader_sessions(routed: DataFrame, gap_seconds: int = 1_800) -> DataFrame:
-    """Sessions per trader: a new session starts after more than ``gap_seconds`` of quiet.
+def session_trades(routed: DataFrame, gap_seconds: int = 1_800) -> DataFrame:
+    """Each trade's ``session`` number within its trader: a new one starts after more than ``gap_seconds`` of quiet.
+
+    Columns: ``person_name``, ``session``, ``timestamp`` and ``symbol``. Trades without trader or time are left out.
 
     Trades are numbered per trader (:func:`ordinal_positions`); each trade meets its
     predecessor through an equi-join on (trader, position - 1), whose keys are unique, so a
     very active trader does not become one task. Session numbers are running counts of session
-    starts, summed per (trader, minute) and then across minutes, and the sessions themselves
-    are a partially aggregated group-by.
+    starts, summed per (trader, minute) and then across minutes.
     """
     rows = routed.where(F.col("person_name").isNotNull() & F.col("timestamp").isNotNull()).select(
         "person_name", "timestamp", "symbol")
@@ -207,9 +208,13 @@ def trader_sessions(routed: DataFrame, gap_seconds: int = 1_800) -> DataFrame:
                                F.coalesce(F.sum("_s").over(earlier), F.lit(0)).alias("_base"))
     within = Window.partitionBy("person_name", "_chunk").orderBy("_pos").rowsBetween(
         Window.unboundedPreceding, 0)
-    sessions = flagged.join(offsets, ["person_name", "_chunk"]).withColumn(
-        "session", F.col("_base") + F.sum("_starts").over(within))
-    return sessions.groupBy("person_name", "session").agg(
+    return flagged.join(offsets, ["person_name", "_chunk"]).select(
+        "person_name", (F.col("_base") + F.sum("_starts").over(within)).alias("session"), "timestamp", "symbol")
+
+
+def trader_sessions(routed: DataFrame, gap_seconds: int = 1_800) -> DataFrame:
+    """Start, end, trades and distinct symbols of every session (:func:`session_trades`)."""
+    return session_trades(routed, gap_seconds).groupBy("person_name", "session").agg(
         F.min("timestamp").alias("session_start"), F.max("timestamp").alias("session_end"),
         F.count(F.lit(1)).alias("n_trades"), F.count_distinct("symbol").alias("n_symbols"),
     ).drop("session")

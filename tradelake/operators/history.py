@@ -33,18 +33,19 @@ def _as_stored(versions: DataFrame) -> DataFrame:
     return versions.withColumn("exchange", F.nullif(F.col("exchange"), F.lit("")))
 
 
-def base_representatives(base: DataFrame) -> DataFrame:
-    """One base version per non-null key: the highest under arrival order when the base holds
-    several rows for a key (an update replaces all of them with the same new row)."""
+def base_representatives(base: DataFrame, order: Column | None = None) -> DataFrame:
+    """One base version per non-null key: the highest under ``order`` (arrival order unless given) when the
+    base holds several rows for a key (an update replaces all of them with the same new row)."""
+    order = precedence_order(ARRIVAL) if order is None else order
     row = F.struct(*[F.col(c) for c in VERSION_COLUMNS])
     return (base_versions(base).where(F.col("operation_id").isNotNull())
-            .groupBy("operation_id").agg(F.max_by(row, precedence_order(ARRIVAL)).alias("w"))
+            .groupBy("operation_id").agg(F.max_by(row, order).alias("w"))
             .select("w.*"))
 
 
-def _steps(base: DataFrame, kept: DataFrame) -> DataFrame:
+def _steps(base: DataFrame, kept: DataFrame, order: Column | None = None) -> DataFrame:
     """Non-null-key versions in batch order with the previous version's values alongside."""
-    versions = _as_stored(base_representatives(base).unionByName(
+    versions = _as_stored(base_representatives(base, order).unionByName(
         kept.where(F.col("operation_id").isNotNull())
     ))
     w = Window.partitionBy("operation_id").orderBy("batch_id")
@@ -112,8 +113,12 @@ def _changed(a: str, b: str) -> Column:
 
 
 def exchange_moves(base: DataFrame, kept: DataFrame) -> DataFrame:
-    """Trades whose successive versions changed exchange or side, with change counts."""
-    steps = _steps(base, kept).select(
+    """Trades whose successive versions changed exchange or side, with change counts.
+
+    Of several base rows with one key, the newest counts; ties go to the greater exchange, then the greater operation.
+    """
+    newest = F.struct(F.col("timestamp").isNotNull(), "timestamp", F.nullif("exchange", F.lit("")), "operation")
+    steps = _steps(base, kept, newest).select(
         "operation_id", "batch_id", "exchange",
         (F.col("prev_batch_id").isNotNull() & _changed("exchange", "prev_exchange"))
         .alias("exchange_changed"),

@@ -1,6 +1,6 @@
 """Keyed table operators: in-batch dedupe, upsert folding, time travel and precedence.
 
-Bronze is the current state of a table keyed by ``operation_id``. Every message and every row
+Bronze is the current state of a table keyed by ``operation_id``, or by another column if a job says so. Every message and every row
 of the table as it stood before the stream (the *base*) is a *version* of a trade. Instead of
 applying ``MERGE`` batch after batch, bronze is computed as one keyed aggregation over all
 versions: per key, the version ranked highest by the precedence order wins. For arrival
@@ -36,6 +36,7 @@ ARRIVAL = "arrival"
 EVENT_TIME = "event_time"
 PRECEDENCES = (ARRIVAL, EVENT_TIME)
 
+KEY = "operation_id"
 VERSION_COLUMNS: tuple[str, ...] = tuple(VERSION_SCHEMA.fieldNames())
 BASE_BATCH = -1
 
@@ -95,20 +96,20 @@ def message_versions(messages: DataFrame, as_of: int | None = None) -> DataFrame
     return decoded.where(~F.col("is_corrupt")).select(*VERSION_COLUMNS)
 
 
-def latest_per_key_in_batch(versions: DataFrame) -> DataFrame:
+def latest_per_key_in_batch(versions: DataFrame, key: str = KEY) -> DataFrame:
     """Per batch and key, the newest version; all NULL keys of a batch form one group.
 
     Output columns: ``batch_id``, ``seq`` and the eight bronze columns.
     """
     winner = F.max_by(F.struct(*[F.col(c) for c in VERSION_COLUMNS]), in_batch_order())
     return (
-        versions.groupBy("batch_id", "operation_id")
+        versions.groupBy("batch_id", key)
         .agg(winner.alias("w"))
         .select(F.col("w.batch_id"), F.col("w.seq"), *[F.col(f"w.{c}") for c in BRONZE_COLUMNS])
     )
 
 
-def fold_versions(versions: DataFrame, precedence: str = ARRIVAL) -> DataFrame:
+def fold_versions(versions: DataFrame, precedence: str = ARRIVAL, key: str = KEY) -> DataFrame:
     """Keyed state after applying every version: the rows of bronze, with version columns.
 
     ``versions`` may carry ``in_base`` (rows of the starting table); without it, rows of batch
@@ -119,7 +120,7 @@ def fold_versions(versions: DataFrame, precedence: str = ARRIVAL) -> DataFrame:
         versions = versions.withColumn("in_base", F.col("batch_id") == BASE_BATCH)
     order = precedence_order(precedence)
     row = F.struct(*[F.col(c) for c in VERSION_COLUMNS])
-    has_key = F.col("operation_id").isNotNull()
+    has_key = F.col(key).isNotNull()
     in_base = F.col("in_base")
 
     base_null = versions.where(~has_key & in_base).select(*VERSION_COLUMNS)
@@ -129,7 +130,7 @@ def fold_versions(versions: DataFrame, precedence: str = ARRIVAL) -> DataFrame:
         .agg(F.max_by(row, order).alias("w"))
         .select("w.*")
     )
-    per_key = versions.where(has_key).groupBy("operation_id").agg(
+    per_key = versions.where(has_key).groupBy(key).agg(
         F.max_by(row, order).alias("w"),
         F.count_if(in_base).alias("n_base"),
         F.count_if(~in_base).alias("n_changes"),
@@ -143,9 +144,8 @@ def fold_versions(versions: DataFrame, precedence: str = ARRIVAL) -> DataFrame:
         .select(F.explode(F.array_repeat(F.col("w"), copies)).alias("w"))
         .select("w.*")
     )
-    untouched_keys = per_key.where((F.col("n_changes") == 0) & (F.col("n_base") > 1)).select(
-        "operation_id")
-    untouched = (versions.where(has_key & in_base).join(untouched_keys, "operation_id", "left_semi")
+    untouched_keys = per_key.where((F.col("n_changes") == 0) & (F.col("n_base") > 1)).select(key)
+    untouched = (versions.where(has_key & in_base).join(untouched_keys, key, "left_semi")
                  .select(*VERSION_COLUMNS))
     return updated.unionByName(untouched).unionByName(null_winners).unionByName(base_null)
 

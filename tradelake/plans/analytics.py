@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelake.operators import analytics
+from tradelake.operators import analytics, keyed, layers, segments, surveillance
 from tradelake.plans.bronze import _tables, routed_trades
-from tradelake.operators import keyed, layers
+from tradelake.session import new_work_dir
 
 
 def daily_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,3 +106,27 @@ def price_anomaly_model(spark: SparkSession, tables_dir: str, threshold: float =
     trades = layers.routed(keyed.bronze_rows(streamed)).select(
         "operation_id", "symbol", "timestamp", "exchange", "price")
     return analytics.score_price_anomalies(trades, profile, threshold)
+
+
+def best_execution_check(spark: SparkSession, tables_dir: str, max_age_seconds: int = 600) -> DataFrame:
+    """Each trade's price against the last price of its symbol on another exchange."""
+    return surveillance.best_execution(routed_trades(spark, tables_dir), max_age_seconds)
+
+
+def quick_reversals(spark: SparkSession, tables_dir: str, max_gap_seconds: int = 600) -> DataFrame:
+    """Trades that reverse the same trader's previous trade in the same symbol within minutes."""
+    return surveillance.quick_reversals(routed_trades(spark, tables_dir), max_gap_seconds)
+
+
+def symbols_traded_together(spark: SparkSession, tables_dir: str, min_traders: int = 5) -> DataFrame:
+    """Symbols that several traders trade in one session."""
+    path = new_work_dir(spark, "sessions")
+    analytics.session_trades(routed_trades(spark, tables_dir)).select("person_name", "session", "symbol").distinct().write.parquet(path)
+    return surveillance.traded_together(spark.read.parquet(path), min_traders)
+
+
+def trader_segments(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Traders in up to ``k`` segments of similar behaviour, for the dashboard's view of patterns."""
+    path = new_work_dir(spark, "traders")
+    segments.trader_profiles(routed_trades(spark, tables_dir)).write.parquet(path)
+    return segments.segment_traders(spark.read.parquet(path), k)

@@ -11,7 +11,8 @@ vers AS (
   FROM (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY operation_id
-      ORDER BY timestamp IS NOT NULL DESC, timestamp DESC, price DESC, exchange DESC, operation DESC, person_name DESC, symbol DESC, currency DESC) AS brn
+      ORDER BY timestamp IS NOT NULL DESC, timestamp DESC,
+        nullif(exchange, '') DESC NULLS LAST, operation DESC NULLS LAST) AS brn
     FROM trade_base WHERE operation_id IS NOT NULL) b
   WHERE brn = 1
   ) base_rep

@@ -72,12 +72,17 @@ def run_medallion(catalog: LayerCatalog, bronze: DataFrame) -> tuple[SilverTable
     return silver, gold
 
 
+def store_bronze(catalog: LayerCatalog, bronze: DataFrame) -> DataFrame:
+    """Store bronze as the partitioned bronze table, so that both sides read it without folding it again."""
+    name = catalog.create_bronze_table()
+    catalog.overwrite(bronze, name)
+    return catalog.read(name, BRONZE_SCHEMA)
+
+
 def materialize_bronze(spark: SparkSession, tables_dir: str, catalog: LayerCatalog) -> DataFrame:
     """Build final bronze from the feed and store it as the partitioned bronze table."""
     t = _tables(spark, tables_dir)
-    name = catalog.create_bronze_table()
-    catalog.overwrite(keyed.bronze(t.messages(), t.base()), name)
-    return catalog.read(name, BRONZE_SCHEMA)
+    return store_bronze(catalog, keyed.bronze(t.messages(), t.base()))
 
 
 def silver_sales_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -159,7 +164,7 @@ def _append_runs(spark: SparkSession, tables_dir: str, runs: tuple[int, ...],
     t = _tables(spark, tables_dir)
     silver = None
     for as_of in runs:
-        silver = append_silver(catalog, keyed.bronze(t.messages(), t.base(), as_of=as_of))
+        silver = append_silver(catalog, store_bronze(catalog, keyed.bronze(t.messages(), t.base(), as_of=as_of)))
     if silver is None:
         sales, purchases = catalog.create_silver_tables()
         silver = SilverTables(sales, purchases)
@@ -209,15 +214,22 @@ def bronze_exchange_slice(spark: SparkSession, tables_dir: str, exchange: str =
     return bronze.where(F.col("exchange") == F.lit(exchange))
 
 
+PUBLISHED_SCHEMA = "value string, key string"
+
+
+def publish(bronze: DataFrame, folder: str) -> None:
+    """Write bronze rows as lines of wire JSON, one text folder per key (the exchange or 'None')."""
+    key = F.coalesce(F.nullif(F.col("exchange"), F.lit("")), F.lit("None"))
+    bronze.select(encode_wire_json().alias("value"), key.alias("key")).write.partitionBy("key").text(folder)
+
+
 def publish_keyed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze rows published as wire JSON, one text folder per key (the exchange or 'None')."""
     t = _tables(spark, tables_dir)
     bronze = keyed.bronze(t.messages(), t.base())
     out = new_work_dir(spark, "publish")
-    key = F.coalesce(F.nullif(F.col("exchange"), F.lit("")), F.lit("None"))
-    bronze.select(encode_wire_json().alias("value"), key.alias("key")).write.partitionBy(
-        "key").text(out)
-    return spark.read.schema("value string, key string").text(out).select("key", "value")
+    publish(bronze, out)
+    return spark.read.schema(PUBLISHED_SCHEMA).text(out).select("key", "value")
 
 
 def bronze_compaction(spark: SparkSession, tables_dir: str, fold_through: int = 863) -> DataFrame:

@@ -13,7 +13,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from tradelake.plans.catalog import PURCHASES_TABLE, SALES_TABLE, LayerCatalog
-from tradelake.plans.medallion import gold_side_counts, run_medallion
+from tradelake.plans.medallion import gold_side_counts, run_medallion, store_bronze
 from tradelake.plans.store import BronzeStore
 from tradelake.session import build_session
 
@@ -21,7 +21,7 @@ from tradelake.session import build_session
 def refresh_from_store(catalog: LayerCatalog, bronze_dir: str) -> DataFrame:
     """Refresh silver and gold from the bronze store that a stream writes; return gold per side."""
     bronze = BronzeStore(catalog.spark, bronze_dir, catalog.partition_column).read()
-    _, gold = run_medallion(catalog, bronze)
+    _, gold = run_medallion(catalog, store_bronze(catalog, bronze))
     return gold_side_counts(catalog, gold)
 
 

@@ -15,20 +15,26 @@ Run it as a module::
 
     python -m tradelake.streaming.bronze_ingest --landing DIR --bronze DIR \
         --checkpoint DIR [--base-table PATH] [--trigger "100 seconds" | --available-now] \
-        [--cleanse] [--compact-every N]
+        [--cleanse] [--compact-every N] [--table NAME] [--primary-key COLUMN] [--partition-key COLUMN] \
+        [--precedence arrival|event_time] [--source-format FORMAT] [--source-schema DDL] [--source-options JSON]
+
+Any Spark stream source will do whose rows have the message's body in ``value``. Without a ``batch_id``, each micro-batch is
+a delivery batch of its own; with event-time precedence the result then doesn't depend on how messages are cut into them.
 """
 
 from __future__ import annotations
 
 import argparse
-from dataclasses import dataclass
+import json
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tradelake.operators import keyed, quality
 from tradelake.plans.store import BronzeStore
-from tradelake.schema import BRONZE_COLUMNS, BRONZE_SCHEMA
+from tradelake.schema import BRONZE_COLUMNS, BRONZE_SCHEMA, MESSAGE_SCHEMA
 from tradelake.sources.messages import decode_messages
 from tradelake.streaming.source import has_checkpoint, read_message_stream
 
@@ -49,27 +55,38 @@ class IngestConfig:
     max_files_per_trigger: int | None = None
     cleanse: bool = False
     compact_every: int | None = None
+    table: str | None = None
+    precedence: str = keyed.ARRIVAL
+    source_format: str = "parquet"
+    source_schema: StructType | str = MESSAGE_SCHEMA
+    source_options: dict[str, str] = field(default_factory=dict)
+
+    @property
+    def table_dir(self) -> str:
+        """The folder of the bronze table: ``bronze_dir``, or the folder named after the table in it."""
+        return "/".join(part.rstrip("/") for part in (self.bronze_dir, self.table) if part)
 
     @property
     def metrics_dir(self) -> str:
-        return f"{self.bronze_dir.rstrip('/')}/batch_metrics"
+        return f"{self.table_dir}/batch_metrics"
 
     @property
     def quarantine_dir(self) -> str:
-        return f"{self.bronze_dir.rstrip('/')}/quarantine"
+        return f"{self.table_dir}/quarantine"
 
 
 def bronze_store(spark: SparkSession, config: IngestConfig) -> BronzeStore:
-    """The bronze store of a job, in its bronze folder."""
-    return BronzeStore(spark, config.bronze_dir, config.partition_key)
+    """The bronze store of a job, in its table's folder."""
+    return BronzeStore(spark, config.table_dir, config.partition_key, config.primary_key, config.precedence)
 
 
 class BronzeIngest:
     """The streaming bronze job; ``start()`` returns the running ``StreamingQuery``."""
 
     def __init__(self, spark: SparkSession, config: IngestConfig):
-        if config.primary_key != "operation_id":
-            raise ValueError("bronze is keyed by operation_id")
+        unknown = {config.primary_key, config.partition_key} - set(BRONZE_COLUMNS)
+        if unknown:
+            raise ValueError(f"bronze has no column {', '.join(sorted(unknown))}")
         self.spark = spark
         self.config = config
         self.store = bronze_store(spark, config)
@@ -92,7 +109,9 @@ class BronzeIngest:
             self.store.initialize(self.spark.createDataFrame([], BRONZE_SCHEMA))
         if batch.isEmpty():
             return
-        batch = batch.persist()
+        # Sources without batch and sequence numbers count each micro-batch as one delivery batch.
+        batch = batch.withColumns({name: F.lit(value).cast("long") for name, value in (("batch_id", epoch), ("seq", None))
+                                   if name not in batch.columns}).persist()
         try:
             decoded = decode_messages(batch, keep=("seq", "batch_id"))
             metrics = quality.batch_quality_counts(decoded)
@@ -102,7 +121,7 @@ class BronzeIngest:
                 accepted, rejected = quality.quarantine(decoded)
                 rejected.write.mode("overwrite").parquet(f"{self.config.quarantine_dir}/epoch={epoch}")
             versions = accepted.select(*keyed.VERSION_COLUMNS)
-            self.store.write_changes(keyed.latest_per_key_in_batch(versions), epoch)
+            self.store.write_changes(keyed.latest_per_key_in_batch(versions, self.config.primary_key), epoch)
         finally:
             batch.unpersist()
         # This micro-batch may still be replayed, so only the ones before it are folded.
@@ -113,7 +132,7 @@ class BronzeIngest:
         """Start the stream on the configured trigger, or once over all landed data."""
         c = self.config
         stream = read_message_stream(self.spark, c.landing_dir, c.checkpoint, c.start_at,
-                                     c.max_files_per_trigger)
+                                     c.max_files_per_trigger, c.source_format, c.source_schema, c.source_options)
         writer = stream.writeStream.foreachBatch(self.process_batch).option(
             "checkpointLocation", c.checkpoint)
         if available_now or not c.trigger:
@@ -153,13 +172,20 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--start-at")
     parser.add_argument("--cleanse", action="store_true", help="keep rejected messages out of bronze")
     parser.add_argument("--compact-every", type=int, help="micro-batches between two compactions")
+    parser.add_argument("--table", help="keep the table in this folder of the bronze folder")
+    parser.add_argument("--precedence", choices=keyed.PRECEDENCES, default=keyed.ARRIVAL)
+    parser.add_argument("--source-format", default="parquet")
+    parser.add_argument("--source-schema", default=MESSAGE_SCHEMA, help="columns of the source, as in CREATE TABLE")
+    parser.add_argument("--source-options", type=json.loads, default={}, help="options of the source, as a JSON object")
     args = parser.parse_args(argv)
     from tradelake.session import build_session
 
     spark = build_session("bronze_ingest")
     config = IngestConfig(args.landing, args.bronze, args.checkpoint, args.primary_key,
                           args.partition_key, None if args.available_now else args.trigger,
-                          args.start_at, cleanse=args.cleanse, compact_every=args.compact_every)
+                          args.start_at, cleanse=args.cleanse, compact_every=args.compact_every, table=args.table,
+                          precedence=args.precedence, source_format=args.source_format,
+                          source_schema=args.source_schema, source_options=args.source_options)
     job = BronzeIngest(spark, config)
     job.prepare(spark.read.parquet(args.base_table) if args.base_table else None)
     job.start().awaitTermination()
