@@ -1,14 +1,23 @@
 import os
-import time
 import uuid
 
 from pyspark.sql import functions as F
 
-from tests.builders import empty_base, upsert_messages
+from tests.builders import empty_base, messages, trade, upsert_messages
+from tests.support import compare, data_dir, duckdb_result
 from tradelake.operators import keyed
+from tradelake.plans import feed
 from tradelake.session import shared_root
+from tradelake.sources import TradeTables
 from tradelake.streaming import BronzeIngest, IngestConfig
-from tradelake.streaming.jobs import EventTimeWindows, FirstArrivalDedupe, RawLanding, RunningCounts
+from tradelake.streaming.jobs import (
+    ArrivalLag,
+    EventTimeWindows,
+    FirstArrivalDedupe,
+    RawLanding,
+    RunningCounts,
+    SymbolBursts,
+)
 
 
 def _root(spark):
@@ -108,23 +117,32 @@ def test_other_stream_jobs_survive_a_restart(spark):
             assert got == {"a": 1, "b": 3, "c": 4, "d": 6, "e": 12, "f": 14}
 
 
-def test_event_time_windows_follow_the_watermark(spark):
-    from tests.builders import messages, trade
-
-    rows = [(1, 0, trade("a", "2024-01-01 10:00:00", "X", 1, "sale")),
-            (2, 1, trade("b", "2024-01-01 10:30:00", "X", 2, "sale")),
-            (3, 2, trade("c", "2024-01-01 10:19:59", "X", 4, "sale")),
-            (4, 2, trade("d", "2024-01-01 10:20:01", "X", 8, "sale"))]
-    msgs = messages(spark, rows)
+def test_live_reports_equal_their_replay_across_restarts(spark):
+    """The feed's odd messages arrive in three parts; each job is stopped and started again between them."""
+    folder = data_dir("odd")
+    msgs = TradeTables(spark, folder).messages()
+    root = _root(spark)
+    for low, high in ((-1, 500), (500, 1000), (1000, 2000)):
+        msgs.where((F.col("batch_id") > low) & (F.col("batch_id") <= high)).write.mode("append").parquet(f"{root}/landing")
+        for job_type in (EventTimeWindows, ArrivalLag, SymbolBursts):
+            job = job_type(spark, f"{root}/landing", f"{root}/{job_type.__name__}", f"{root}/cp-{job_type.__name__}")
+            job.start(available_now=True).awaitTermination()
+    def table(job_type):
+        return job_type(spark, f"{root}/landing", f"{root}/{job_type.__name__}", f"{root}/cp-{job_type.__name__}")
+    for got, name in ((table(EventTimeWindows).table(), "stream_event_time_windows"), (table(ArrivalLag).table(), "stream_arrival_lag"),
+                      (table(SymbolBursts).table(), "stream_symbol_bursts")):
+        assert not compare(got, duckdb_result(folder, name), rel=1e-6), name
+    dropped = {r.batch_id: r.n_dropped for r in table(EventTimeWindows).dropped().collect()}
+    assert dropped == {r.batch_id: r.n_dropped for r in feed.late_drops_per_batch(spark, folder).collect()}
+
+
+def test_event_time_windows_drop_rows_by_their_own_time(spark):
+    # Made-up trades: after 10:30 the watermark is 10:20:00, and the row one second before it is dropped.
+    rows = [(1, 0, trade("a", "2024-01-01 10:00:00", "X", 1, "sale")), (2, 1, trade("b", "2024-01-01 10:30:00", "X", 2, "sale")),
+            (3, 2, trade("c", "2024-01-01 10:20:00", "X", 4, "sale")), (4, 2, trade("d", "2024-01-01 10:20:01", "X", 8, "sale"))]
     root = _root(spark)
-    for batch in (0, 1, 2):
-        _land(msgs, f"{root}/landing", batch)
-        time.sleep(1.1)  # files are read in modification-time order, kept to whole seconds
-    job = EventTimeWindows(spark, f"{root}/landing", f"{root}/out", f"{root}/cp", 1)
+    messages(spark, rows).write.parquet(f"{root}/landing")
+    job = EventTimeWindows(spark, f"{root}/landing", f"{root}/out", f"{root}/cp")
     job.start(available_now=True).awaitTermination()
-    got = {(r.window_start.hour, r.window_start.minute): (r.n_messages, r.total_price)
-           for r in job.table().collect()}
-    # The row after the watermark (10:20:00) is kept. Spark decides lateness by the window's end,
-    # so the 10:19:59 row, whose window [10:15, 10:20) is not yet evicted, is kept as well; the
-    # batch replay in tradelake.plans.feed drops it by its own time.
-    assert got == {(10, 0): (1, 1.0), (10, 30): (1, 2.0), (10, 20): (1, 8.0), (10, 15): (1, 4.0)}
+    assert {(r.window_start.minute, r.total_price) for r in job.table().collect()} == {(0, 1.0), (30, 2.0), (20, 8.0)}
+    assert {r.batch_id: r.n_dropped for r in job.dropped().collect()} == {0: 0, 1: 0, 2: 1}

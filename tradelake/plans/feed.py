@@ -116,24 +116,40 @@ def _timed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per micro-batch: how far behind arrival the trade times are."""
-    rows = _timed(spark, tables_dir).select("batch_id", lag_seconds("arrived_at", "timestamp").alias("lag"))
-    return rows.groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("n_messages"),
-        F.avg("lag").alias("mean_lag_seconds"),
-        F.max("lag").alias("max_lag_seconds"),
-        F.count_if(F.col("lag") < 0).alias("n_future"),
-        F.count_if(F.col("lag") > 600).alias("n_late"),
-    )
+    return mean_lags(lag_sums(_timed(spark, tables_dir)))
+
+
+def lag_sums(rows: DataFrame) -> DataFrame:
+    """Per batch, the counts and sums of :func:`mean_lags`, which add up over parts of a batch."""
+    lags = rows.select("batch_id", lag_seconds("arrived_at", "timestamp").alias("lag"))
+    return lags.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("n_messages"), F.sum("lag").alias("total_lag"), F.max("lag").alias("max_lag_seconds"),
+        F.count_if(F.col("lag") < 0).alias("n_future"), F.count_if(F.col("lag") > 600).alias("n_late"))
+
+
+def mean_lags(sums: DataFrame) -> DataFrame:
+    """Messages, mean and largest lag per batch, how many were dated ahead, and how many came over ten minutes late."""
+    total = {name: F.sum(name).alias(name) for name in ("n_messages", "n_future", "n_late")}
+    return sums.groupBy("batch_id").agg(
+        total["n_messages"], (F.sum("total_lag") / F.sum("n_messages")).alias("mean_lag_seconds"),
+        F.max("max_lag_seconds").alias("max_lag_seconds"), total["n_future"], total["n_late"])
 
 
-def watermarked(rows: DataFrame, delay_seconds: int = 600) -> DataFrame:
+def batch_maxima(rows: DataFrame) -> DataFrame:
+    """The largest event time of each delivery batch, as ``batch_max``."""
+    return rows.groupBy("batch_id").agg(F.max("timestamp").alias("batch_max"))
+
+
+def watermarked(rows: DataFrame, delay_seconds: int = 600, known: DataFrame | None = None) -> DataFrame:
     """Rows with ``late`` set as a stream with an event-time watermark would drop them.
 
     The watermark of batch b is the largest event time of all earlier batches minus the
     delay; a row at or before it is late. Per-batch maxima form a table bounded by the number
-    of batches, so the running maximum is cheap.
+    of batches, so the running maximum is cheap. ``known`` holds such maxima of batches that were seen before.
     """
-    per_batch = rows.groupBy("batch_id").agg(F.max("timestamp").alias("batch_max"))
+    per_batch = batch_maxima(rows)
+    if known is not None:
+        per_batch = per_batch.unionByName(known).groupBy("batch_id").agg(F.max("batch_max").alias("batch_max"))
     earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
     marks = per_batch.select(
         "batch_id",
@@ -148,7 +164,11 @@ def stream_event_time_windows(spark: SparkSession, tables_dir: str, window_secon
                               delay_seconds: int = 600) -> DataFrame:
     """Five-minute event-time windows per exchange, dropping messages behind a ten-minute
     watermark, as the stream computes them with one micro-batch per delivery batch."""
-    rows = watermarked(_timed(spark, tables_dir), delay_seconds).where(~F.col("late"))
+    return window_totals(watermarked(_timed(spark, tables_dir), delay_seconds).where(~F.col("late")), window_seconds)
+
+
+def window_totals(rows: DataFrame, window_seconds: int = 300) -> DataFrame:
+    """Messages and total price per exchange and aligned window of event time."""
     return rows.groupBy("exchange", utc_window_start("timestamp", window_seconds).alias("window_start")).agg(
         F.count(F.lit(1)).alias("n_messages"), F.sum("price").alias("total_price"))
 

@@ -8,12 +8,14 @@ latest epoch.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradelake.functions.wire import decode_frame
+from tradelake.functions.wire import decode_frame, utc_window_start
+from tradelake.plans.feed import lag_sums, mean_lags, watermarked, window_totals
 from tradelake.plans.store import path_exists
 from tradelake.schema import MESSAGE_SCHEMA, WIRE_FIELDS
 from tradelake.streaming.source import read_message_stream
@@ -46,8 +48,9 @@ class StreamJob:
     def _write_epoch(self, batch: DataFrame, epoch: int) -> None:
         batch.write.mode("overwrite").parquet(f"{self.output_dir}/epoch={epoch}")
 
-    def _start(self, df: DataFrame, mode: str, available_now: bool, trigger: str):
-        writer = (df.writeStream.outputMode(mode).foreachBatch(self._write_epoch)
+    def _start(self, df: DataFrame, mode: str, available_now: bool, trigger: str,
+               write: Callable[[DataFrame, int], None] | None = None):
+        writer = (df.writeStream.outputMode(mode).foreachBatch(write or self._write_epoch)
                   .option("checkpointLocation", self.checkpoint))
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
             processingTime=trigger)
@@ -119,39 +122,94 @@ class FirstArrivalDedupe(StreamJob):
         return _latest_epoch(self._epochs(FIRST_ARRIVAL_SCHEMA), ["operation_id"])
 
 
+def _timed_stream(stream: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    d = _decoded_stream(stream, keep)
+    return d.where(~F.col("is_corrupt") & F.col("timestamp").isNotNull())
+
+
 WINDOW_SCHEMA = "exchange string, window_start timestamp, n_messages bigint, total_price double"
+MARK_SCHEMA = "batch_id bigint, batch_max timestamp, n_dropped bigint"
 
 
+@dataclass
 class EventTimeWindows(StreamJob):
     """Event-time windows per exchange behind a watermark; late messages are dropped.
 
-    With one micro-batch per delivery batch, a message is dropped when its time is at or
-    before the largest event time of earlier batches minus ``delay``. Update mode writes each
-    window as it changes, so the output holds every window once the stream has ended. Spark
-    reports the dropped rows per batch as ``numRowsDroppedByWatermark`` in query progress.
+    A message is dropped when its own time is at or before the largest event time of earlier delivery batches minus the
+    delay. Spark's watermark judges a row by the end of its window instead, so the job keeps its own: each micro-batch
+    stores the largest time of its delivery batches, and reads those of the micro-batches before it. It may hold any
+    number of delivery batches. Windows are stored as partial sums, so none is kept in memory, and a replayed micro-batch replaces its own.
     """
 
-    window: str = "5 minutes"
-    delay: str = "10 minutes"
+    window_seconds: int = 300
+    delay_seconds: int = 600
+
+    def _marks(self) -> StreamJob:
+        return StreamJob(self.spark, self.landing_dir, f"{self.output_dir}/marks", self.checkpoint)
+
+    def _windows(self) -> StreamJob:
+        return StreamJob(self.spark, self.landing_dir, f"{self.output_dir}/windows", self.checkpoint)
+
+    def _add(self, batch: DataFrame, epoch: int) -> None:
+        batch = batch.persist()
+        try:
+            known = self._marks()._epochs(MARK_SCHEMA).where(F.col("epoch") < epoch).select("batch_id", "batch_max")
+            rows = watermarked(batch, self.delay_seconds, known)
+            marks = rows.groupBy("batch_id").agg(F.max("timestamp").alias("batch_max"), F.count_if("late").alias("n_dropped"))
+            self._windows()._write_epoch(window_totals(rows.where(~F.col("late")), self.window_seconds), epoch)
+            self._marks()._write_epoch(marks, epoch)
+        finally:
+            batch.unpersist()
 
     def start(self, available_now: bool = True, trigger: str = "100 seconds"):
-        d = _decoded_stream(self.stream(), ("batch_id",))
-        d = d.where(~F.col("is_corrupt") & F.col("timestamp").isNotNull())
-        agg = (d.withWatermark("timestamp", self.delay)
-               .groupBy("exchange", F.window("timestamp", self.window).alias("w"))
-               .agg(F.count(F.lit(1)).alias("n_messages"), F.sum("price").alias("total_price"))
-               .select("exchange", F.col("w.start").alias("window_start"), "n_messages",
-                       "total_price"))
-        return self._start(agg, "update", available_now, trigger)
+        return self._start(_timed_stream(self.stream(), ("batch_id",)), "append", available_now, trigger, self._add)
+
+    def table(self) -> DataFrame:
+        return self._windows()._epochs(WINDOW_SCHEMA).groupBy("exchange", "window_start").agg(
+            F.sum("n_messages").alias("n_messages"), F.sum("total_price").alias("total_price"))
+
+    def dropped(self) -> DataFrame:
+        """Late messages dropped per delivery batch."""
+        return self._marks()._epochs(MARK_SCHEMA).groupBy("batch_id").agg(F.sum("n_dropped").alias("n_dropped"))
+
+
+LAG_SCHEMA = "batch_id bigint, n_messages bigint, total_lag bigint, max_lag_seconds bigint, n_future bigint, n_late bigint"
+
+
+class ArrivalLag(StreamJob):
+    """How far behind arrival the trade times of each delivery batch are."""
+
+    def _add(self, batch: DataFrame, epoch: int) -> None:
+        self._write_epoch(lag_sums(batch), epoch)
+
+    def start(self, available_now: bool = True, trigger: str = "100 seconds"):
+        return self._start(_timed_stream(self.stream(), ("batch_id", "arrived_at")), "append", available_now, trigger, self._add)
 
     def table(self) -> DataFrame:
-        return _latest_epoch(self._epochs(WINDOW_SCHEMA), ["exchange", "window_start"])
+        return mean_lags(self._epochs(LAG_SCHEMA))
+
+
+BURST_SCHEMA = "symbol string, window_start timestamp, n_trades bigint"
+
+
+@dataclass
+class SymbolBursts(StreamJob):
+    """Symbols with many distinct trades in one minute of event time.
+
+    The checkpoint's state holds every (symbol, minute, trade) once, so redeliveries and corrections count once across
+    micro-batches and restarts. Each micro-batch writes only the trades that are new in it.
+    """
+
+    min_trades: int = 20
 
+    def _add(self, batch: DataFrame, epoch: int) -> None:
+        self._write_epoch(batch.groupBy("symbol", "window_start").agg(F.count("*").alias("n_trades")), epoch)
 
-def dropped_by_watermark(query) -> list[tuple[int, int]]:
-    """``(batch id, rows dropped as late)`` for each progress report a query still holds."""
-    out = []
-    for p in query.recentProgress:
-        dropped = sum(op.get("numRowsDroppedByWatermark", 0) for op in p.get("stateOperators", []))
-        out.append((p["batchId"], dropped))
-    return out
+    def start(self, available_now: bool = True, trigger: str = "100 seconds"):
+        trades = _timed_stream(self.stream(), ()).where(F.col("symbol").isNotNull() & F.col("operation_id").isNotNull()).select(
+            "symbol", utc_window_start("timestamp", 60).alias("window_start"), "operation_id")
+        return self._start(trades.dropDuplicates(), "append", available_now, trigger, self._add)
+
+    def table(self) -> DataFrame:
+        counts = self._epochs(BURST_SCHEMA).groupBy("symbol", "window_start").agg(F.sum("n_trades").alias("n_trades"))
+        return counts.where(F.col("n_trades") >= self.min_trades)
