@@ -5,6 +5,7 @@ import os
 import numpy as np
 from sentencepiece import SentencePieceProcessor
 
+from tradelake.llm import subwords
 from tradelake.llm.sharding import shard_documents
 from tradelake.llm.subwords import MODEL_FILE, SubwordCodec, decode_texts, encode_texts
 from tradelake.llm.token_counts import count_tokens
@@ -25,11 +26,10 @@ def test_every_segmentation_decodes_to_the_text():
     found = set()
     for seed in range(20):
         codec = SubwordCodec(MODEL, dropout=0.3, seed=seed)
-        codec.prepare(TEXTS[:4])
-        plain = SubwordCodec(MODEL, dropout=0.3, seed=seed)
-        for text in TEXTS:
+        together = codec.encode_many(TEXTS, [0] * len(TEXTS))
+        for text, ids in zip(TEXTS, together, strict=True):
             assert codec.decode(codec.encode(text)) == text
-            assert codec.encode(text) == plain.encode(text)
+            assert codec.encode(text) == ids.tolist()
         found.add(tuple(codec.encode("international understanding")))
     assert len(found) > 5
 
@@ -43,8 +43,8 @@ def test_each_occurrence_of_a_word_is_segmented_anew():
     assert words == ["understanding"] * 2000
     plain = SubwordCodec(MODEL, dropout=0).encode("understanding")
     rng = np.random.default_rng(1)
-    expected = np.mean([codec._merge("▁understanding", set(np.flatnonzero(rng.random(50) < 0.1).tolist()))[0] == plain
-                        for _ in range(2000)])
+    alone = [SubwordCodec.encode(codec, "understanding", int(n)) for n in rng.integers(1 << 32, size=2000)]
+    expected = np.mean([ids == plain for ids in alone])
     found, word = [], []
     for n in ids:
         if codec.surface[n].startswith(b" ") and word:
@@ -55,12 +55,21 @@ def test_each_occurrence_of_a_word_is_segmented_anew():
     assert abs(found.count(tuple(plain)) / 2000 - expected) < 0.05
 
 
-def test_skipped_merges_are_the_same_one_by_one_and_together():
-    codec = SubwordCodec(MODEL)
-    words = ["▁international", "▁understanding", "▁naïve", "▁a", "▁"] * 3
-    skips = [()] * 5 + [(0, 3)] * 5 + [(1, 2, 6)] * 5
-    together = [(np.frombuffer(ids, np.int32).tolist(), tried) for ids, tried in codec._merge_all(words, skips)]
-    assert together == [codec._merge(w, s) for w, s in zip(words, skips)]
+def test_words_with_an_agenda_of_their_own_are_segmented_alike(monkeypatch):
+    codec = SubwordCodec(MODEL, dropout=0.2)
+    texts = [*TEXTS, "international understanding of naïve a 日本 words"]
+    together = [ids.tolist() for ids in codec.encode_many(texts, range(len(texts)))]
+    monkeypatch.setattr(subwords, "SHORT_WORD", 0)
+    assert [ids.tolist() for ids in codec.encode_many(texts, range(len(texts)))] == together
+
+
+def test_a_merge_is_skipped_as_often_as_asked():
+    """A word of two characters has a single merge, so the share of unmerged ones is the dropout itself."""
+    codec = SubwordCodec(MODEL, dropout=0.25)
+    merged = SubwordCodec(MODEL, dropout=0).encode("a")
+    ids = codec.encode(" ".join(["a"] * 20_000))
+    assert len(merged) == 1
+    assert abs((len(ids) - 20_000) / 20_000 - 0.25) < 0.02
 
 
 def test_encoding_of_odd_rows(spark, odd_documents):

@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from collections.abc import Container, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
@@ -27,19 +27,14 @@ DROPOUT = 0.1
 SEED = 1
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
-LITERAL = ""
-"""Takes the place of a U+2581 of the text among the words."""
-CACHED_WORDS = 300_000
-"""Segmentations kept in memory, each with the merges skipped for it."""
+LITERAL = 0x110000
+"""Takes the place of a U+2581 of the text among its characters; no piece holds it."""
+UNKNOWN, INSIDE = -1, -2
 SHORT_WORD = 64
-PREPARED_WORDS = 20_000
+PAIR_BITS = 18
 _MASK = (1 << 64) - 1
 
 
-def _packed(ids: list[int]) -> bytes:
-    return np.array(ids, np.int32).tobytes()
-
-
 class SubwordCodec:
     """Encodes to and decodes from the piece ids of a SentencePiece BPE model with byte fallback."""
 
@@ -63,13 +58,9 @@ class SubwordCodec:
                 self.surface.append(piece.replace(SPACE, " ").encode())
         if not any(self.bytes):
             raise ValueError("the model needs byte pieces, or rare characters could not be decoded")
-        # No piece reaches from a word into the next, so words can be encoded one by one.
-        across = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.pieces)
-        self.words = re.compile(r"(?s:.+)" if across else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-        # By word, or by word and the numbers of the skipped merges: packed ids, and how many merges were tried.
-        self.ids: dict[str | tuple, bytes] = {}
-        self.tried: dict[str | tuple, int] = {}
-        self._literal = _packed([self.bytes[b] for b in SPACE.encode()])
+        # No piece reaches from a word into the next, so words can be encoded side by side.
+        self.by_words = not any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.pieces)
+        self._byte_ids = np.array(self.bytes, np.int32)
         self._index_pairs()
 
     def _index_pairs(self) -> None:
@@ -79,147 +70,128 @@ class SubwordCodec:
         self._chars, self._char_ids = (np.array(x, np.int64) for x in zip(*single, strict=True))
         joins = sorted((number[piece[:k]] << 32 | number[piece[k:]], n) for piece, n in number.items()
                        for k in range(1, len(piece)) if piece[:k] in number and piece[k:] in number)
-        self._pairs, self._joined = (np.array(x, np.int64) for x in zip(*joins, strict=True))
+        pairs, joined = (np.array(x, np.int64) for x in zip(*joins, strict=True))
+        # A hash table with one pair in each slot; pairs that find theirs taken are looked up among the rest.
+        slots = self._slot(pairs)
+        self._pairs, self._joined = np.full(1 << PAIR_BITS, -1), np.zeros(1 << PAIR_BITS, np.int32)
+        self._pairs[slots], self._joined[slots] = pairs, joined
+        rest = self._pairs[slots] != pairs
+        self._shared = np.zeros(1 << PAIR_BITS, bool)
+        self._shared[slots[rest]] = True
+        self._rest, self._rest_joined = np.append(pairs[rest], np.iinfo(np.int64).max), np.append(joined[rest], 0)
         scores = np.full(len(self.surface), np.inf)
         for score, n in self.pieces.values():
             scores[n] = score
         self._rank = np.unique(scores, return_inverse=True)[1].astype(np.int64)
-        self.by_pairs = {c for piece in number for c in piece} <= number.keys()
+        self.by_words &= {c for piece in number for c in piece} <= number.keys()
+
+    @staticmethod
+    def _slot(pairs: np.ndarray) -> np.ndarray:
+        return ((pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - PAIR_BITS)).view(np.int64)
+
+    def _join(self, pairs: np.ndarray) -> np.ndarray:
+        """The piece that each pair of pieces joins into, or -1."""
+        slots = self._slot(pairs)
+        hit = self._pairs[slots] == pairs
+        found = np.where(hit, self._joined[slots], -1)
+        others = np.flatnonzero(~hit & self._shared[slots])
+        at = np.searchsorted(self._rest, pairs[others])
+        found[others] = np.where(self._rest[at] == pairs[others], self._rest_joined[at], -1)
+        return found
 
     def encode(self, text: str, document: int = 0) -> list[int]:
         """Piece ids of a text, as the model itself gives them if there is no dropout.
 
         A literal U+2581 in the text, which stands for a space inside pieces, is written as bytes.
         """
-        return self.encode_packed([text], [document])[0].tolist()
+        return self.encode_many([text], [document])[0].tolist()
 
-    def encode_packed(self, texts: list[str], documents: list[int]) -> list[np.ndarray]:
+    def encode_many(self, texts: list[str], documents: list[int]) -> list[np.ndarray]:
         """As ``encode``, for many texts at once and in arrays; ``documents`` tells equal texts apart."""
-        words, sizes = [], []
-        for text in texts:
-            before = len(words)
-            for n, part in enumerate((" " + text).split(SPACE) if text else []):
-                words += [LITERAL] * (n > 0) + self.words.findall(part.replace(" ", SPACE))
-            sizes.append(len(words) - before)
-        ends = np.cumsum(sizes)
-        place = np.arange(len(words)) - np.repeat(ends - sizes, sizes)
+        spaced = [f" {text}" if text else "" for text in texts]
+        chars = np.frombuffer("".join(spaced).encode("utf-32-le"), np.uint32).astype(np.int64)
+        chars[chars == ord(SPACE)] = LITERAL
+        chars[chars == ord(" ")] = ord(SPACE)
+        ends = np.cumsum([len(text) for text in spaced])
+        first = np.zeros(len(chars) + 1, bool)
+        first[ends - [len(text) for text in spaced]] = True
+        starts = np.flatnonzero(first[:-1] | ((chars == ord(SPACE)) & (np.roll(chars, 1) != ord(SPACE)))
+                                if self.by_words else first[:-1])
+        text = np.searchsorted(ends, starts, side="right")
+        place = np.arange(len(starts)) - np.searchsorted(text, text)
         keys = np.array([(d ^ self.seed * 0x9E3779B97F4A7C15) & _MASK for d in documents], np.uint64)
-        parts = self._segment(words, mix(np.repeat(mix(keys), sizes) + mix(place.astype(np.uint64) + np.uint64(1))))
-        return [np.frombuffer(b"".join(parts[end - size:end]), np.int32) for end, size in zip(ends, sizes, strict=True)]
-
-    def prepare(self, texts: list[str]) -> None:
-        """Segment the words of many texts ahead, without any skipped merge."""
-        self._learn([w for text in texts for w in self.words.findall(SPACE + text.replace(" ", SPACE)) if len(w) <= SHORT_WORD])
-
-    def _segment(self, words: list[str], chance: np.ndarray) -> list[bytes]:
-        """Packed ids of each word; ``chance`` is a hash that decides which of its merges are skipped.
-
-        Cached are only the results of given skips. How many merges pass until the next skip follows from the hash.
+        pieces = self._merged(chars, starts, mix(mix(keys)[text] + mix(place.astype(np.uint64) + np.uint64(1))))
+
+        at = np.flatnonzero(pieces >= UNKNOWN)
+        pieces = pieces[at]
+        unknown = np.flatnonzero(pieces == UNKNOWN)
+        codes = np.where(chars[at[unknown]] == LITERAL, ord(SPACE), chars[at[unknown]])
+        sizes = np.ones(len(at), np.int64)
+        sizes[unknown] = 1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF)
+        ids = np.repeat(pieces, sizes).astype(np.int32)
+        ids[ids == UNKNOWN] = self._byte_ids[np.frombuffer("".join(map(chr, codes.tolist())).encode(), np.uint8)]
+        bounds = np.concatenate([[0], np.cumsum(sizes)])[np.searchsorted(at, np.concatenate([[0], ends]))]
+        return [ids[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+
+    def _skips(self, chance: np.ndarray, turn: np.ndarray | int) -> np.ndarray:
+        """Whether the merges of these words' hashes are skipped at a turn."""
+        turns = mix(np.atleast_1d(np.asarray(turn, np.uint64)) + np.uint64(1))
+        return mix(chance + turns) < np.uint64(self.dropout * 2.0 ** 64)
+
+    def _merged(self, chars: np.ndarray, starts: np.ndarray, chance: np.ndarray) -> np.ndarray:
+        """The piece that begins at each character, ``UNKNOWN`` for characters without one, and ``INSIDE`` within pieces.
+
+        Each turn tries the best candidate of every word, as an agenda of each word alone would. Long words have their own agenda.
         """
-        parts: list[bytes] = [b""] * len(words)
-        short = np.array([len(w) <= SHORT_WORD for w in words], bool)
-        for n in np.flatnonzero(~short).tolist():
-            turns = np.arange(3 * len(words[n]), dtype=np.uint64)
-            skips = np.flatnonzero(mix(chance[n] + mix(turns + np.uint64(1))) < self.dropout * 2.0 ** 64) if self.dropout else []
-            parts[n] = _packed(self._merge(words[n], set(map(int, skips)))[0])
-        at = np.flatnonzero(short)
-        keys: list[str | tuple] = [words[n] for n in at.tolist()]
-        chance, skip = chance[at], np.full(len(at), -1)
-        while len(at):
-            self._learn(keys)
-            for n, ids in zip(at.tolist(), map(self.ids.__getitem__, keys), strict=True):
-                parts[n] = ids
-            if not self.dropout:
-                break
-            tried = np.fromiter(map(self.tried.__getitem__, keys), np.int64, len(keys))
-            share = ((chance >> np.uint64(11)).astype(np.float64) + 0.5) / 2.0 ** 53
-            skip = skip + 1 + np.minimum(np.log(share) / np.log1p(-self.dropout), 1 << 20).astype(np.int64)
-            more = np.flatnonzero(skip < tried)
-            at, chance, skip = at[more], mix(chance[more] + np.uint64(1)), skip[more]
-            keys = [(*k, s) if isinstance(k, tuple) else (k, s)
-                    for k, s in zip(map(keys.__getitem__, more.tolist()), skip.tolist(), strict=True)]
-        return parts
-
-    def _learn(self, keys: list[str | tuple]) -> None:
-        """Segment what is not in the cache; many words at once are several times faster than one by one."""
-        new = list(set(keys) - self.ids.keys() - {LITERAL})
-        if len(self.ids) + len(new) > CACHED_WORDS:
-            self.ids.clear()
-            self.tried.clear()
-            new = list(set(keys) - {LITERAL})
-        self.ids[LITERAL], self.tried[LITERAL] = self._literal, 0
-        for first in range(0, len(new), PREPARED_WORDS):
-            part = new[first:first + PREPARED_WORDS]
-            words = [k[0] if isinstance(k, tuple) else k for k in part]
-            skips = [k[1:] if isinstance(k, tuple) else () for k in part]
-            for key, (ids, tried) in zip(part, self._merge_all(words, skips), strict=True):
-                self.ids[key], self.tried[key] = ids, tried
-
-    def _merge_all(self, words: list[str], skips: list[tuple[int, ...]]) -> list[tuple[bytes, int]]:
-        """As ``_merge`` for each word, packed. Every turn tries the best candidate of each word."""
-        if not self.by_pairs:
-            return [(_packed(ids), tried) for ids, tried in map(self._merge, words, skips)]
-        sizes = np.array([len(w) for w in words])
-        chars = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64)
+        out = np.full(len(chars), INSIDE, np.int64)
         slot = np.minimum(np.searchsorted(self._chars, chars), len(self._chars) - 1)
-        piece = np.where(self._chars[slot] == chars, self._char_ids[slot], -1)
-        word = np.repeat(np.arange(len(words)), sizes)
-        left = np.arange(len(chars)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        skipped: dict[int, list[int]] = {}
-        for n, turns in enumerate(skips):
-            for turn in turns:
-                skipped.setdefault(turn, []).append(n)
-        tried, turn = np.zeros(len(words), np.int64), 0
+        piece = np.where(self._chars[slot] == chars, self._char_ids[slot], UNKNOWN)
+        sizes = np.diff(np.append(starts, len(chars)))
+        long = (sizes > SHORT_WORD) | (not self.by_words)
+        for n in np.flatnonzero(long).tolist():
+            self._merge_long(chars[starts[n]:starts[n] + sizes[n]], chance[n], out[starts[n]:starts[n] + sizes[n]])
+        at = np.flatnonzero(np.repeat(~long, sizes))
+        word = np.repeat(np.arange(len(starts), dtype=np.int32), sizes)[at]
+        piece = piece[at]
         never = np.iinfo(np.int64).max
 
-        def candidates(at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        def candidates(n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             """The piece that the symbols at and after each place join into, and its place in the agenda."""
-            after = np.minimum(at + 1, len(piece) - 1)
-            pair = piece[at] << 32 | piece[after]
-            found = np.minimum(np.searchsorted(self._pairs, pair), len(self._pairs) - 1)
-            valid = (self._pairs[found] == pair) & (after > at) & (word[at] == word[after]) & (piece[at] >= 0) & (piece[after] >= 0)
-            joined = self._joined[found]
-            return joined, np.where(valid, self._rank[joined] << 16 | left[at], never)
-
-        joined, order = candidates(np.arange(len(piece)))
-        done: list[tuple[np.ndarray, ...]] = []
+            after = np.minimum(n + 1, len(piece) - 1)
+            into = self._join(piece[n] << 32 | piece[after])
+            return into, np.where((into >= 0) & (after > n) & (word[n] == word[after]), self._rank[into] << 32 | at[n], never)
+
+        (joined, order), turn = candidates(np.arange(len(piece))), 0
         while len(piece):
-            starts = np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1]]))
-            best = np.minimum.reduceat(order, starts)
-            spans = np.diff(np.append(starts, len(word)))
-            best = np.repeat(best, spans)
-            merged = np.flatnonzero((order == best) & (best != never))
-            tried[word[merged]] += 1
-            if turn in skipped:
-                skip = np.isin(word[merged], skipped[turn])
-                order[merged[skip]] = never
-                merged = merged[~skip]
+            first = np.flatnonzero(np.diff(word, prepend=-1))
+            best = np.minimum.reduceat(order, first)
+            ready = best == never
+            stays = np.repeat(~ready, np.diff(first, append=len(word)))
+            done = np.flatnonzero(~stays)
+            out[at[done]] = piece[done]
+            merged = np.searchsorted(at, best[~ready] & 0xFFFFFFFF)
+            if self.dropout:
+                skipped = self._skips(chance[word[merged]], turn)
+                order[merged[skipped]] = never
+                merged = merged[~skipped]
             turn += 1
             piece[merged] = joined[merged]
-            stays = best != never
-            done.append((word[~stays], piece[~stays]))
             stays[merged + 1] = False
-            now = np.cumsum(stays)[merged] - 1
-            piece, word, left, joined, order = (x[stays] for x in (piece, word, left, joined, order))
-            if len(now):
-                touched = np.unique(np.concatenate([now, np.maximum(now - 1, 0)]))
+            rest = np.flatnonzero(stays)
+            now = np.searchsorted(rest, merged)
+            piece, word, at, joined, order = (x.take(rest) for x in (piece, word, at, joined, order))
+            touched = np.concatenate([now, now[now > 0] - 1])
+            if len(touched):
                 joined[touched], order[touched] = candidates(touched)
-        word, piece = (np.concatenate(x) for x in zip(*done, strict=True))
-        sort = np.argsort(word, kind="stable")
-        bounds = (4 * np.searchsorted(word[sort], np.arange(len(words) + 1))).tolist()
-        ids = piece[sort].astype(np.int32).tobytes()
-        out = [(ids[a:b], n) for a, b, n in zip(bounds[:-1], bounds[1:], tried.tolist(), strict=True)]
-        for n in set(word[piece < 0].tolist()):  # some characters have no piece
-            found, count = self._merge(words[n], skips[n])
-            out[n] = _packed(found), count
         return out
 
-    def _merge(self, word: str, skips: Container[int]) -> tuple[list[int], int]:
-        """Piece ids of a word without the merges of the given numbers, and how many merges were tried."""
-        pieces, tried = self.pieces, 0
+    def _merge_long(self, chars: np.ndarray, chance: np.uint64, out: np.ndarray) -> None:
+        """As ``_merged`` for a single word, with a heap as its agenda."""
+        word, pieces = "".join(map(chr, np.minimum(chars, LITERAL - 1).tolist())), self.pieces
+        skips = self._skips(chance, np.arange(3 * len(word))).tolist() if self.dropout else [False] * (3 * len(word))
         end = list(range(1, len(word) + 1))  # where the symbol that starts here ends; 0 once merged away
         start = [-1, *range(len(word))]  # where the symbol that ends here starts
-        agenda = []
+        agenda, tried = [], 0
         for left in range(len(word) - 1):
             if entry := pieces.get(word[left:left + 2]):
                 agenda.append((entry[0], left, left + 1, left + 2))
@@ -229,20 +201,18 @@ class SubwordCodec:
             if end[left] != middle or middle >= len(word) or end[middle] != right:
                 continue
             tried += 1
-            if tried - 1 in skips:
+            if skips[tried - 1]:
                 continue
             end[left], end[middle], start[right] = right, 0, left
             if left and (entry := pieces.get(word[start[left]:right])):
                 heappush(agenda, (entry[0], start[left], left, right))
             if right < len(word) and (entry := pieces.get(word[left:end[right]])):
                 heappush(agenda, (entry[0], left, right, end[right]))
-        ids, at = [], 0
+        at = 0
         while at < len(word):
-            piece = word[at:end[at]]
-            entry = pieces.get(piece)
-            ids += [entry[1]] if entry else [self.bytes[b] for b in piece.encode()]
+            entry = pieces.get(word[at:end[at]])
+            out[at] = entry[1] if entry else UNKNOWN
             at = end[at]
-        return ids, tried
 
     def decode(self, ids: list[int]) -> str:
         """The text of piece ids; bytes that are no UTF-8 become U+FFFD."""
@@ -273,10 +243,10 @@ def encode_texts(docs: DataFrame, model_file: str | None = None, dropout: float
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(name, dropout, seed)
-        for batch in slices(batches, "text", BLOCK_BYTES):
+        for batch in slices(batches, "text", BLOCK_BYTES // 4):
             sizes, same = [], []
             texts = batch.column("text").to_pylist()
-            ids = codec.encode_packed([text or "" for text in texts],
+            ids = codec.encode_many([text or "" for text in texts],
                                       [zlib.crc32(str(key).encode()) for key in batch.column("id").to_pylist()])
             for text, found in zip(texts, ids, strict=True):
                 sizes.append(len(found))
