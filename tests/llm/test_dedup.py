@@ -7,7 +7,7 @@ import re
 from tradelake.llm.components import connected_components
 from tradelake.llm.exact_dedup import exact_duplicates
 from tradelake.llm.line_dedup import drop_recurring_lines
-from tradelake.llm.near_dedup import near_duplicates
+from tradelake.llm.near_dedup import keep_one_of_each, near_duplicates
 
 
 def _lower(text):
@@ -78,6 +78,15 @@ def test_near_duplicates_of_odd_rows(spark, odd_documents):
     assert near_duplicates(odd_documents.limit(0)).count() == 0
 
 
+def test_texts_that_share_an_id_join_their_groups(spark, prose):
+    one, two = prose(40, 1), prose(40, 2)
+    rows = [(1, one), (1, two), (2, f"{one} more"), (3, f"{two} more"), (4, prose(40, 3)), (4, prose(40, 3))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {(r.doc_id, r.component_id, r.kept) for r in near_duplicates(docs).collect()}
+    assert got == {(1, 1, True), (2, 1, False), (3, 1, False), (4, 4, True)}
+    assert sorted(r.doc_id for r in keep_one_of_each(spark, docs, "").collect()) == [1, 1, 4]
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
     got = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
@@ -90,10 +99,18 @@ def test_recurring_lines_stay_in_the_first_document(spark, prose):
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, line int")
     got = {r.doc_id: r for r in drop_recurring_lines(docs).collect()}
     assert got[0].text == texts[0] and got[6].text == texts[6]
-    assert all(got[n].text == f"{prose(8, n)}\nBye" and got[n].lines_dropped == 1 for n in range(1, 5))
+    assert all(got[n].text == prose(8, n) and got[n].lines_dropped == 2 for n in range(1, 5))
     assert got[5].text == "" and got[5].line == 1
 
 
+def test_short_lines_and_lines_without_spaces_recur_by_their_words(spark, prose):
+    """Made-up page furniture: alike in every word it goes, with another number or without a letter it stays."""
+    texts = [f"{prose(9, n)}\nAccept all cookies\n这个网站使用饼干来改善服务。\nPage {n}\n---" for n in range(3)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in drop_recurring_lines(docs).collect()}
+    assert got == {0: texts[0], 1: f"{prose(9, 1)}\nPage 1\n---", 2: f"{prose(9, 2)}\nPage 2\n---"}
+
+
 def test_rows_of_figures_recur_only_if_all_figures_do(spark):
     texts = [f"{n} {n * 7} 3.5 {n + 2} 12\n| {n} | {n * 3} | 9 |\n1 2 3 4 5" for n in range(5)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")

@@ -123,6 +123,15 @@ def test_leaks_are_found_beside_variants_of_the_item(spark, prose):
     assert got[0] == got[2] == got[3] == 0 and got[1] > 0
 
 
+def test_copies_with_other_capitals_are_found(spark, prose):
+    """An invented item full of names, which only its capitals show to be names."""
+    item = "When Anna Berg met Carl Dorn in Elm Falls, which of Fay Gray and Hal Ives told Jan Kerr?"
+    rows = [(1, f"{prose(20, 1)} {item.lower()} {prose(20, 2)}"), (2, item.upper()), (3, item), (4, prose(60, 3))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = decontamination.benchmark_leaks(docs, spark.createDataFrame([(9, item)], "item_id long, text string")).collect()
+    assert sorted(r.doc_id for r in got) == [1, 2, 3]
+
+
 def test_short_items_are_found_word_for_word(spark, prose):
     items = [(1, "Who wrote Hamlet?"), (2, "What is 17 + 25 * 3 - 4?"), (3, "?!"), (4, QUESTION)]
     texts = [f"{prose(20, 1)}. <b>Who wrote  Hamlet?</b> {prose(20, 2)}", "who wrote Othello?", "So, what is 17 + 25 * 3 - 4?",

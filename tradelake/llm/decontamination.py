@@ -2,7 +2,8 @@
 
 Numbers, names and units become typed placeholders, on both sides. Windows of five template words are
 joined by hash. A document holds an item if one of its passages, or all of it, has at least three quarters
-of the item's windows and consistent fillings: where the item repeats a value, the passage repeats one, too. Items too short for such
+of the item's windows and consistent fillings: where the item repeats a value, the passage repeats one, too. As names are known by their capitals,
+windows of the words themselves, in lower case, are joined as well; all of them together find copies whose capitals changed. Items too short for such
 windows are found by their whole sequence of words, with their own values.
 """
 
@@ -12,11 +13,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.llm.storage import read_table, staged
-from tradelake.llm.words import LOWER, NOT_WORD, hash_spans, mix, slices, text_bytes, word_spans
+from tradelake.llm.words import NOT_WORD, hash_spans, mix, slices, text_bytes, word_spans
 
 WINDOW_WORDS = 5
 MIN_COVERAGE = 0.75
@@ -48,21 +50,28 @@ def _hash_words(words: tuple[str, ...]) -> np.ndarray:
 _UNIT_HASHES = np.sort(_hash_words(UNITS))
 
 
+def _whole_numbers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a text column, where the signs within a number like 1,234.5 don't separate words."""
+    data, offsets = text_bytes(column)
+    digit = (data >= 48) & (data <= 57)
+    inner = (data == 44) | (data == 46)
+    if len(data):
+        inner[0] = inner[-1] = False
+        inner[1:-1] &= digit[:-2] & digit[2:]
+    return np.where(inner, 255, data).astype(np.uint8), offsets
+
+
 def template_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Template code and value of each word of a text column, and each row's offset in them.
 
     A number starts with a digit. A unit is a listed word after a number. A name is capitalised but does
     not start a sentence. Every other word is its own code, in lower case.
     """
-    data, offsets = text_bytes(column)
+    data, offsets = _whole_numbers(column)
     digit = (data >= 48) & (data <= 57)
-    inner = (data == 44) | (data == 46)
-    if len(data):
-        inner[0] = inner[-1] = False
-        inner[1:-1] &= digit[:-2] & digit[2:]
-    data = np.where(inner, 255, data).astype(np.uint8)  # keeps 1,234.5 in one word
     starts, ends = word_spans(data, offsets, NOT_WORD)
-    value = hash_spans(LOWER[data], starts, ends)
+    lower, lower_offsets = _whole_numbers(pc.utf8_lower(column))  # has the same words, if not the same bytes
+    value = hash_spans(lower, *word_spans(lower, lower_offsets, NOT_WORD))
     words = np.searchsorted(starts, offsets)
     if not len(starts):
         return value, value.copy(), words
@@ -81,9 +90,8 @@ def template_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return np.where(measured, UNIT, code), value, words
 
 
-def template_windows(column: pa.Array) -> tuple[np.ndarray, ...]:
+def template_windows(code: np.ndarray, value: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, ...]:
     """Row, position, hash and first word's filling (0 for a plain word) of every window that counts."""
-    code, value, words = template_words(column)
     count = max(0, len(code) - WINDOW_WORDS + 1)
     total, plain = np.zeros(count, np.uint64), np.zeros(count, np.int8)
     for i in range(WINDOW_WORDS):
@@ -96,9 +104,16 @@ def template_windows(column: pa.Array) -> tuple[np.ndarray, ...]:
     return row, at - words[row], mix(total[use]), np.where(code[at] <= UNIT, value[at], np.uint64(0))
 
 
+def literal_windows(value: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, ...]:
+    """As ``template_windows``, with every word as itself, so that capitals and what they say about names don't matter."""
+    row, position, window, filling = template_windows(np.maximum(value, np.uint64(16)), value, words)
+    return row, position, mix(window + np.uint64(1)), filling
+
+
 def _window_rows(batches: Iterator[pa.RecordBatch], allowed: np.ndarray, sizes: list[int]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
-        found = [template_windows(batch.column("text"))]
+        code, value, words = template_words(batch.column("text"))
+        found = [template_windows(code, value, words), literal_windows(value, words)]
         for size in sizes:
             row, position, sequence, _ = word_sequences(batch.column("text"), [size])
             found.append((row, position, sequence, np.zeros(len(row), np.uint64)))
@@ -118,10 +133,10 @@ def word_sequences(column: pa.Array, sizes: list[int] | None = None) -> tuple[np
 
     Signs between two words count if one of the words starts with a digit.
     """
-    data, offsets = text_bytes(column)
+    data, offsets = text_bytes(pc.utf8_lower(column))
     starts, ends = word_spans(data, offsets, NOT_WORD)
     words = np.searchsorted(starts, offsets)
-    value = hash_spans(LOWER[data], starts, ends)
+    value = hash_spans(data, starts, ends)
     signs = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_SIGNS[data], dtype=np.uint64)])
     digit = (data[starts] >= 48) & (data[starts] <= 57)
     signed = value.copy()
@@ -147,24 +162,27 @@ def word_sequences(column: pa.Array, sizes: list[int] | None = None) -> tuple[np
 def _item_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every window of each item, with the item's number of windows and the words up to the last one's end.
 
-    An item without windows has one row for all its words, and their number in ``exact_words``.
+    Template windows and literal ones are counted apart. An item without template windows has no literal ones either but one
+    row for all its words, and their number in ``exact_words``.
     """
     for batch in slices(batches, "text"):
-        row, position, window, filling = template_windows(batch.column("text"))
-        windows, length = np.bincount(row, minlength=batch.num_rows), np.zeros(batch.num_rows, np.int64)
-        length[row] = position + WINDOW_WORDS  # positions ascend, so the last one stays
-        short = pa.array(np.flatnonzero(windows == 0))
-        texts = batch.column("text").take(short)
-        whole, start, sequence, size = word_sequences(texts)
-        whole_row = short.to_numpy()[whole]
-        windows[whole_row], length[whole_row] = 1, size
-        exact = np.concatenate([np.zeros(len(row), np.int64), size])
-        row, position = np.concatenate([row, whole_row]), np.concatenate([position, start])
-        window, filling = np.concatenate([window, sequence]), np.concatenate([filling, np.zeros(len(whole), np.uint64)])
+        code, value, words = template_words(batch.column("text"))
+        families = []
+        for literal, (row, position, window, filling) in enumerate((template_windows(code, value, words), literal_windows(value, words))):
+            windows, length = np.bincount(row, minlength=batch.num_rows), np.zeros(batch.num_rows, np.int64)
+            length[row] = position + WINDOW_WORDS  # positions ascend, so the last one stays
+            families.append((row, position, window, filling, windows[row], length[row], np.zeros(len(row), np.int64), np.full(len(row), literal > 0)))
+        templates = np.bincount(families[0][0], minlength=batch.num_rows)
+        families[1] = tuple(x[templates[families[1][0]] > 0] for x in families[1])
+        short = pa.array(np.flatnonzero(templates == 0))
+        whole, start, sequence, size = word_sequences(batch.column("text").take(short))
+        families.append((short.to_numpy()[whole], start, sequence, np.zeros(len(whole), np.uint64), np.ones(len(whole), np.int64), size, size,
+                         np.zeros(len(whole), bool)))
+        row, position, window, filling, windows, length, exact, literal = (np.concatenate(x) for x in zip(*families, strict=True))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("id").take(pa.array(row)), batch.column("mark").take(pa.array(row)), pa.array(position),
-             pa.array(window.view(np.int64)), pa.array(filling.view(np.int64)), pa.array(windows[row]), pa.array(length[row]), pa.array(exact)],
-            ["item", "item_mark", "item_position", "window", "item_filling", "windows", "length", "exact_words"])
+            [batch.column("id").take(pa.array(row)), batch.column("mark").take(pa.array(row)), pa.array(position), pa.array(window.view(np.int64)),
+             pa.array(filling.view(np.int64)), pa.array(windows), pa.array(length), pa.array(exact), pa.array(literal)],
+            ["item", "item_mark", "item_position", "window", "item_filling", "windows", "length", "exact_words", "literal"])
 
 
 def _window_filter(windows: DataFrame) -> np.ndarray:
@@ -182,7 +200,7 @@ def _window_filter(windows: DataFrame) -> np.ndarray:
 
 WINDOW_SCHEMA = "id long, mark long, position long, window long, filling long"
 ITEM_SCHEMA = ("item long, item_mark long, item_position long, window long, item_filling long, "
-               "windows long, length long, exact_words long")
+               "windows long, length long, exact_words long, literal boolean")
 
 
 def _marked(table: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -210,7 +228,8 @@ def _consistent(hits: DataFrame) -> DataFrame:
     short for two copies, and the whole text, for items with much text in between. If a window of the item
     is in a passage more than once, the one in line with most other hits counts.
     """
-    pair = ["id", "mark", "item", "item_mark"]
+    answer = ["id", "mark", "item", "item_mark"]
+    pair = [*answer, "literal"]
     lines = hits.repartition(*pair).groupBy(
         *pair, "windows", "length", (F.col("position") - F.col("item_position")).alias("start")).agg(
         F.collect_set(F.struct("item_position", "item_filling", "filling")).alias("hits"))
@@ -227,9 +246,9 @@ def _consistent(hits: DataFrame) -> DataFrame:
         (F.count("*") / F.col("windows")).alias("coverage"), F.size(F.collect_set(filled)).alias("values"),
         F.size(F.collect_set(both)).alias("pairs"),
         F.size(F.collect_set(F.when(F.col("filling") != F.col("item_filling"), filled))).alias("changed_values"))
-    return (passages.where((F.col("coverage") >= MIN_COVERAGE) & (F.col("pairs") * MIN_COVERAGE <= F.col("values")))
-            .groupBy(*pair).agg(F.min(F.struct((-F.col("coverage")).alias("missing"), "changed_values")).alias("best"))
-            .select(*pair, (-F.col("best.missing")).alias("coverage"), F.col("best.changed_values").cast("long").alias("changed_values")))
+    return (passages.where((F.col("coverage") >= F.when(F.col("literal"), 1.0).otherwise(MIN_COVERAGE)) & (F.col("pairs") * MIN_COVERAGE <= F.col("values")))
+            .groupBy(*answer).agg(F.min(F.struct((-F.col("coverage")).alias("missing"), "changed_values")).alias("best"))
+            .select(*answer, (-F.col("best.missing")).alias("coverage"), F.col("best.changed_values").cast("long").alias("changed_values")))
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", item_col: str = "item_id",
@@ -250,7 +269,7 @@ def document_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that hold no benchmark item."""
+    """Keep the documents that hold no benchmark item; NULL and empty texts and repeated rows without one all stay."""
     leaks = staged(_leaks(docs, read_table(spark, sf_dir, "benchmark"), "doc_id", "item_id", "text")
                    .select("id", "mark").distinct(), "leaks")
     same = docs["doc_id"].eqNullSafe(leaks["id"]) & (_mark(docs["text"]) == leaks["mark"])

@@ -23,8 +23,6 @@ from tradelake.llm.words import slices, text_bytes
 FEATURES = 4096
 SAMPLE_ROWS = 3000
 """About how many labelled texts the classifiers are fitted on, shared evenly between languages."""
-MAX_LANGUAGES = 200
-"""The model learns so many languages at most, those with the most texts."""
 MIN_CONFIDENCE = 0.3
 UNKNOWN = "und"
 
@@ -142,15 +140,15 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
           sample_rows: int = SAMPLE_ROWS) -> LanguageModel | None:
     """Fit the model on about ``sample_rows`` labelled texts, as many of each language as possible.
 
-    Rows are picked by a hash of the text, so the same table gives the same model. Returns None if no
+    Rows are picked by a hash of the text, each text once, so the same table gives the same model. Returns None if no
     text with a letter is labelled.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
         F.col("lang").isNotNull() & has_letter(F.col("text")))
-    sizes = rows.groupBy("lang").agg(F.count("*").alias("rows")).orderBy(F.desc("rows"), "lang").limit(MAX_LANGUAGES)
+    sizes = rows.groupBy("lang").agg(F.count("*").alias("rows")).orderBy(F.desc("rows"), "lang").limit(sample_rows)
     share = F.lit(sample_rows) / F.greatest(F.lit(1), F.lit(sizes.count())) / F.col("rows")
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    sample = rows.join(F.broadcast(sizes), "lang").where(draw < share).select("lang", "text")
+    sample = rows.join(F.broadcast(sizes), "lang").where(draw < share).select("lang", "text").distinct()
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", max_rows=256):

@@ -4,7 +4,7 @@ Lines are sorted into a tree of fixed depth, as log parsers do: by their number
 first two words. Within a leaf, words with digits are variable fields, and so may be one run of up to a
 quarter of the words. Lines alike in everything else share a template. A template found in several
 documents stays in the first of them only. Lines with hardly a fixed word, such as rows of figures, must be
-alike in every word. Long lines that are so stay in the first document even if only one other has them.
+alike in every word, and so must short ones. Long lines that are so stay in the first document even if only one other has them.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from tradelake.llm.storage import read_table, staged
 from tradelake.llm.words import LOWER, hash_spans, mix, slices, text_bytes, word_spans
 
 MIN_WORDS = 5
+"""Shorter lines have no template; they recur only if they are alike in every word."""
 LEADING_WORDS = 2
 VARIABLE_SHARE = 4
 """One run of words, at most one in so many, may differ between lines of a template."""
@@ -38,11 +39,12 @@ _LETTER = ((_BYTES | 32) >= 97) & ((_BYTES | 32) <= 122) | (_BYTES >= 128)
 
 
 def line_templates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Row, line number and template hash for every line of at least ``MIN_WORDS`` words, and if it is a long line's own.
+    """Row, line number and template hash for every line with a letter or ``MIN_WORDS`` words, and if it is a long line's own.
 
     A line has one hash for each run of words that may vary. Positions weigh into the hash, so a run
     is left out by subtracting its part from the line's sum. Where that leaves too few fixed words, the hash
-    is that of the whole line with its digits. Long lines have that hash besides the others.
+    is that of the whole line with its digits. Short lines, and thus those in scripts without spaces, have that hash only, and long
+    lines have it besides the others.
     """
     starts, ends = word_spans(data, offsets)
     if not len(starts):
@@ -61,8 +63,11 @@ def line_templates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     place = mix(place.astype(np.uint64) + np.uint64(1))
     sums, full = (np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(word + place), dtype=np.uint64)])
                   for word in (np.where(field, _FIELD, own), own))
+    whole = mix(full[first + count] - full[first] + mix(~count.astype(np.uint64)))
+    short = (count < MIN_WORDS) & (letters[ends[first + count - 1]] > letters[starts[first]])
+    short_first, short_whole = first[short], whole[short]
     keep = count >= MIN_WORDS
-    first, count = first[keep], count[keep]
+    first, count, whole = first[keep], count[keep], whole[keep]
     width = np.maximum(1, count // VARIABLE_SHARE)
     runs = -(-(count - LEADING_WORDS) // width)
     at = np.repeat(np.arange(len(first)), runs)
@@ -71,12 +76,11 @@ def line_templates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     right = np.minimum(left + width[at], first[at] + count[at])
     fixed = sums[first[at] + count[at]] - sums[first[at]] - (sums[right] - sums[left])
     template = mix(fixed + mix((count[at] * 64 + turn).astype(np.uint64)))
-    whole = mix(full[first + count] - full[first] + mix(~count.astype(np.uint64)))
     few = plain[first[at] + count[at]] - plain[first[at]] - (plain[right] - plain[left]) < MIN_FIXED_WORDS
     long = np.flatnonzero(count >= LONG_WORDS)
-    template = np.concatenate([np.where(few, whole[at], template), whole[long]])
-    copied = np.concatenate([few & (count[at] >= LONG_WORDS), np.ones(len(long), bool)])
-    at = first[np.concatenate([at, long])]
+    template = np.concatenate([np.where(few, whole[at], template), whole[long], short_whole])
+    copied = np.concatenate([few & (count[at] >= LONG_WORDS), np.ones(len(long), bool), np.zeros(len(short_first), bool)])
+    at = np.concatenate([first[at], first[long], short_first])
     return row[at], line[at], template, copied
 
 
@@ -111,8 +115,8 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Lines of at least ``LONG_WORDS`` words that are alike in every word are removed from the second document on.
 
     Returns ``docs`` with the shortened text and a last column ``lines_dropped``. The first document is
-    the one with the smallest id; NULL ids come last. Lines are split at line feeds, and lines under
-    five words always stay. NULL and empty texts stay as they are. Rows with the same id and text are
+    the one with the smallest id; NULL ids come last. Lines are split at line feeds. Lines under
+    five words must be alike in every word, and those without a letter always stay. NULL and empty texts stay as they are. Rows with the same id and text are
     treated alike. All other columns pass through.
     """
     mark = F.xxhash64(text_col)
@@ -142,7 +146,11 @@ def documents_without_recurring_lines(spark: SparkSession, sf_dir: str) -> DataF
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove recurring lines, and with them the documents that had nothing else."""
-    shorter = drop_recurring_lines(docs).withColumn("n_chars", F.when(
-        F.col("lines_dropped") > 0, F.length("text")).otherwise(F.col("n_chars")))
+    """Remove recurring lines, and with them the documents that had nothing else.
+
+    NULL, empty and blank texts stay. Repeated rows stay or go together. ``n_chars`` follows the text where the table has it.
+    """
+    shorter = drop_recurring_lines(docs)
+    if "n_chars" in docs.columns:
+        shorter = shorter.withColumn("n_chars", F.when(F.col("lines_dropped") > 0, F.length("text")).otherwise(F.col("n_chars")))
     return shorter.where((F.col("lines_dropped") == 0) | F.col("text").rlike(r"\S")).select(*docs.columns)

@@ -124,10 +124,13 @@ def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The full shingle set of each class, from those texts of its document that belong to the class."""
     for batch in slices(batches, "text"):
         hashes, offsets = word_hashes(batch.column("text"))
-        sets = [shingle_hashes(hashes[a:b]).tobytes() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
-        yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(sets, pa.binary())], ["node", "shingles"])
+        sets = [shingle_hashes(hashes[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+        own = np.array([int(s.sum(dtype=np.uint64).astype(np.int64)) for s in sets]) == batch.column("set_1").to_numpy()
+        found = pa.RecordBatch.from_arrays([batch.column("node"), pa.array([s.tobytes() for s in sets], pa.binary())], ["node", "shingles"])
+        yield found.filter(pa.array(own))
 
 
 def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,16 +213,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Columns: the id, ``n_shingles`` (distinct shingles), ``component_id`` (smallest id of the
     component) and ``kept`` (whether this document is that one). Words are runs of bytes other than white space, with A-Z
     lower-cased. NULL, empty and blank texts have no shingles and stay alone. Repeated rows are one
-    document and all get the same answer. A NULL id is never a component's id unless the document
-    has no other to join. Other columns are ignored.
+    document and all get the same answer. Different texts with one id belong to one component. A NULL id is never a
+    component's id unless the document has no other to join. Other columns are ignored.
     """
     text = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sketches = staged(text.mapInArrow(
         _sketches, "id long, n_shingles long, set_1 long, set_2 long, registers binary"), "sketches")
-    # One class per distinct set. Its node number is the smallest id among its documents.
+    # One class per distinct set, numbered on its own, as one id may have several texts.
+    same_set = ["set_1", "set_2", "n_shingles"]
     classes = staged(
-        sketches.where("id IS NOT NULL AND n_shingles > 0").groupBy("set_1", "set_2", "n_shingles")
-        .agg(F.min("id").alias("node"), F.first("registers").alias("registers")), "classes")
+        sketches.where("id IS NOT NULL AND n_shingles > 0").groupBy(*same_set)
+        .agg(F.min("id").alias("id"), F.first("registers").alias("registers"))
+        .withColumn("node", F.monotonically_increasing_id()), "classes")
     keys = classes.select("node", "registers").mapInArrow(_band_keys, "node long, bucket long")
     buckets = staged(keys.groupBy("bucket").agg(F.count("*").alias("rows")).where("rows > 1"), "buckets")
     members = staged(keys.join(buckets, "bucket"), "members")
@@ -233,20 +238,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
              .groupBy("node", "hub", "hub_reach").agg(F.count("*").alias("shared"))
              .groupBy("node").agg(F.max_by("hub", F.struct("shared", "hub_reach", "hub")).alias("hub")))
     first = staged(first.select(F.col("hub").alias("a"), F.col("node").alias("b")), "first-pairs")
-    wanted = reach.select(F.col("node"))
-    sets = staged(text.withColumnRenamed("id", "node").join(wanted, "node").dropDuplicates(["node"])
-                  .mapInArrow(_sets, "node long, shingles binary"), "shingle-sets")
+    wanted = reach.select("node").join(classes.select("node", "id", "set_1"), "node")
+    sets = staged(text.join(wanted, "id").select("node", "set_1", "text").mapInArrow(_sets, "node long, shingles binary")
+                  .dropDuplicates(["node"]), "shingle-sets")
     links = staged(_confirm(first, sets), "links")
     labels = connected_components(links)
-    more = staged(_open_links(members.select("node", "bucket"), labels, classes, sets), "more-links")
-    if not more.isEmpty():
-        labels = connected_components(links.unionAll(more))
-    grouped = classes.join(labels, "node", "left").select(
-        "set_1", "set_2", "n_shingles", F.coalesce("component", "node").alias("component"))
-    return (sketches.drop("registers").join(grouped, ["set_1", "set_2", "n_shingles"], "left")
-            .select(F.col("id").alias(id_col), "n_shingles",
-                    F.coalesce("component", "id").alias("component_id"),
-                    F.col("id").eqNullSafe(F.coalesce("component", "id")).alias("kept")))
+    links = links.unionAll(staged(_open_links(members.select("node", "bucket"), labels, classes, sets), "more-links"))
+    # Ids with several texts join the classes of these.
+    named = sketches.where("id IS NOT NULL").join(classes.select(*same_set, "node"), same_set).select("id", "node")
+    shared = named.groupBy("id").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a != last")
+    links = links.unionAll(named.join(shared, "id").select("a", F.col("node").alias("b")))
+    labels = connected_components(links)
+    grouped = classes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    least = grouped.groupBy("component").agg(F.min("id").alias("component_id"))
+    answers = grouped.join(least, "component").select(*same_set, "component_id")
+    component = F.coalesce("component_id", "id")
+    return sketches.drop("registers").join(answers, same_set, "left").select(
+        F.col("id").alias(id_col), "n_shingles", component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept"))
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -257,8 +265,13 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates; texts without words all stay.
 
-    Rows with the same id stay or go together, and rows without an id stay.
+    Different texts with one id stay or go together. Of rows with the same id and text, one stays. Rows without an id stay.
     """
     found = near_duplicates(docs)
     gone = staged(found.where(~F.col("kept")).select(F.col("doc_id").alias("gone")).distinct(), "near-copies")
-    return docs.join(gone, docs["doc_id"] == gone["gone"], "left_anti")
+    kept = docs.join(gone, docs["doc_id"] == gone["gone"], "left_anti")
+    # Only texts whose id repeats need to meet.
+    again = staged(docs.groupBy(F.col("doc_id").alias("again")).agg(F.count("*").alias("rows")).where("rows > 1 AND again IS NOT NULL")
+                   .select("again"), "repeated-ids")
+    repeated = docs["doc_id"] == again["again"]
+    return kept.join(again, repeated, "left_anti").unionAll(kept.join(again, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
