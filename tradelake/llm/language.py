@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.llm.storage import read_table
-from tradelake.llm.words import slices, text_bytes
+from tradelake.llm.words import BLOCK_BYTES, slices, text_bytes
 
 FEATURES = 4096
 SAMPLE_ROWS = 3000
@@ -49,17 +49,21 @@ def trigram_features(column: pa.Array) -> np.ndarray:
 
     Letters are lower-cased; ASCII digits, punctuation and white space all count as a space.
     """
-    data, offsets = text_bytes(pc.utf8_lower(column))
-    ascii_other = (data < 97) | ((data > 122) & (data < 128))
-    data = np.where(ascii_other, 32, data).astype(np.uint32)
-    rows = np.repeat(np.arange(len(column)), np.diff(offsets))
-    code = data.copy()
-    code[1:] += data[:-1] << 8
-    code[2:] += data[:-2] << 16
-    slot = (code * np.uint32(2654435761)) >> np.uint32(20)
-    inside = np.arange(len(data)) - offsets[:-1][rows] >= 2 if len(data) else np.zeros(0, bool)
-    inside &= (code & 0xFFFF) != 0x2020
-    counts = np.bincount(rows[inside] * FEATURES + slot[inside], minlength=len(column) * FEATURES)
+    text, offsets = text_bytes(pc.utf8_lower(column))
+    counts = np.zeros(len(column) * FEATURES, np.int64)
+    for start in range(0, len(text), BLOCK_BYTES):  # long texts in pieces, which share two bytes
+        first, stop = max(0, start - 2), min(len(text), start + BLOCK_BYTES)
+        data = text[first:stop]
+        data = np.where((data < 97) | ((data > 122) & (data < 128)), 32, data).astype(np.uint32)
+        bounds = np.clip(offsets, first, stop)
+        rows = np.repeat(np.arange(len(column)), np.diff(bounds))
+        code = data.copy()
+        code[1:] += data[:-1] << 8
+        code[2:] += data[:-2] << 16
+        slot = (code * np.uint32(2654435761)) >> np.uint32(20)
+        inside = (np.arange(first, stop) - offsets[:-1][rows] >= 2) & ((code & 0xFFFF) != 0x2020)
+        inside[:start - first] = False
+        counts += np.bincount(rows[inside] * FEATURES + slot[inside], minlength=len(counts))
     x = np.sqrt(counts.reshape(len(column), FEATURES)).astype(np.float32)
     return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-6)
 
@@ -177,14 +181,12 @@ def identify(docs: DataFrame, model: LanguageModel | None, text_col: str = "text
     if model is None:
         return docs.select("*", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("lang_score"))
 
-    @F.pandas_udf("lang_pred string, lang_score double")
-    def predicted(texts):
-        import pandas as pd
-
-        batch = pa.RecordBatch.from_arrays([pa.Array.from_pandas(texts, type=pa.string())], ["text"])
+    @F.arrow_udf("lang_pred string, lang_score double")
+    def predicted(texts: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([texts], ["text"])
         parts = [model.predict(trigram_features(b.column("text"))) for b in slices([batch], "text", max_rows=256)]
-        return pd.DataFrame({"lang_pred": np.concatenate([p[0] for p in parts]) if parts else [],
-                             "lang_score": np.concatenate([p[1] for p in parts]) if parts else []})
+        language, score = (np.concatenate([part[n] for part in parts]) if parts else [] for n in (0, 1))
+        return pa.StructArray.from_arrays([pa.array(language, pa.string()), pa.array(score, pa.float64())], ["lang_pred", "lang_score"])
 
     found, lettered = predicted(F.col(text_col)), has_letter(F.col(text_col))
     return docs.withColumn("_found", found).select(

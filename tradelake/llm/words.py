@@ -61,7 +61,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def slices(batches: Iterator[pa.RecordBatch], text_col: str, max_bytes: int = 4 * BLOCK_BYTES,
+def slices(batches: Iterator[pa.RecordBatch], text_col: str, max_bytes: int = BLOCK_BYTES,
            max_rows: int = 4096) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows with at most ``max_bytes`` of text, or one longer row."""
     for batch in batches:
