@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,14 +97,13 @@ def _template_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             ["id", "mark", "line", "template", "counts", "copied"])
 
 
-def _without_lines(texts: pd.Series, gone: pd.Series) -> pd.Series:
-    def shorten(text: str | None, numbers: np.ndarray | None) -> str | None:
-        if text is None or numbers is None:
-            return None
-        numbers = set(numbers.tolist())
-        return "\n".join(line for n, line in enumerate(text.split("\n")) if n not in numbers)
-
-    return pd.Series([shorten(t, g) for t, g in zip(texts, gone, strict=True)], dtype=object)
+def _without_lines(texts: pa.Array, gone: pa.Array) -> pa.Array:
+    """The texts without the lines of the given numbers; NULL where nothing is to go."""
+    shorter = []
+    for text, numbers in zip(texts, gone, strict=True):
+        text, numbers = text.as_py(), set(numbers.as_py() or ())
+        shorter.append(None if text is None else "\n".join(line for n, line in enumerate(text.split("\n")) if n not in numbers))
+    return pa.array(shorter, pa.string())
 
 
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -133,7 +131,7 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     joined = docs.join(gone, docs[id_col].cast("long").eqNullSafe(gone["_gone_id"])
                        & (F.xxhash64(docs[text_col]) == gone["_gone_mark"]), "left")
     hit = gone["_gone"].isNotNull()
-    shorter = F.pandas_udf(_without_lines, "string")(F.when(hit, docs[text_col]), gone["_gone"])
+    shorter = F.arrow_udf(_without_lines, "string")(F.when(hit, docs[text_col]), gone["_gone"])
     return joined.select(
         *[F.when(hit, shorter).otherwise(docs[c]).alias(c) if c == text_col else docs[c]
           for c in docs.columns if c != "lines_dropped"],

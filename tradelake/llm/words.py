@@ -74,6 +74,8 @@ def slices(batches: Iterator[pa.RecordBatch], text_col: str, max_bytes: int = BL
             stop = min(stop, start + max_rows)
             yield batch.slice(start, stop - start)
             start = stop
+        # Arrow keeps freed memory for itself; on an executor, other processes need it.
+        pa.default_memory_pool().release_unused()
 
 
 def word_spans(data: np.ndarray, offsets: np.ndarray,
