@@ -123,20 +123,15 @@ def fold_versions(versions: DataFrame, precedence: str = ARRIVAL, key: str = KEY
     has_key = F.col(key).isNotNull()
     in_base = F.col("in_base")
 
+    # One aggregation for both kinds of group, so that the feed is read once.
     base_null = versions.where(~has_key & in_base).select(*VERSION_COLUMNS)
-    null_winners = (
-        versions.where(~has_key & ~in_base)
-        .groupBy("batch_id")
-        .agg(F.max_by(row, order).alias("w"))
-        .select("w.*")
-    )
-    per_key = versions.where(has_key).groupBy(key).agg(
+    per_key = versions.where(has_key | ~in_base).groupBy(key, F.when(~has_key, F.col("batch_id")).alias("keyless_batch")).agg(
         F.max_by(row, order).alias("w"),
         F.count_if(in_base).alias("n_base"),
         F.count_if(~in_base).alias("n_changes"),
     )
     if precedence == EVENT_TIME:
-        return per_key.select("w.*").unionByName(null_winners).unionByName(base_null)
+        return per_key.select("w.*").unionByName(base_null)
     # Arrival: the upsert replaces every matched base row with the winner.
     copies = F.greatest(F.col("n_base"), F.lit(1)).cast("int")
     updated = (
@@ -147,7 +142,7 @@ def fold_versions(versions: DataFrame, precedence: str = ARRIVAL, key: str = KEY
     untouched_keys = per_key.where((F.col("n_changes") == 0) & (F.col("n_base") > 1)).select(key)
     untouched = (versions.where(has_key & in_base).join(untouched_keys, key, "left_semi")
                  .select(*VERSION_COLUMNS))
-    return updated.unionByName(untouched).unionByName(null_winners).unionByName(base_null)
+    return updated.unionByName(untouched).unionByName(base_null)
 
 
 def bronze_rows(state: DataFrame) -> DataFrame:

@@ -99,29 +99,15 @@ class LayerCatalog:
         self.create_databases()
         return self.create_table("bronze", self.bronze_table, BRONZE_SCHEMA)
 
-    def _insert(self, df: DataFrame, name: str, overwrite: bool, mode: str = "static") -> None:
+    def _insert(self, df: DataFrame, name: str, overwrite: bool) -> None:
         conformed = conform(df, self.spark.table(name).schema)
-        with overwrite_mode(self.spark, mode):
+        with overwrite_mode(self.spark, "static"):
             conformed.write.insertInto(name, overwrite=overwrite)
 
     def overwrite(self, df: DataFrame, name: str) -> None:
         """Replace the whole content of a table (static overwrite)."""
         self._insert(df, name, overwrite=True)
 
-    def overwrite_partitions(self, df: DataFrame, name: str) -> None:
-        """Replace only the partitions that ``df`` has rows for (dynamic overwrite)."""
-        self._insert(df, name, overwrite=True, mode="dynamic")
-
-    def empty_partition(self, name: str, value: str) -> None:
-        """Remove every row of one partition, deleting its files."""
-        other = [f for f in self.spark.table(name).schema.fields if f.name != self.partition_column]
-        literal = "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-        nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in other)
-        self.spark.sql(
-            f"INSERT OVERWRITE TABLE {name} PARTITION (`{self.partition_column}` = {literal}) "
-            f"SELECT {nulls} WHERE false"
-        )
-
     def append(self, df: DataFrame, name: str) -> None:
         """Add rows to a table; existing rows stay."""
         self._insert(df, name, overwrite=False)

@@ -251,13 +251,10 @@ def bronze_compaction(spark: SparkSession, tables_dir: str, fold_through: int =
 
 def silver_incremental(spark: SparkSession, tables_dir: str,
                        runs: tuple[int, ...] = DEFAULT_RUNS) -> DataFrame:
-    """Refresh silver from only the keys changed since the previous run; then gold.
+    """Keep silver and gold by changes: gold counts per side after the last run.
 
-    The first run is a full refresh. Later runs take the kept rows of the batches since the
-    previous run, drop every silver row of those keys (on both sides, wherever they were)
-    and add the keys' current bronze rows to their current side. Only exchange partitions
-    that lose or gain rows are rewritten, through a staging folder, since a partition that is
-    being read cannot be overwritten in place.
+    The first run writes all of bronze. Each later one writes only the trades changed since the run before, wherever
+    they now belong, and adds to and takes from the counts accordingly.
     """
     from tradelake.plans.incremental import incremental_refresh
 
