@@ -66,9 +66,10 @@ def test_a_run_writes_only_changed_trades(spark, feed):
     assert _rows(silver.counts()) == _rows(layers.side_exchange_counts(keyed.bronze(msgs, base)))
 
 
-def test_bronze_reads_the_feed_once_for_trades_with_and_without_key(spark, feed):
+@pytest.mark.parametrize("precedence", keyed.PRECEDENCES)
+def test_bronze_reads_the_feed_once(spark, feed, precedence):
     msgs, base = feed
     root = f"{shared_root(spark)}/feed-{uuid.uuid4().hex[:8]}"
     msgs.write.parquet(root)
-    final = keyed.bronze(spark.read.parquet(root), base, precedence=keyed.EVENT_TIME)
+    final = keyed.bronze(spark.read.parquet(root), base, precedence)
     assert final._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 1

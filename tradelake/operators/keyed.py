@@ -122,27 +122,22 @@ def fold_versions(versions: DataFrame, precedence: str = ARRIVAL, key: str = KEY
     row = F.struct(*[F.col(c) for c in VERSION_COLUMNS])
     has_key = F.col(key).isNotNull()
     in_base = F.col("in_base")
+    # Groups with and without a key share one aggregation, so that the feed is read once.
+    group = F.when(has_key, F.lit(BASE_BATCH).cast("long")).otherwise(F.col("batch_id")).alias("group_batch")
+    newest = F.max_by(row, order).alias("newest")
+    ranked = F.struct(order.alias("rank"), row.alias("row"))
 
-    # One aggregation for both kinds of group, so that the feed is read once.
-    base_null = versions.where(~has_key & in_base).select(*VERSION_COLUMNS)
-    per_key = versions.where(has_key | ~in_base).groupBy(key, F.when(~has_key, F.col("batch_id")).alias("keyless_batch")).agg(
-        F.max_by(row, order).alias("w"),
-        F.count_if(in_base).alias("n_base"),
-        F.count_if(~in_base).alias("n_changes"),
-    )
+    keyless_base = versions.where(~has_key & in_base).select(*VERSION_COLUMNS)
     if precedence == EVENT_TIME:
-        return per_key.select("w.*").unionByName(base_null)
-    # Arrival: the upsert replaces every matched base row with the winner.
-    copies = F.greatest(F.col("n_base"), F.lit(1)).cast("int")
-    updated = (
-        per_key.where((F.col("n_changes") > 0) | (F.col("n_base") <= 1))
-        .select(F.explode(F.array_repeat(F.col("w"), copies)).alias("w"))
-        .select("w.*")
-    )
-    untouched_keys = per_key.where((F.col("n_changes") == 0) & (F.col("n_base") > 1)).select(key)
-    untouched = (versions.where(has_key & in_base).join(untouched_keys, key, "left_semi")
-                 .select(*VERSION_COLUMNS))
-    return updated.unionByName(untouched).unionByName(base_null)
+        winners = versions.where(has_key | ~in_base).groupBy(key, group).agg(newest)
+        return winners.select("newest.*").unionByName(keyless_base)
+    # Arrival: the upsert replaces every matched base row with the winner. Winners are already spread by the join's keys.
+    winners = (versions.where(~in_base).groupBy(key, group).agg(newest)
+               .select(F.col(key).alias("group_key"), "group_batch", "newest.*")
+               .select("group_key", "group_batch", ranked.alias("new")))
+    held = versions.where(has_key & in_base).select(F.col(key).alias("group_key"), group, ranked.alias("old"))
+    merged = held.join(winners, ["group_key", "group_batch"], "full").select(F.greatest("old", "new").alias("kept"))
+    return merged.select("kept.row.*").unionByName(keyless_base)
 
 
 def bronze_rows(state: DataFrame) -> DataFrame:
