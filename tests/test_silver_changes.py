@@ -66,6 +66,23 @@ def test_a_run_writes_only_changed_trades(spark, feed):
     assert _rows(silver.counts()) == _rows(layers.side_exchange_counts(keyed.bronze(msgs, base)))
 
 
+def test_changed_trades_are_not_sent_to_every_task(spark, feed, monkeypatch):
+    msgs, base = feed
+    silver = SilverChanges(spark, f"{shared_root(spark)}/changes-{uuid.uuid4().hex[:8]}")
+    silver.start(keyed.bronze(msgs, base, as_of=0), 0)
+    plans, write = [], SilverChanges._write
+
+    def noted(self, rows, part):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(self, rows, part)
+
+    monkeypatch.setattr(SilverChanges, "_write", noted)
+    for run in (1, 2):
+        silver.apply(_changed(msgs, run), run)
+    plans.append(silver.rows()._jdf.queryExecution().executedPlan().toString())
+    assert len(plans) == 3 and not any("Broadcast" in plan for plan in plans)
+
+
 @pytest.mark.parametrize("precedence", keyed.PRECEDENCES)
 def test_bronze_reads_the_feed_once(spark, feed, precedence):
     msgs, base = feed

@@ -76,6 +76,8 @@ class SilverChanges:
         newest = (changes.where(F.col(keyed.KEY).isNotNull()).groupBy(keyed.KEY)
                   .agg(F.max("run").alias("newest")))
         # Rows without a key match nothing, so they all stay.
+        # The changed trades may be as many as bronze's rows, so no join sends them to every task ("merge").
+        newest = newest.hint("merge")
         untouched = self._read("start", START_SCHEMA).join(newest, keyed.KEY, "left_anti")
         changed = changes.join(newest, keyed.KEY, "left").where(F.col("newest").isNull() | (F.col("run") == F.col("newest")))
         return untouched.unionByName(changed.select(*START_SCHEMA.fieldNames()))
@@ -93,18 +95,16 @@ class SilverChanges:
         last = self._read("counts", COUNT_SCHEMA).agg(F.max("run")).first()[0]
         if last is not None and run < last:
             raise ValueError(f"run {last} has been applied already, so {run} comes too late")
-        changed = changed.persist()
-        keys = changed.where(F.col(keyed.KEY).isNotNull()).select(keyed.KEY)
-        old = self.rows(before=run).select(keyed.KEY, "side", "exchange").join(keys, keyed.KEY, "left_semi")
-        copies = old.groupBy(keyed.KEY).agg(F.count(F.lit(1)).cast("int").alias("copies"))
-        new = (changed.join(copies, keyed.KEY, "left")
-               .select(F.explode(F.array_repeat(F.struct(*BRONZE_COLUMNS), F.coalesce("copies", F.lit(1)))).alias("row"))
-               .select("row.*"))
-        self._write(new, f"changes/run={run}")
+        was = (self.rows(before=run).where(F.col(keyed.KEY).isNotNull())
+               .groupBy(keyed.KEY).agg(F.collect_list(F.struct("side", "exchange")).alias("was")))
+        steps = changed.join(was.hint("merge"), keyed.KEY, "left").persist()
+        copies = F.greatest(F.size(F.coalesce("was", F.array())), F.lit(1))
+        self._write(steps.select(F.explode(F.array_repeat(F.struct(*BRONZE_COLUMNS), copies)).alias("row")).select("row.*"),
+                    f"changes/run={run}")
         gained = self._read("changes", CHANGE_SCHEMA).where(F.col("run") == run)
-        self._write_counts(gained.select("side", "exchange", F.lit(1).alias("n"))
-                           .unionByName(old.select("side", "exchange", F.lit(-1).alias("n"))), run)
-        changed.unpersist()
+        lost = steps.select(F.explode("was").alias("row")).select("row.*", F.lit(-1).alias("n"))
+        self._write_counts(gained.select("side", "exchange", F.lit(1).alias("n")).unionByName(lost), run)
+        steps.unpersist()
 
     def counts(self) -> DataFrame:
         """Rows per side and exchange, summed over the runs: ``side``, ``exchange``, ``count_operations``."""
@@ -133,7 +133,7 @@ def incremental_refresh(spark: SparkSession, tables_dir: str, catalog: LayerCata
     versions, previous = keyed.message_versions(t.messages()), first
     for run in later:
         window = versions.where((F.col("batch_id") > previous) & (F.col("batch_id") <= run))
-        silver.apply(keyed.bronze_rows(keyed.fold_versions(window)), run)
+        silver.apply(keyed.bronze_rows(keyed.fold_versions(keyed.as_changes(window))), run)
         gold = refresh_gold_from_counts(catalog, silver)
         previous = run
     return gold
