@@ -136,6 +136,19 @@ def test_live_reports_equal_their_replay_across_restarts(spark):
     assert dropped == {r.batch_id: r.n_dropped for r in feed.late_drops_per_batch(spark, folder).collect()}
 
 
+def test_late_rows_are_found_without_moving_the_rows(spark):
+    rows = upsert_messages(spark).select("batch_id", F.col("arrived_at").alias("timestamp")).persist()
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        plan = feed.watermarked(rows)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+        rows.unpersist()
+    assert "BuildRight" in plan and "SortMergeJoin" not in plan
+
+
 def test_event_time_windows_drop_rows_by_their_own_time(spark):
     # Made-up trades: after 10:30 the watermark is 10:20:00, and the row one second before it is dropped.
     rows = [(1, 0, trade("a", "2024-01-01 10:00:00", "X", 1, "sale")), (2, 1, trade("b", "2024-01-01 10:30:00", "X", 2, "sale")),

@@ -155,7 +155,8 @@ def watermarked(rows: DataFrame, delay_seconds: int = 600, known: DataFrame | No
         "batch_id",
         (F.max("batch_max").over(earlier) - F.make_interval(secs=F.lit(delay_seconds)))
         .alias("watermark"))
-    joined = rows.join(marks, "batch_id")
+    # Rows stay where they are: the marks, one for each batch, are sent to them.
+    joined = rows.join(F.broadcast(marks), "batch_id")
     late = F.col("watermark").isNotNull() & (F.col("timestamp") <= F.col("watermark"))
     return joined.withColumn("late", late)
 
