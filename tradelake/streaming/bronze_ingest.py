@@ -111,9 +111,10 @@ class BronzeIngest:
             return
         # Sources without batch and sequence numbers count each micro-batch as one delivery batch.
         batch = batch.withColumns({name: F.lit(value).cast("long") for name, value in (("batch_id", epoch), ("seq", None))
-                                   if name not in batch.columns}).persist()
+                                   if name not in batch.columns})
+        # Decoding costs the most, so all the writes below share it.
+        decoded = decode_messages(batch, keep=("seq", "batch_id")).persist()
         try:
-            decoded = decode_messages(batch, keep=("seq", "batch_id"))
             metrics = quality.batch_quality_counts(decoded)
             metrics.write.mode("overwrite").parquet(f"{self.config.metrics_dir}/epoch={epoch}")
             accepted = decoded.where(~F.col("is_corrupt"))
@@ -123,7 +124,7 @@ class BronzeIngest:
             versions = accepted.select(*keyed.VERSION_COLUMNS)
             self.store.write_changes(keyed.latest_per_key_in_batch(versions, self.config.primary_key), epoch)
         finally:
-            batch.unpersist()
+            decoded.unpersist()
         # This micro-batch may still be replayed, so only the ones before it are folded.
         if self.config.compact_every and epoch and epoch % self.config.compact_every == 0:
             self.store.compact(epoch - 1)
