@@ -45,6 +45,21 @@ def test_pairs_count_traders_and_sessions(spark):
     assert got == [("P", "Q", 3, 6, pytest.approx(6 * 7 / 7 / 6))]
 
 
+@pytest.mark.parametrize("per_part", [1, 40, 10_000])
+def test_pairs_of_a_busy_trader_are_counted_once_and_not_shuffled(spark, monkeypatch, per_part):
+    monkeypatch.setattr(surveillance, "PAIRS_PER_PART", per_part)
+    held = [(name, day, f"S{n}") for name in "ab" for day in (0, 1) for n in range(12) if (n + day) % 5]
+    found = surveillance.traded_together(spark.createDataFrame(held, "person_name string, session long, symbol string"), 2)
+    expected = {}
+    for (name, day, one), (other_name, other_day, two) in product(held, held):
+        if (name, day) == (other_name, other_day) and one < two:
+            expected[one, two] = expected.get((one, two), 0) + 1
+    assert {(r.symbol_a, r.symbol_b): r.n_sessions for r in found.collect()} == expected
+    assert {r.n_traders for r in found.collect()} == {2}
+    shuffles = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning(" in line]
+    assert not any("person_name" in line and "b#" in line.split("hashpartitioning(")[1].split(")")[0] for line in shuffles)
+
+
 def test_segments_are_close_to_the_best_split(spark):
     rng = np.random.default_rng(2)
     people = [(f"p{i}", int(rng.integers(1, 50)), float(rng.random()), float(rng.lognormal())) for i in range(10)]

@@ -77,7 +77,7 @@ def quick_reversals(routed: DataFrame, max_gap_seconds: int = 600) -> DataFrame:
         F.floor(gap / 1_000_000).cast("long").alias("gap_seconds"))
 
 
-SYMBOLS_PER_BLOCK = 256
+PAIRS_PER_PART = 2_000_000
 
 
 def traded_together(session_trades: DataFrame, min_traders: int = 5) -> DataFrame:
@@ -85,26 +85,34 @@ def traded_together(session_trades: DataFrame, min_traders: int = 5) -> DataFram
 
     ``session_trades`` has ``person_name``, ``session`` and ``symbol``. ``lift`` compares the sessions that hold both symbols with
     what chance would give. A symbol that too few traders trade can't be part of a frequent pair and is left out before pairs
-    are made. Sessions with very many symbols are paired in blocks, so none fills a task.
+    are made. All sessions of a trader are paired in one place, so that only counts per pair are shuffled. The symbols of a
+    trader with very many pairs are cut into blocks, and each two blocks are paired apart, so no trader fills a task.
     """
     held = session_trades.select("person_name", "session", "symbol").distinct()
     total = held.select("person_name", "session").distinct().agg(F.count("*").alias("all_sessions"))
     per_symbol = (held.where("symbol IS NOT NULL").groupBy("symbol", "person_name").agg(F.count("*").alias("n"))
                   .groupBy("symbol").agg(F.sum("n").alias("sessions"), F.count("*").alias("traders"))
                   .where(F.col("traders") >= min_traders).select("symbol", "sessions"))
-    frequent = held.join(per_symbol.select("symbol"), "symbol")
-    blocks = frequent.groupBy("person_name", "session").agg(F.ceil(F.count("*") / SYMBOLS_PER_BLOCK).cast("int").alias("blocks"))
-    members = frequent.join(blocks, ["person_name", "session"])
-    first = members.select("person_name", "session", F.pmod(F.xxhash64("symbol"), "blocks").cast("int").alias("block"),
-                           F.col("symbol").alias("symbol_a"))
-    second = members.select("person_name", "session", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
-                            F.col("symbol").alias("symbol_b"))
-    pairs = (first.join(second, ["person_name", "session", "block"]).where("symbol_a < symbol_b")
-             .groupBy("symbol_a", "symbol_b", "person_name").agg(F.count("*").alias("n"))
-             .groupBy("symbol_a", "symbol_b").agg(F.count("*").alias("n_traders"), F.sum("n").alias("n_sessions"))
+    # One row for each symbol. Numbers keep the symbols' order and are shorter.
+    numbered = per_symbol.withColumn("code", F.row_number().over(Window.orderBy("symbol")))
+    frequent = held.join(numbered.select("symbol", "code"), "symbol").select("person_name", "session", "code")
+    blocks = (frequent.groupBy("person_name", "session").agg(F.count("*").alias("n")).groupBy("person_name")
+              .agg(F.ceil(F.sqrt(F.sum(F.col("n") * F.col("n")) / PAIRS_PER_PART)).cast("int").alias("blocks")))
+    own, other = F.col("code") % F.col("blocks"), F.col("other")
+    parts = (frequent.join(blocks, "person_name").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("person_name", "session", "code", "blocks", F.least(own, other).alias("low"), F.greatest(own, other).alias("high"))
+             .repartition("person_name", "low", "high"))
+    sessions = parts.groupBy("person_name", "low", "high", "session", "blocks").agg(F.collect_list("code").alias("codes"))
+    # Two symbols of one block meet only where the block is paired with itself.
+    partners = F.filter("codes", lambda code: (code > F.col("a")) & (
+        (F.col("low") == F.col("high")) | (code % F.col("blocks") != F.col("a") % F.col("blocks"))))
+    pairs = (sessions.withColumn("a", F.explode("codes")).select("person_name", "low", "high", "a", F.explode(partners).alias("b"))
+             .groupBy("person_name", "low", "high", "a", "b").agg(F.count("*").alias("n"))
+             .groupBy("a", "b").agg(F.count("*").alias("n_traders"), F.sum("n").alias("n_sessions"))
              .where(F.col("n_traders") >= min_traders))
     for side in ("a", "b"):
-        pairs = pairs.join(per_symbol.select(F.col("symbol").alias(f"symbol_{side}"), F.col("sessions").alias(f"sessions_{side}")), f"symbol_{side}")
+        pairs = pairs.join(numbered.select(F.col("code").alias(side), F.col("symbol").alias(f"symbol_{side}"),
+                                           F.col("sessions").alias(f"sessions_{side}")), side)
     # The total is a single row.
     return pairs.crossJoin(F.broadcast(total)).select(
         "symbol_a", "symbol_b", "n_traders", "n_sessions",
