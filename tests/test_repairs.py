@@ -94,6 +94,13 @@ def test_the_fold_carries_only_the_columns_asked_for(spark, trades):
     assert _rows(supplier) == _rows(store.state().select("seq", "operation_id"))
 
 
+def test_published_messages_of_one_key_share_a_file(spark, trades):
+    root = _root(spark)
+    publish(keyed.bronze(*trades).repartition(8, "price"), root)
+    files = [f.rsplit("/", 2)[1] for f in spark.read.text(root).inputFiles()]
+    assert len(files) == len(set(files)) > 1
+
+
 def test_replica_is_the_same_however_files_are_split(spark):
     bronze = keyed.bronze(TradeTables(spark, data_dir("odd")).messages(), TradeTables(spark, data_dir("odd")).base())
     results = []

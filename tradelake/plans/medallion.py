@@ -220,7 +220,9 @@ PUBLISHED_SCHEMA = "value string, key string"
 def publish(bronze: DataFrame, folder: str) -> None:
     """Write bronze rows as lines of wire JSON, one text folder per key (the exchange or 'None')."""
     key = F.coalesce(F.nullif(F.col("exchange"), F.lit("")), F.lit("None"))
-    bronze.select(encode_wire_json().alias("value"), key.alias("key")).write.partitionBy("key").text(folder)
+    # Each key's messages are brought together, so that a reader finds few files.
+    (bronze.select(encode_wire_json().alias("value"), key.alias("key")).hint("rebalance", "key")
+     .write.partitionBy("key").text(folder))
 
 
 def publish_keyed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
