@@ -79,5 +79,7 @@ def erase_from_layers(store: BronzeStore, catalog: LayerCatalog, names: Sequence
 def erase_traders(spark: SparkSession, tables_dir: str, names: Sequence[str] = ("Mara Okonkwo-Villalobos",)) -> DataFrame:
     """Erase traders on request from the layers as a full refresh leaves them."""
     store, catalog = stored_feed(spark, tables_dir, "erase"), new_catalog(spark, "erase")
+    # Bronze is read several times below, so it is folded once beforehand.
+    store.compact(store.last_epoch())
     run_medallion(catalog, store_bronze(catalog, store.read()))
     return erase_from_layers(store, catalog, names)
