@@ -76,6 +76,17 @@ def test_likelihood_prefers_word_order_of_the_corpus(spark, odd_documents):
     assert {(r.n_words, r.log_prob, r.mean_log_prob) for r in odd if r.doc_id in (1, 2, 3)} == {(0, 0.0, None)}
 
 
+def test_rows_that_repeat_are_subtracted_every_time():
+    rng = np.random.default_rng(5)
+    table, rows = rng.standard_normal((50, 16)).astype(np.float32), rng.integers(0, 9, (40, 4))
+    values = rng.standard_normal((160, 16)).astype(np.float32)
+    expected = table.copy()
+    for row, value in zip(rows.ravel(), values, strict=True):
+        expected[row] -= value
+    masked_lm.subtract_rows(table, rows, values)
+    assert np.allclose(table, expected, atol=1e-5)
+
+
 def test_every_word_is_trained_on_once():
     words = np.arange(1000, dtype=np.uint64) % np.uint64(7)
     parts = [masked_lm.masked_places(words, turn, masked_lm.PASSES) for turn in range(masked_lm.PASSES)]

@@ -51,6 +51,15 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
     return scores
 
 
+def subtract_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Subtract each row of ``values`` from its row of ``table``; rows may repeat.
+
+    ``np.subtract.at`` is several times as fast on single numbers as on rows.
+    """
+    width = table.shape[1]
+    np.subtract.at(table.reshape(-1), (rows.reshape(-1, 1) * width + np.arange(width)).ravel(), values.ravel())
+
+
 @dataclass
 class Codes:
     """Codes of words, and how often the words of each code occur."""
@@ -105,20 +114,20 @@ class WindowNetwork:
 
     def _forward(self, context: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, ...]:
         p = self.p
-        x = p["context"][context].reshape(len(context), -1)
+        x = p["context"].take(context, axis=0).reshape(len(context), -1)
         hidden = np.tanh(x @ p["inner"] + p["inner_bias"])
         group = target // SIDE
         by_class = _softmax(hidden @ p["classes"] + p["class_bias"])
-        shifted = hidden + p["class_shift"][group]
-        by_member = _softmax(shifted @ p["members"] + p["member_bias"][group])
+        shifted = hidden + p["class_shift"].take(group, axis=0)
+        by_member = _softmax(shifted @ p["members"] + p["member_bias"].take(group, axis=0))
         return x, hidden, shifted, by_class, by_member
 
     def log_probability(self, context: np.ndarray, target: np.ndarray) -> np.ndarray:
         p, row, group = self.p, np.arange(len(target)), target // SIDE
-        hidden = np.tanh(p["context"][context].reshape(len(context), -1) @ p["inner"] + p["inner_bias"])
+        hidden = np.tanh(p["context"].take(context, axis=0).reshape(len(context), -1) @ p["inner"] + p["inner_bias"])
         by_class = hidden @ p["classes"] + p["class_bias"]
-        hidden += p["class_shift"][group]
-        by_member = hidden @ p["members"] + p["member_bias"][group]
+        hidden += p["class_shift"].take(group, axis=0)
+        by_member = hidden @ p["members"] + p["member_bias"].take(group, axis=0)
         chosen = by_class[row, group] + by_member[row, target % SIDE]
         # Scores are sums of a few small terms, so exponentials cannot overflow.
         return chosen - np.log(np.exp(by_class, out=by_class).sum(1)) - np.log(np.exp(by_member, out=by_member).sum(1))
@@ -132,16 +141,16 @@ class WindowNetwork:
         by_member[row, member] -= 1
         to_shifted = by_member @ p["members"].T
         to_inner = (by_class @ p["classes"].T + to_shifted) * (1 - hidden * hidden)
-        to_context = (to_inner @ p["inner"].T).reshape(len(target), len(AROUND), EMBEDDING)
+        to_context = to_inner @ p["inner"].T
         rate = np.float32(step / len(target))
         p["classes"] -= rate * (hidden.T @ by_class)
         p["class_bias"] -= rate * by_class.sum(0)
         p["members"] -= rate * (shifted.T @ by_member)
-        np.subtract.at(p["member_bias"], group, rate * by_member)
-        np.subtract.at(p["class_shift"], group, rate * to_shifted)
+        subtract_rows(p["member_bias"], group, rate * by_member)
+        subtract_rows(p["class_shift"], group, rate * to_shifted)
         p["inner"] -= rate * (x.T @ to_inner)
         p["inner_bias"] -= rate * to_inner.sum(0)
-        np.subtract.at(p["context"], context, CONTEXT_STEP * rate * to_context)
+        subtract_rows(p["context"], context, CONTEXT_STEP * rate * to_context)
 
     def flat(self) -> np.ndarray:
         return np.concatenate([self.p[k].ravel() for k in SHAPES])
