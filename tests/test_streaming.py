@@ -159,3 +159,15 @@ def test_event_time_windows_drop_rows_by_their_own_time(spark):
     job.start(available_now=True).awaitTermination()
     assert {(r.window_start.minute, r.total_price) for r in job.table().collect()} == {(0, 1.0), (30, 2.0), (20, 8.0)}
     assert {r.batch_id: r.n_dropped for r in job.dropped().collect()} == {0: 0, 1: 0, 2: 1}
+
+
+def test_state_of_every_trade_lies_on_disk_whatever_the_session_says(spark):
+    root, key = _root(spark), "spark.sql.streaming.stateStore.providerClass"
+    own = spark.conf.get(key, None)
+    upsert_messages(spark).coalesce(1).write.parquet(f"{root}/landing")
+    for job_type in (FirstArrivalDedupe, SymbolBursts):
+        checkpoint = f"{root}/{job_type.__name__}"
+        job_type(spark, f"{root}/landing", f"{checkpoint}-out", checkpoint).start().awaitTermination()
+        with open(f"{checkpoint}/offsets/0") as offsets:
+            assert "RocksDBStateStoreProvider" in offsets.read()
+    assert spark.conf.get(key, None) == own

@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # Settings the jobs are designed for. Shuffle partitions should be sized to the input
 # (roughly input bytes / 128 MiB at scale); AQE coalesces small shuffles and splits skewed ones.
 RECOMMENDED_CONF: dict[str, str] = {
@@ -17,8 +22,7 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.ui.enabled": "false",
     # Stream state then lies on executors' disks, not in their heaps.
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    STATE_PROVIDER: ROCKSDB,
 }
 
 
@@ -39,6 +43,23 @@ def use_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams that start inside the block keep their state on executors' disks, whatever the session's own setting.
+
+    A stream with a checkpoint stays with the kind of state store that it began with.
+    """
+    previous = spark.conf.get(STATE_PROVIDER, None)
+    spark.conf.set(STATE_PROVIDER, ROCKSDB)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(STATE_PROVIDER)
+        else:
+            spark.conf.set(STATE_PROVIDER, previous)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

@@ -18,6 +18,7 @@ from tradelake.functions.wire import decode_frame, utc_window_start
 from tradelake.plans.feed import lag_sums, mean_lags, watermarked, window_totals
 from tradelake.plans.store import path_exists
 from tradelake.schema import MESSAGE_SCHEMA, WIRE_FIELDS
+from tradelake.session import state_on_disk
 from tradelake.streaming.source import read_message_stream
 
 
@@ -104,7 +105,7 @@ FIRST_ARRIVAL_SCHEMA = ("operation_id string, seq bigint, arrived_at timestamp,
 class FirstArrivalDedupe(StreamJob):
     """Keep only the first arrival (smallest ``arrived_at``, then ``seq``) of each trade.
 
-    A streaming ``min_by`` per ``operation_id`` holds one row per trade in the state store;
+    A streaming ``min_by`` per ``operation_id`` holds one row per trade in the state store, on disk;
     in update mode a key is emitted when first seen (and again only if an earlier arrival
     shows up later), so the output is the first arrival whatever the file order.
     """
@@ -116,7 +117,8 @@ class FirstArrivalDedupe(StreamJob):
         first = d.groupBy("operation_id").agg(
             F.min_by(payload, F.struct("arrived_at", "seq")).alias("m")).select(
             "operation_id", "m.*")
-        return self._start(first, "update", available_now, trigger)
+        with state_on_disk(self.spark):
+            return self._start(first, "update", available_now, trigger)
 
     def table(self) -> DataFrame:
         return _latest_epoch(self._epochs(FIRST_ARRIVAL_SCHEMA), ["operation_id"])
@@ -196,7 +198,7 @@ BURST_SCHEMA = "symbol string, window_start timestamp, n_trades bigint"
 class SymbolBursts(StreamJob):
     """Symbols with many distinct trades in one minute of event time.
 
-    The checkpoint's state holds every (symbol, minute, trade) once, so redeliveries and corrections count once across
+    The checkpoint's state, kept on disk, holds every (symbol, minute, trade) once, so redeliveries and corrections count once across
     micro-batches and restarts. Each micro-batch writes only the trades that are new in it.
     """
 
@@ -208,7 +210,8 @@ class SymbolBursts(StreamJob):
     def start(self, available_now: bool = True, trigger: str = "100 seconds"):
         trades = _timed_stream(self.stream(), ()).where(F.col("symbol").isNotNull() & F.col("operation_id").isNotNull()).select(
             "symbol", utc_window_start("timestamp", 60).alias("window_start"), "operation_id")
-        return self._start(trades.dropDuplicates(), "append", available_now, trigger, self._add)
+        with state_on_disk(self.spark):
+            return self._start(trades.dropDuplicates(), "append", available_now, trigger, self._add)
 
     def table(self) -> DataFrame:
         counts = self._epochs(BURST_SCHEMA).groupBy("symbol", "window_start").agg(F.sum("n_trades").alias("n_trades"))
